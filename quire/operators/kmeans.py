@@ -59,19 +59,21 @@ def centroids_frame(spark: SparkSession, centroids: Sequence[Centroid]) -> DataF
 
 
 def nearest(centroids: Sequence[Centroid]) -> Column:
-    """The id of the nearest centroid to ``(x, y)``; ties go to the lowest id."""
+    """The id of the nearest centroid to ``(x, y)``; ties go to the lowest id.
+
+    ``least`` over ``(distance, cluster_id)`` structs orders by distance, then
+    id. The expression is handed to Spark as one SQL string, so building it
+    costs one call per round however many centroids there are.
+    """
     if not centroids:
         raise ValueError("no centroids")
-    x, y = F.col("x"), F.col("y")
-    candidates = [
-        F.struct(
-            ((x - F.lit(cx)) * (x - F.lit(cx)) + (y - F.lit(cy)) * (y - F.lit(cy))).alias("d"),
-            F.lit(cid).alias("c"),
-        )
+    terms = ", ".join(
+        f"named_struct('d', (x - ({int(cx)})) * (x - ({int(cx)})) + (y - ({int(cy)})) * (y - ({int(cy)})), "
+        f"'c', {int(cid)})"
         for cid, cx, cy in centroids
-    ]
-    best = candidates[0] if len(candidates) == 1 else F.least(*candidates)
-    return best.getField("c").cast("int")
+    )
+    best = terms if len(centroids) == 1 else f"least({terms})"
+    return F.expr(f"CAST(({best}).c AS INT)")
 
 
 def assign(points: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.operators import sketches
 from quire.operators import words as W
 from quire.session import scratch_path
 from quire.sources import tables as T
@@ -206,3 +207,13 @@ SELECT count(*) FILTER (WHERE n_a > 0 AND n_b > 0)::BIGINT AS n_shared,
        coalesce(sum(CASE WHEN n_a > 0 AND n_b > 0 THEN least(n_a, n_b) ELSE 0 END), 0)::BIGINT AS shared_tokens
 FROM tagged"""
 )
+
+
+def approx_common_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top 15 shared words from bounded-memory lossy counts, within 0.001·N of the truth."""
+    return sketches.approx_common_words(*_inputs(spark, tables_dir), k=TOP_K, error=0.001)
+
+
+def approx_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct users, items and per-corpus words: ``measure, n_distinct``."""
+    return sketches.approx_distinct_counts(T.ratings(spark, tables_dir), *_inputs(spark, tables_dir))

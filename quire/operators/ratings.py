@@ -236,19 +236,61 @@ def partial_products(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
+# Join output rows per task when R is partitioned by user against a broadcast C.
+PRODUCT_ROWS_PER_TASK = 2_000_000
+
+
+def _product_partitions(r: DataFrame, c_rows: DataFrame) -> int:
+    """Tasks for ``R ⋈ C``: its output size, ``Σ_i raters(i) · |C(i, ·)|``, over a per-task target.
+
+    Both factors are small per-item aggregates, so the estimate is cheap; an
+    explicit count also keeps adaptive execution from merging the small
+    ``R`` shuffle into a few tasks that would then carry the whole product.
+    """
+    raters = r.groupBy("item_i").agg(F.count(F.lit(1)).alias("_a"))
+    lengths = c_rows.groupBy("item_i").agg(F.count(F.lit(1)).alias("_b"))
+    volume = raters.join(lengths, "item_i").agg(F.sum(F.col("_a") * F.col("_b"))).first()[0] or 0
+    floor = r.sparkSession.sparkContext.defaultParallelism
+    return max(floor, -(-volume // PRODUCT_ROWS_PER_TASK))
+
+
 def score_matrix(ratings: DataFrame, cooc: DataFrame | None = None) -> DataFrame:
     """Scores of every user for every item reached through ``C``: ``user_id, item_id, score``.
 
-    ``R`` joins ``C`` on the rated item and the products are summed per user
-    and item with a partial aggregate. Unreached items are absent; reached
-    items may still sum to zero.
+    Unreached items are absent; reached items may still sum to zero.
     """
+    return scored_items(ratings, cooc).select("user_id", "item_id", "score")
+
+
+def scored_items(
+    ratings: DataFrame, cooc: DataFrame | None = None, max_broadcast_rows: int = 5_000_000
+) -> DataFrame:
+    """``user_id, item_id, score, seen``: every reached item's score and whether the user rated it."""
     c = cooc if cooc is not None else cooccurrence(ratings)
     r = rating_sums(ratings).select("user_id", F.col("item_id").alias("item_i"), "r")
-    return (
-        r.join(c, "item_i")
-        .groupBy("user_id", F.col("item_j").alias("item_id"))
-        .agg(F.sum(F.col("r") * F.col("n")).alias("score"))
+    return _score_products(r, c.select("item_i", "item_j", "n"), max_broadcast_rows)
+
+
+def _score_products(r: DataFrame, c_rows: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """``Σ_i R(u, i) · C(i, j)`` per user and item, with a ``seen`` flag for rated items.
+
+    ``R`` joins ``C`` on the rated item and the products are summed per user
+    and item. Each rated item also contributes a zero-valued marker, so the
+    same aggregate says which items the user has seen without a second join.
+    When ``C`` is measured under ``max_broadcast_rows`` it is broadcast and
+    ``R`` is hash-partitioned by user: the join keeps that partitioning, so
+    the per-user aggregate (and any per-user window after it) needs no
+    further shuffle. A larger ``C`` falls back to a shuffle join on the item.
+    """
+    if c_rows.count() <= max_broadcast_rows:
+        r = r.repartition(_product_partitions(r, c_rows), "user_id")
+        c_rows = F.broadcast(c_rows)
+    products = r.join(c_rows, "item_i").select(
+        "user_id", F.col("item_j").alias("item_id"), (F.col("r") * F.col("n")).alias("v"), F.lit(False).alias("s")
+    )
+    markers = r.select("user_id", F.col("item_i").alias("item_id"), F.lit(0.0).alias("v"), F.lit(True).alias("s"))
+    return products.unionByName(markers).groupBy("user_id", "item_id").agg(
+        F.sum("v").alias("score"), F.max("s").alias("seen")
     )
 
 
@@ -280,31 +322,48 @@ def dense_positions(df: DataFrame, column: str) -> DataFrame:
 def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None) -> DataFrame:
     """For every user, the ``k`` best items they have not rated: ``user_id, rank, item_id, score``.
 
-    Zero scores count, so a user with fewer than ``k`` non-zero unrated items is
-    topped up with zero-score items in item-id order, found exactly without
-    pairing every user with the whole catalog: a user's first ``k`` zero-score
-    items lie among the first ``k + e`` catalog items, where ``e`` is the
-    number of items the user rated or scored non-zero.
+    Zero scores count. Most users have ``k`` positive unrated scores, which
+    settle them. Only the remaining users are topped up, from their own
+    recomputed scores: with negative ones and with zero-score items in item-id
+    order, found exactly without pairing any user with the whole catalog —
+    a user's first ``k`` zero-score items lie among the first ``k + e``
+    catalog items, where ``e`` counts the items the user rated or scored
+    non-zero.
+
+    Items are encoded as their position in item-id order before the heavy
+    join, so it hashes longs instead of strings, and position order is
+    item-id order for breaking ties. Ids are decoded only for the ``k`` rows
+    kept per user.
     """
-    seen = rating_counts(ratings).select("user_id", "item_id")
-    scores = score_matrix(ratings, cooc)
-    unseen_nonzero = scores.where(F.col("score") != 0).join(seen, ["user_id", "item_id"], "left_anti")
-    best_nonzero = rank_by_score(unseen_nonzero.where(F.col("score") > 0), k)
-    worst_nonzero = rank_by_score(unseen_nonzero.where(F.col("score") < 0), k)
-
-    excluded = seen.unionByName(scores.where(F.col("score") != 0).select("user_id", "item_id")).distinct()
-    n_excluded = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("_e"))
-    positions = dense_positions(ratings, "item_id")
-    reach = n_excluded.select(
-        "user_id", F.explode(F.sequence(F.lit(0), F.col("_e") + F.lit(k - 1))).alias("pos")
+    codes = dense_positions(ratings, "item_id")
+    code_side = broadcast_if_small(codes)
+    c = cooc if cooc is not None else cooccurrence(ratings)
+    c_enc = reliable_checkpoint(
+        c.join(code_side.select(F.col("item_id").alias("item_i"), F.col("pos").alias("_pi")), "item_i")
+        .join(code_side.select(F.col("item_id").alias("item_j"), F.col("pos").alias("_pj")), "item_j")
+        .select(F.col("_pi").alias("item_i"), F.col("_pj").alias("item_j"), "n")
     )
+    r_enc = rating_sums(ratings).join(code_side, "item_id").select("user_id", F.col("pos").alias("item_i"), "r")
+
+    unseen = _score_products(r_enc, c_enc).where(~F.col("seen"))
+    best = reliable_checkpoint(rank_by_score(unseen.where(F.col("score") > 0).drop("seen"), k))
+    settled = best.where(F.col("rank") == k).select("user_id")
+    needy = r_enc.select("user_id").distinct().join(settled, "user_id", "left_anti")
+    needy_r = r_enc.join(broadcast_if_small(needy), "user_id", "left_semi")
+    needy_scores = _score_products(
+        needy_r, c_enc.join(needy_r.select("item_i").distinct(), "item_i", "left_semi")
+    )
+    worst = rank_by_score(needy_scores.where(~F.col("seen") & (F.col("score") < 0)).drop("seen"), k)
+    excluded = needy_scores.where(F.col("seen") | (F.col("score") != 0)).select("user_id", "item_id")
+    n_excluded = excluded.groupBy("user_id").agg(F.count(F.lit(1)).alias("_e"))
     zeros = (
-        reach.join(positions, "pos")
+        n_excluded.select("user_id", F.explode(F.sequence(F.lit(0), F.col("_e") + F.lit(k - 1))).alias("item_id"))
+        .join(code_side.select(F.col("pos").alias("item_id")), "item_id", "left_semi")
         .join(excluded, ["user_id", "item_id"], "left_anti")
         .select("user_id", "item_id", F.lit(0.0).alias("score"))
     )
-    zero_fill = rank_by_score(zeros, k)
-    candidates = best_nonzero.unionByName(worst_nonzero).unionByName(zero_fill).drop("rank")
-    return rank_by_score(candidates, k).select(
-        "user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score"
+    candidates = best.unionByName(worst).unionByName(rank_by_score(zeros, k)).drop("rank")
+    top = rank_by_score(candidates, k)
+    return top.join(code_side.select(F.col("pos").alias("item_id"), F.col("item_id").alias("_id")), "item_id").select(
+        "user_id", F.col("rank").cast("int").alias("rank"), F.col("_id").alias("item_id"), "score"
     )

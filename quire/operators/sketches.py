@@ -62,12 +62,15 @@ def approx_common_words(lines: DataFrame, stop: DataFrame, k: int = 15, error: f
     return W.top_words(W.common_counts(tagged), k)
 
 
-def approx_distinct_counts(ratings: DataFrame, lines: DataFrame, stop: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_counts(ratings: DataFrame, lines: DataFrame, stop: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Distinct users, items and non-stop words per corpus from HyperLogLog++ sketches.
 
     Columns ``measure, n_distinct`` with measures ``users``, ``items``,
     ``words_a``, ``words_b``. ``rsd`` is the relative standard deviation of
-    each estimate; each sketch's size depends only on ``rsd``.
+    each estimate; each sketch's size depends only on ``rsd`` (0.01 means
+    2^14 registers; below about 40,000 distinct values the sketch counts
+    almost exactly). HyperLogLog++ hashes deterministically, so one input
+    always gives one estimate.
     """
     from_ratings = ratings.agg(
         F.approx_count_distinct("user_id", rsd).alias("users"),

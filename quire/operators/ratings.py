@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quire.operators.sizing import broadcast_if_small
+from quire.operators.sizing import broadcast_if_small, collect_if_small
 from quire.session import reliable_checkpoint
 
 # Items per block when a heavy user's item list is paired with itself.
@@ -158,16 +158,30 @@ def similar_items(cooc: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+# Requested users up to this many become a literal IN filter that reaches the Parquet scan.
+TARGET_FILTER_MAX = 10_000
+
+
+def restrict_to_users(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+    """Rows of the requested users only.
+
+    A short, measured user list becomes ``user_id IN (...)``, which Parquet
+    uses to skip row groups; a longer one becomes a semi join.
+    """
+    ids = collect_if_small(targets.select("user_id").distinct(), "user_id", TARGET_FILTER_MAX)
+    if ids is not None:
+        return ratings.where(F.col("user_id").isin([i for i in ids if i is not None]))
+    return ratings.join(targets.select("user_id").distinct(), "user_id", "left_semi")
+
+
 def target_users(targets: DataFrame, ratings: DataFrame) -> DataFrame:
     """Distinct requested users that have at least one rating: ``user_id``."""
-    wanted = broadcast_if_small(targets.select("user_id").distinct())
-    return ratings.select("user_id").join(wanted, "user_id", "left_semi").distinct()
+    return restrict_to_users(ratings, targets).select("user_id").distinct()
 
 
 def target_rating_sums(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     """``R`` restricted to the requested users: ``user_id, item_id, r``."""
-    wanted = broadcast_if_small(targets.select("user_id").distinct())
-    return rating_sums(ratings.join(wanted, "user_id", "left_semi"))
+    return rating_sums(restrict_to_users(ratings, targets))
 
 
 def target_scores(ratings: DataFrame, targets: DataFrame) -> DataFrame:
@@ -213,7 +227,7 @@ def recommend(
     users = broadcast_if_small(target_users(targets, ratings))
     grid = catalog_items(ratings).crossJoin(users)
     if exclude_seen:
-        seen = ratings.join(users, "user_id", "left_semi").select("user_id", "item_id")
+        seen = restrict_to_users(ratings, targets).select("user_id", "item_id")
         grid = grid.join(seen, ["user_id", "item_id"], "left_anti")
     scored = grid.join(target_scores(ratings, targets), ["user_id", "item_id"], "left").select(
         "user_id", "item_id", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")

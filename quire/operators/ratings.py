@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quire.operators.ordering import dense_positions, rank_in_groups
 from quire.operators.sizing import broadcast_if_small, collect_if_small
 from quire.session import reliable_checkpoint
 
@@ -206,9 +207,22 @@ def target_scores(ratings: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def rank_by_score(scores: DataFrame, top_n: int | None = None) -> DataFrame:
-    """Number each user's rows from 1 by score descending, then item id: adds ``rank``."""
-    w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("item_id").asc())
+# Up to this many users are ranked by one global sort instead of a per-user window.
+FEW_USERS = 1_000
+
+
+def rank_by_score(scores: DataFrame, top_n: int | None = None, few_users: bool = False) -> DataFrame:
+    """Number each user's rows from 1 by score descending, then item id: adds ``rank``.
+
+    With many users a per-user window spreads well (and with ``top_n`` Spark
+    keeps only ``top_n`` rows per user before the shuffle). With ``few_users``
+    and no limit, each user may hold the whole catalog, so the rank comes from
+    one range-partitioned global sort instead, which all tasks share.
+    """
+    order = [F.col("score").desc(), F.col("item_id").asc()]
+    if few_users and top_n is None:
+        return rank_in_groups(scores, "user_id", order)
+    w = Window.partitionBy("user_id").orderBy(*order)
     ranked = scores.withColumn("rank", F.row_number().over(w).cast("bigint"))
     return ranked.where(F.col("rank") <= top_n) if top_n is not None else ranked
 
@@ -224,7 +238,9 @@ def recommend(
     user list is measured and broadcast, so the catalog side never shuffles
     for it.
     """
-    users = broadcast_if_small(target_users(targets, ratings))
+    user_list = target_users(targets, ratings)
+    n_users = user_list.count()
+    users = broadcast_if_small(user_list)
     grid = catalog_items(ratings).crossJoin(users)
     if exclude_seen:
         seen = restrict_to_users(ratings, targets).select("user_id", "item_id")
@@ -232,7 +248,8 @@ def recommend(
     scored = grid.join(target_scores(ratings, targets), ["user_id", "item_id"], "left").select(
         "user_id", "item_id", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")
     )
-    return rank_by_score(scored, top_n).select("user_id", "item_id", "score", "rank")
+    ranked = rank_by_score(scored, top_n, few_users=n_users <= FEW_USERS)
+    return ranked.select("user_id", "item_id", "score", "rank")
 
 
 def partial_products(ratings: DataFrame, targets: DataFrame) -> DataFrame:
@@ -308,31 +325,6 @@ def _score_products(r: DataFrame, c_rows: DataFrame, max_broadcast_rows: int = 5
     )
 
 
-def dense_positions(df: DataFrame, column: str) -> DataFrame:
-    """Distinct values of ``column`` with their 0-based position in ascending order: ``column, pos``.
-
-    A range-partitioned sort gives increasing ids per partition; the offsets of
-    the partitions (one row each, so bounded by the partition count) turn them
-    into dense positions. No single task sees all values.
-    """
-    spark = df.sparkSession
-    sorted_values = (
-        df.select(column).distinct().orderBy(column)
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    sorted_values = reliable_checkpoint(sorted_values)
-    part = F.shiftright(F.col("_mid"), 33)
-    sizes = sorted_values.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n")).collect()
-    offsets, total = [], 0
-    for row in sorted(sizes, key=lambda r: r["_p"]):
-        offsets.append((row["_p"], total))
-        total += row["_n"]
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_p bigint, _off bigint")
-    return sorted_values.withColumn("_p", part).join(F.broadcast(offset_df), "_p").select(
-        column, (F.col("_off") + F.col("_mid") - F.col("_p") * F.lit(1 << 33)).alias("pos")
-    )
-
-
 def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None) -> DataFrame:
     """For every user, the ``k`` best items they have not rated: ``user_id, rank, item_id, score``.
 

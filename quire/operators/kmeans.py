@@ -10,8 +10,9 @@ Semantics kept from the original clustering job:
   stops after the first round whose shift is below ``eta``, or after
   ``max_iter`` rounds.
 
-Execution: the points are checkpointed once to the shared folder and cached.
-Each round is one partial-and-final aggregate over them, and only ``k`` rows
+Execution: the points are collapsed once to distinct coordinates with a
+weight, checkpointed to the shared folder and cached. Each round is one
+partial-and-final aggregate over them, and only ``k`` rows
 (sum x, sum y, count per cluster) come back to the driver. The centroids go
 out as literals in a ``least`` over ``k`` structs, which stays inside
 whole-stage codegen, so the plan does not grow from round to round.
@@ -81,12 +82,27 @@ def assign(points: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:
     return points.withColumn("cluster_id", nearest(centroids))
 
 
+def weigh(points: DataFrame) -> DataFrame:
+    """Points collapsed to distinct ``(x, y)`` with their multiplicity ``w``, checkpointed and cached.
+
+    An update needs only per-cluster sums and counts, so equal points can
+    travel as one weighted row. Their number is bounded by the distinct
+    coordinates (domains × distinct scores), not by the points.
+    """
+    return reliable_checkpoint(points.groupBy("x", "y").agg(F.count(F.lit(1)).alias("w"))).cache()
+
+
 def update(points: DataFrame, centroids: Sequence[Centroid]) -> tuple[list[Centroid], int]:
-    """One Lloyd update: the new centroids and the shift of this update."""
+    """One Lloyd update: the new centroids and the shift of this update.
+
+    ``points`` may carry a weight column ``w`` (see :func:`weigh`); without it
+    every row counts once.
+    """
+    w = F.col("w") if "w" in points.columns else F.lit(1)
     means = (
         assign(points, centroids)
         .groupBy("cluster_id")
-        .agg(F.sum("x").alias("sx"), F.sum("y").alias("sy"), F.count(F.lit(1)).alias("n"))
+        .agg(F.sum(F.col("x") * w).alias("sx"), F.sum(F.col("y") * w).alias("sy"), F.sum(w).alias("n"))
         .select("cluster_id", F.expr("sx div n").alias("mx"), F.expr("sy div n").alias("my"))
         .collect()
     )
@@ -109,13 +125,15 @@ def prepare_points(points: DataFrame) -> DataFrame:
 
 def fit(points: DataFrame, initial: Sequence[Centroid], eta: int = ETA, max_iter: int = MAX_ITER) -> FitResult:
     """Run Lloyd rounds from ``initial`` until a shift below ``eta`` or ``max_iter`` rounds."""
+    weighted = weigh(points)
     centroids, history = list(initial), []
     for round_no in range(max_iter):
-        new, shift = update(points, centroids)
+        new, shift = update(weighted, centroids)
         history.append((round_no, centroids, shift))
         centroids = new
         if shift < eta:
             break
+    weighted.unpersist()
     return FitResult(centroids, history)
 
 
@@ -130,6 +148,7 @@ def fit_resumable(
     number of rounds as an uninterrupted run.
     """
     spark = points.sparkSession
+    weighted = weigh(points)
     centroids, start = list(initial), 0
     if path_exists(spark, state_dir):
         saved = spark.read.parquet(state_dir)
@@ -145,7 +164,7 @@ def fit_resumable(
             if last["shift"] < eta:
                 return centroids
     for round_no in range(start, max_iter):
-        centroids, shift = update(points, centroids)
+        centroids, shift = update(weighted, centroids)
         rows = [(cid, cx, cy, shift) for cid, cx, cy in centroids]
         spark.createDataFrame(rows, "cluster_id int, cx bigint, cy bigint, shift bigint").write.mode(
             "overwrite"

@@ -91,7 +91,7 @@ def initial_nearest_centroids(spark: SparkSession, tables_dir: str) -> DataFrame
 def kmeans_first_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centroids after one update from the start, with that update's shift."""
     points = _points(spark, tables_dir)
-    new, shift = KM.update(points, KM.initial_centroids(points))
+    new, shift = KM.update(KM.weigh(points), KM.initial_centroids(points))
     return spark.createDataFrame(
         [(cid, cx, cy, shift) for cid, cx, cy in new], "cluster_id int, cx bigint, cy bigint, shift bigint"
     )

@@ -43,6 +43,11 @@ def rating_sums(ratings: DataFrame) -> DataFrame:
     return distinct_ratings(ratings).groupBy("user_id", "item_id").agg(F.sum("rating").alias("r"))
 
 
+def duplicate_keys(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values on two or more rows: the ``keys`` plus ``n``, their number of rows."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+
+
 def duplicate_ratings(ratings: DataFrame) -> DataFrame:
     """Pairs rated twice or more: ``user_id, item_id, n_rows, n_values``."""
     per_value = ratings.groupBy("user_id", "item_id", "rating").agg(F.count(F.lit(1)).alias("_n"))

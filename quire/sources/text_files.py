@@ -20,6 +20,20 @@ def scan_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.text(paths).withColumnRenamed("value", "text")
 
 
+def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Raw lines of uploaded files with their origin: ``line_id, file_name, line``.
+
+    ``line_id`` is unique and increases with the line's position within its
+    file, so the first bad line of a file is the one with the smallest id.
+    This is the input the rating and posting parsers take.
+    """
+    return scan_text(spark, paths).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.input_file_name().alias("file_name"),
+        F.col("text").alias("line"),
+    )
+
+
 def scan_corpora(spark: SparkSession, corpus_a: str | Sequence[str], corpus_b: str | Sequence[str]) -> DataFrame:
     """Lines of two corpora read as text and tagged ``A`` and ``B``: ``corpus, text``."""
     return scan_text(spark, corpus_a).withColumn("corpus", F.lit("A")).unionByName(

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quire.session import path_exists
@@ -50,3 +51,36 @@ def read_batches(spark: SparkSession, state_dir: str, name: str, schema: str) ->
     if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch int")
     return spark.read.parquet(path)
+
+
+def folded_sum(
+    spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], value: str, before: int | None = None
+) -> DataFrame:
+    """``value`` summed by ``keys`` over all batches below ``before`` (all batches if None).
+
+    Reads the latest logged snapshot that ends below ``before`` plus the batch
+    folders after it; the ``batch`` partition filter prunes older folders.
+    """
+    upto = -1
+    log_path = f"{state_dir}/{name}_snapshots"
+    if path_exists(spark, log_path):
+        log = spark.read.parquet(log_path)
+        if before is not None:
+            log = log.where(F.col("upto") < before)
+        found = log.agg(F.max("upto")).first()[0]
+        upto = -1 if found is None else found
+    deltas = read_batches(spark, state_dir, name, schema).where(F.col("batch") > upto)
+    if before is not None:
+        deltas = deltas.where(F.col("batch") < before)
+    parts = deltas.select(*keys, value)
+    if upto >= 0:
+        parts = spark.read.parquet(f"{state_dir}/{name}_snapshot/upto={upto}").select(*keys, value).unionByName(parts)
+    return parts.groupBy(*keys).agg(F.sum(value).alias(value))
+
+
+def snapshot_sum(spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], value: str, upto: int) -> None:
+    """Fold batches up to ``upto`` into one snapshot, then log it; an unlogged snapshot is ignored."""
+    folded_sum(spark, state_dir, name, schema, keys, value, before=upto + 1).write.mode("overwrite").parquet(
+        f"{state_dir}/{name}_snapshot/upto={upto}"
+    )
+    spark.createDataFrame([(upto,)], "upto int").write.mode("append").parquet(f"{state_dir}/{name}_snapshots")

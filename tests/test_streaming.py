@@ -86,3 +86,18 @@ def test_answers_before_questions(spark, tmp_path):
     shutil.copy(glob.glob(f"{tmp_path}/b/part-*.parquet")[0], f"{dst}/postings.parquet/p2.parquet")
     rows = [tuple(r) for r in streams.streaming_best_answer_scores(spark, dst, state_dir=state).collect()]
     assert rows == [(1, 0, "Pottery", 9)]
+
+
+def test_cooccurrence_snapshots_keep_results(spark, tmp_path):
+    from quire.streaming import ratings as SR
+    from quire.streaming import table_stream
+
+    src = data_dir("sf0.001")
+    files = split_copy(spark, src, str(tmp_path), "ratings", 5)
+    table_dir = str(tmp_path / "ratings_in")
+    feed(files, table_dir, 5)
+    schema = spark.read.parquet(f"{src}/ratings.parquet").schema
+    state = str(tmp_path / "state")
+    SR.update_cooccurrence(table_stream(spark, table_dir, schema, 1), state, snapshot_every=2)
+    assert spark.read.parquet(f"{state}/pairs_snapshots").count() == 2
+    assert_same_bag(SR.current_cooccurrence(spark, state), duck_rows(recommend.ITEM_COOCCURRENCE_SQL, src))

@@ -1,6 +1,6 @@
 """Integer k-means (Lloyd's algorithm) over points ``(id, x, y)``.
 
-Semantics kept from the original clustering job:
+Semantics:
 
 * distance is the squared Euclidean distance in exact integers, no square root;
 * a point goes to the nearest centroid, a tie to the lowest cluster id;

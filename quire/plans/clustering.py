@@ -195,7 +195,7 @@ def classify_new_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return KM.assign(PO.question_points(batch, T.domains(spark, tables_dir)), centroids)
 
 
-# Reference SQL (DuckDB) for the plans above, over views named after the tables.
+# Expected-result SQL (DuckDB) for the plans above, over views named after the tables.
 _POSTINGS_CTE = """
 questions AS (SELECT * FROM postings WHERE posting_type = 1),
 answers AS (SELECT * FROM postings WHERE posting_type = 2 AND parent_id IS NOT NULL),

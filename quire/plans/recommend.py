@@ -231,7 +231,7 @@ def cooccurrence_with_new_batch(
     return spark.read.parquet(f"{state}/matrix/v={current}").select("item_i", "item_j", F.col("n").cast("bigint"))
 
 
-# Reference SQL (DuckDB) for the plans above, over views named after the tables.
+# Expected-result SQL (DuckDB) for the plans above, over views named after the tables.
 _MATRIX_CTE = """
 m AS (SELECT user_id, item_id, count(*) AS m FROM ratings GROUP BY user_id, item_id),
 r AS (

@@ -131,7 +131,7 @@ def saved_counts_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str
     return saved[0].unionByName(saved[1])
 
 
-# Reference SQL (DuckDB) for the plans above, over views named after the tables.
+# Expected-result SQL (DuckDB) for the plans above, over views named after the tables.
 # DuckDB lower-cases 'İ' (U+0130) to a bare 'i'; the full Unicode mapping used by the
 # jobs gives 'i' plus a combining dot above (U+0307), so the SQL spells that out.
 _TOKENS_CTE = r"""

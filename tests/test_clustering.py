@@ -1,4 +1,4 @@
-"""Posting clustering: built examples, properties, and agreement with the reference SQL."""
+"""Posting clustering: built examples, properties, and agreement with the expected-result SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Recommender: small built examples, properties, and agreement with the reference SQL."""
+"""Recommender: small built examples, properties, and agreement with the expected-result SQL."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -1,4 +1,4 @@
-"""Word jobs: small built examples, then agreement with the reference SQL on the test tables."""
+"""Word jobs: small built examples, then agreement with the expected-result SQL on the test tables."""
 
 import pytest
 from pyspark.sql import functions as F

@@ -145,9 +145,13 @@ def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cluster_postings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole clustering job; saves the report as Parquet and returns it read back."""
+    """The whole clustering job; saves the report as Parquet to a new folder and returns it read back.
+
+    Fails on an answered question with a missing or unlisted domain, and
+    refuses an output folder that already exists.
+    """
     out = output_dir or scratch_path(spark, "cluster_report")
-    _report(spark, tables_dir).write.mode("overwrite").parquet(out)
+    _report(spark, tables_dir).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -157,15 +161,16 @@ def cluster_postings_from_files(
     """The whole clustering job from raw posting lines.
 
     Invalid lines go to ``<out>/quarantine`` with their reason (``strict``
-    fails on the first instead); the report goes to ``<out>/report``.
+    fails on the first instead); the report goes to ``<out>/report``. An
+    existing output folder is refused, never replaced.
     """
     out = output_dir or scratch_path(spark, "cluster_from_files")
     lines = T.posting_lines(spark, tables_dir)
-    quarantine_posting_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    quarantine_posting_lines(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
     postings = postings_of(parse_posting_lines(lines, strict=strict))
     points = KM.prepare_points(PO.question_points(postings, T.domains(spark, tables_dir)))
     centroids = KM.fit(points, KM.initial_centroids(points)).centroids
-    KM.cluster_report(points, centroids).write.mode("overwrite").parquet(f"{out}/report")
+    KM.cluster_report(points, centroids).write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 

@@ -45,7 +45,7 @@ def test_word_counts_aggregate_before_the_shuffle(spark):
 
 
 def test_requested_users_reach_the_ratings_scan(spark):
-    text = executed(recommend.recommend(spark, data_dir("sf0.001")))
+    text = executed(recommend.partial_products(spark, data_dir("sf0.001")))
     assert any("In(user_id" in line for line in scans(text, "ratings"))
 
 

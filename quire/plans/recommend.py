@@ -90,9 +90,14 @@ def recommend_top10_all_users(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _write_ranked(ranked: DataFrame, path: str) -> None:
-    """``item<TAB>score`` lines in rank order, one folder per user (``user_id=<id>``)."""
+    """``item<TAB>score`` lines in rank order, one folder per user (``user_id=<id>``).
+
+    A range partitioning on ``(user_id, rank)`` spreads a long ranking over
+    many tasks; each writes one contiguous slice, and the part files of a
+    user's folder, read in name order, give the ranking in order.
+    """
     (
-        ranked.repartition("user_id")
+        ranked.repartitionByRange("user_id", "rank")
         .sortWithinPartitions("user_id", "rank")
         .select("user_id", F.concat_ws("\t", "item_id", F.col("score").cast("string")).alias("value"))
         .write.mode("overwrite")
@@ -164,7 +169,8 @@ def recommend_staged(spark: SparkSession, tables_dir: str, output_dir: str | Non
         lambda: prods.groupBy("user_id", F.col("item_j").alias("item_id")).agg(F.sum("product").alias("score")),
         redo,
     )
-    ranked = R.rank_by_score(scores).select("user_id", "item_id", "score", "rank")
+    few = scores.select("user_id").distinct().count() <= R.FEW_USERS
+    ranked = R.rank_by_score(scores, few_users=few).select("user_id", "item_id", "score", "rank")
     if redo or not path_exists(spark, f"{out}/ranked/_SUCCESS"):
         _write_ranked(ranked, f"{out}/ranked")
     return ranked

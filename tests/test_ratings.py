@@ -171,3 +171,19 @@ def test_new_batch_applied_once(spark, tmp_path):
     once = sorted(map(tuple, P.cooccurrence_with_new_batch(spark, d, state_dir=state).collect()))
     twice = sorted(map(tuple, P.cooccurrence_with_new_batch(spark, d, state_dir=state).collect()))
     assert once == twice
+
+
+def test_ranked_files_are_in_rank_order(spark, tmp_path):
+    import glob
+    import os
+
+    out = str(tmp_path / "job")
+    ranked = P.recommend_from_files(spark, data_dir("sf0.001"), output_dir=out)
+    for user_dir in sorted(glob.glob(f"{out}/ranked/user_id=*")):
+        user = int(os.path.basename(user_dir).split("=")[1])
+        lines = []
+        for part in sorted(glob.glob(f"{user_dir}/part-*")):
+            with open(part, encoding="utf-8") as f:
+                lines += f.read().splitlines()
+        want = [r.item_id for r in ranked.where(F.col("user_id") == user).orderBy("rank").collect()]
+        assert [line.split("\t")[0] for line in lines] == want

@@ -240,3 +240,20 @@ def score_histogram(report: DataFrame, bins: int = 10) -> DataFrame:
             F.coalesce(F.col("n_clusters"), F.lit(0)).alias("n_clusters"),
         )
     )
+
+
+def domain_breakdown(points: DataFrame, centroids: Sequence[Centroid], domains: DataFrame, spread: int) -> DataFrame:
+    """Per final cluster and domain: ``cluster_id, domain, n_points, min_score, max_score``.
+
+    A point's domain is recovered from its ``x`` (position × ``spread``). The
+    aggregate is partial-then-final; the domain list is joined after it, so
+    it meets one row per cluster and domain.
+    """
+    stats = (
+        assign(points, centroids)
+        .groupBy("cluster_id", (F.col("x") / F.lit(spread)).cast("int").alias("position"))
+        .agg(F.count(F.lit(1)).alias("n_points"), F.min("y").alias("min_score"), F.max("y").alias("max_score"))
+    )
+    return stats.join(F.broadcast(domains.select("position", "domain")), "position").select(
+        "cluster_id", "domain", "n_points", "min_score", "max_score"
+    )

@@ -189,6 +189,12 @@ def top_scoring_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _report(spark, tables_dir).orderBy(F.col("avg_score").desc(), "cluster_id").limit(1)
 
 
+def cluster_domain_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each final cluster splits over domains: ``cluster_id, domain, n_points, min_score, max_score``."""
+    points, centroids = _fitted(spark, tables_dir)
+    return KM.domain_breakdown(points, centroids, T.domains(spark, tables_dir), PO.DOMAIN_SPREAD)
+
+
 def classify_new_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place the answered questions of a new posting export into the fitted clusters.
 
@@ -357,6 +363,16 @@ LARGEST_CLUSTER_SQL = CLUSTER_REPORT_SQL + "\nORDER BY size DESC, cluster_id LIM
 
 TOP_SCORING_CLUSTER_SQL = CLUSTER_REPORT_SQL + "\nORDER BY avg_score DESC, cluster_id LIMIT 1"
 
+CLUSTER_DOMAIN_BREAKDOWN_SQL = (
+    "WITH RECURSIVE"
+    + _POSTINGS_CTE
+    + _KMEANS_CTE
+    + """
+SELECT m.cluster_id, d.domain, count(*)::BIGINT AS n_points, min(m.y) AS min_score, max(m.y) AS max_score
+FROM members m JOIN domains d ON d.position * 50000 = m.x
+GROUP BY m.cluster_id, d.domain"""
+)
+
 CLUSTER_SCORE_HISTOGRAM_SQL = (
     "WITH RECURSIVE"
     + _POSTINGS_CTE

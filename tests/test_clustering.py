@@ -139,6 +139,7 @@ POINT_PLANS = [
         (P.largest_cluster, P.LARGEST_CLUSTER_SQL),
         (P.top_scoring_cluster, P.TOP_SCORING_CLUSTER_SQL),
         (P.classify_new_questions, P.CLASSIFY_NEW_QUESTIONS_SQL),
+        (P.cluster_domain_breakdown, P.CLUSTER_DOMAIN_BREAKDOWN_SQL),
 ]
 
 

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.operators.sizing import broadcast_if_small
 from quire.session import path_exists, reliable_checkpoint
 
 K = 45
@@ -191,6 +192,7 @@ def cluster_report(points: DataFrame, centroids: Sequence[Centroid]) -> DataFram
     stats = assign(points, centroids).groupBy("cluster_id").agg(
         F.count(F.lit(1)).alias("size"), F.median("y").cast("bigint").alias("median_score")
     )
+    # The centroid table has exactly k rows.
     return stats.join(F.broadcast(centroids_frame(spark, centroids)), "cluster_id").select(
         "cluster_id", "cx", "cy", "size", "median_score", F.col("cy").alias("avg_score")
     )
@@ -254,6 +256,6 @@ def domain_breakdown(points: DataFrame, centroids: Sequence[Centroid], domains:
         .groupBy("cluster_id", (F.col("x") / F.lit(spread)).cast("int").alias("position"))
         .agg(F.count(F.lit(1)).alias("n_points"), F.min("y").alias("min_score"), F.max("y").alias("max_score"))
     )
-    return stats.join(F.broadcast(domains.select("position", "domain")), "position").select(
+    return stats.join(broadcast_if_small(domains.select("position", "domain")), "position").select(
         "cluster_id", "domain", "n_points", "min_score", "max_score"
     )

@@ -15,13 +15,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.operators.sizing import broadcast_if_small
+from quire.operators.sizing import broadcast_if_small, collect_if_small
 
 QUESTION = 1
 ANSWER = 2
 POSTING_COLUMNS = ("id", "posting_type", "parent_id", "score", "domain")
 # Width of one domain on the x axis: x = domain position * spread.
 DOMAIN_SPREAD = 50_000
+# A question with more answer rows than this is split over HOT_SALTS join keys.
+HOT_ANSWERS = 1_000_000
+HOT_SALTS = 64
 
 
 def select_questions(postings: DataFrame) -> DataFrame:
@@ -41,12 +44,16 @@ def question_records(postings: DataFrame) -> DataFrame:
     return select_questions(postings).distinct()
 
 
-def question_answer_pairs(postings: DataFrame) -> DataFrame:
+def question_answer_pairs(postings: DataFrame, hot_answers: int = HOT_ANSWERS, salts: int = HOT_SALTS) -> DataFrame:
     """Every question row joined with every answer row naming it; repeats multiply.
 
     Columns ``question_id, question_score, domain, answer_id, answer_score``.
-    The output itself repeats a hot question once per answer; adaptive skew
-    handling splits that join key over several tasks.
+    A question with more than ``hot_answers`` answer rows is split: its
+    answers are spread over ``salts`` join keys by a hash of the answer, and
+    its few question rows are copied to each key, so no single task joins a
+    hot question's answers. The hot questions are found with a partial
+    count per parent; their number is at most the answer rows over
+    ``hot_answers``.
     """
     q = select_questions(postings).select(
         F.col("id").alias("question_id"), F.col("score").alias("question_score"), "domain"
@@ -54,7 +61,19 @@ def question_answer_pairs(postings: DataFrame) -> DataFrame:
     a = select_answers(postings).select(
         F.col("parent_id").alias("question_id"), F.col("id").alias("answer_id"), F.col("score").alias("answer_score")
     )
-    return q.join(a, "question_id").select("question_id", "question_score", "domain", "answer_id", "answer_score")
+    columns = ["question_id", "question_score", "domain", "answer_id", "answer_score"]
+    hot = a.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_answers)
+    hot_ids = collect_if_small(hot, "question_id")
+    if not hot_ids:
+        return q.join(a, "question_id").select(*columns)
+    is_hot = F.col("question_id").isin(hot_ids)
+    a_salted = a.withColumn(
+        "_salt", F.when(is_hot, F.pmod(F.xxhash64("answer_id", "answer_score"), F.lit(salts))).otherwise(0)
+    )
+    q_salted = q.withColumn(
+        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    )
+    return q_salted.join(a_salted, ["question_id", "_salt"]).select(*columns)
 
 
 def question_threads(postings: DataFrame) -> DataFrame:

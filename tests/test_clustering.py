@@ -184,3 +184,14 @@ def test_approximate_medians_within_rank_error(spark):
         assert ranks, "median must be a value of the cluster"
         middle = (n - 1) / 2
         assert min(abs(i - middle) for i in ranks) <= allowed
+
+
+def test_hot_question_pairs_equal_plain_join(spark):
+    # Made-up postings: question 7 draws most answers and appears twice.
+    rows = [(7, 1, None, 0, "Pottery"), (7, 1, None, 0, "Pottery"), (8, 1, None, 2, "Origami")]
+    rows += [(100 + i, 2, 7, i % 5, None) for i in range(40)] + [(200, 2, 8, 1, None), (201, 2, 9, 1, None)]
+    postings = spark.createDataFrame(rows, "id bigint, posting_type int, parent_id bigint, score bigint, domain string")
+    salted = sorted(map(tuple, PO.question_answer_pairs(postings, hot_answers=5, salts=4).collect()))
+    plain = sorted(map(tuple, PO.question_answer_pairs(postings).collect()))
+    assert salted == plain
+    assert len(plain) == 2 * 40 + 1

@@ -101,3 +101,32 @@ def test_cooccurrence_snapshots_keep_results(spark, tmp_path):
     SR.update_cooccurrence(table_stream(spark, table_dir, schema, 1), state, snapshot_every=2)
     assert spark.read.parquet(f"{state}/pairs_snapshots").count() == 2
     assert_same_bag(SR.current_cooccurrence(spark, state), duck_rows(recommend.ITEM_COOCCURRENCE_SQL, src))
+
+
+def test_incremental_scores_follow_late_and_repeated_ratings(spark, tmp_path):
+    import os
+
+    from quire.operators import ratings as R
+
+    schema = "user_id bigint, item_id string, rating double"
+    batches = [
+        [(62, "a", 4.0), (1, "a", 5.0)],
+        [(62, "a", 4.0), (62, "a", 2.0), (1, "b", 3.0), (62, "d", 0.0)],
+        [(2, "b", 1.0), (62, "c", 1.5), (2, "a", 2.5), (2, "a", 2.5)],
+        [(3, "e", 1.0), (1, "c", 1.0)],
+    ]
+    dst = str(tmp_path / "tables")
+    os.makedirs(f"{dst}/ratings.parquet")
+    spark.createDataFrame([(62,), (1,), (5,)], "user_id bigint").coalesce(1).write.parquet(f"{dst}/rec_targets.parquet")
+    state = str(tmp_path / "state")
+    seen = []
+    for i, rows in enumerate(batches):
+        seen += rows
+        staged = str(tmp_path / f"b{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(staged)
+        import glob
+
+        shutil.copy(glob.glob(f"{staged}/part-*.parquet")[0], f"{dst}/ratings.parquet/p{i}.parquet")
+        got = streams.streaming_recommend_scores(spark, dst, state_dir=state)
+        want = R.recommend(spark.createDataFrame(seen, schema), spark.read.parquet(f"{dst}/rec_targets.parquet"))
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

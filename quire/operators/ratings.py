@@ -191,17 +191,23 @@ def target_rating_sums(ratings: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def target_scores(ratings: DataFrame, targets: DataFrame) -> DataFrame:
-    """Scores of the items a requested user reaches: ``user_id, item_id, score``.
+    """Scores of the items a requested user reaches: ``user_id, item_id, score``."""
+    return scores_from_sums(ratings, target_rating_sums(ratings, targets))
+
+
+def scores_from_sums(ratings: DataFrame, rt: DataFrame) -> DataFrame:
+    """Scores of the items reached from rating sums ``rt`` (``user_id, item_id, r``).
 
     Computed as ``(R Mᵀ) M`` without building ``C``: first the weight of every
     other user ``v`` for target ``t``, ``W(t, v) = Σ_i R(t, i) · M(v, i)``, by
     streaming all rating rows past the targets' (broadcast, size-checked)
     rating sums; then ``score(t, j) = Σ_v W(t, v) · M(v, j)``, by joining the
-    weights back to the rating rows on the user. Unreached items are absent.
+    weights back to the rating rows on the user, a join whose side adaptive
+    execution sizes at run time. Unreached items are absent.
     """
-    rt = target_rating_sums(ratings, targets).select(F.col("user_id").alias("_t"), "item_id", "r")
+    sums = broadcast_if_small(rt.select(F.col("user_id").alias("_t"), "item_id", "r"))
     weights = (
-        ratings.join(broadcast_if_small(rt), "item_id")
+        ratings.join(sums, "item_id")
         .groupBy("_t", F.col("user_id").alias("_v"))
         .agg(F.sum("r").alias("w"))
     )
@@ -239,18 +245,18 @@ def recommend(
 
     A requested user without ratings gets no rows. Zero scores and items the
     user already rated stay, unless ``exclude_seen`` drops the rated ones.
-    The rows are by definition the requested users times the catalog: the
-    user list is measured and broadcast, so the catalog side never shuffles
-    for it.
+    The requested users' rating sums are computed once and checkpointed; the
+    rows are by definition those users times the catalog, so the measured
+    user list is broadcast and the catalog side never shuffles for it.
     """
-    user_list = target_users(targets, ratings)
+    rt = reliable_checkpoint(target_rating_sums(ratings, targets))
+    user_list = rt.select("user_id").distinct()
     n_users = user_list.count()
     users = broadcast_if_small(user_list)
     grid = catalog_items(ratings).crossJoin(users)
     if exclude_seen:
-        seen = restrict_to_users(ratings, targets).select("user_id", "item_id")
-        grid = grid.join(seen, ["user_id", "item_id"], "left_anti")
-    scored = grid.join(target_scores(ratings, targets), ["user_id", "item_id"], "left").select(
+        grid = grid.join(rt.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    scored = grid.join(scores_from_sums(ratings, rt), ["user_id", "item_id"], "left").select(
         "user_id", "item_id", F.coalesce(F.col("score"), F.lit(0.0)).alias("score")
     )
     ranked = rank_by_score(scored, top_n, few_users=n_users <= FEW_USERS)

@@ -263,17 +263,18 @@ def recommend(
     return ranked.select("user_id", "item_id", "score", "rank")
 
 
-def partial_products(ratings: DataFrame, targets: DataFrame) -> DataFrame:
+def partial_products(ratings: DataFrame, targets: DataFrame, cooc: DataFrame | None = None) -> DataFrame:
     """The terms of each requested user's scores: ``user_id, item_i, item_j, product``.
 
     One row per target, item the target rated, and catalog item; ``product`` is
-    ``R(u, i) · C(i, j)``, zero where the pair never co-occurs. Only the rows of
-    ``C`` for the targets' items are computed.
+    ``R(u, i) · C(i, j)``, zero where the pair never co-occurs. Without a
+    saved matrix ``cooc``, only the rows of ``C`` for the targets' items are
+    computed.
     """
     rt = target_rating_sums(ratings, targets).select("user_id", F.col("item_id").alias("item_i"), "r")
-    c = cooccurrence_rows(ratings, rt.select(F.col("item_i").alias("item_id")))
+    c = cooc if cooc is not None else cooccurrence_rows(ratings, rt.select(F.col("item_i").alias("item_id")))
     grid = catalog_items(ratings).select(F.col("item_id").alias("item_j")).crossJoin(broadcast_if_small(rt))
-    return grid.join(c, ["item_i", "item_j"], "left").select(
+    return grid.join(c.select("item_i", "item_j", "n"), ["item_i", "item_j"], "left").select(
         "user_id", "item_i", "item_j", (F.col("r") * F.coalesce(F.col("n"), F.lit(0))).alias("product")
     )
 

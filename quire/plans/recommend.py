@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import ratings as R
-from quire.operators.sizing import broadcast_if_small
 from quire.session import path_exists, reliable_checkpoint, scratch_path
 from quire.sources import tables as T
 from quire.sources.rating_lines import parse_rating_lines, quarantine_rating_lines
@@ -154,16 +153,9 @@ def recommend_staged(spark: SparkSession, tables_dir: str, output_dir: str | Non
     ratings = R.explode_user_vectors(vectors)
     cooc, redo = _stage(spark, f"{out}/cooccurrence", lambda: R.cooccurrence(ratings), redo)
 
-    def products():
-        rt = R.target_rating_sums(ratings, targets).select("user_id", F.col("item_id").alias("item_i"), "r")
-        grid = R.catalog_items(ratings).select(F.col("item_id").alias("item_j")).crossJoin(
-            broadcast_if_small(rt)
-        )
-        return grid.join(cooc, ["item_i", "item_j"], "left").select(
-            "user_id", "item_i", "item_j", (F.col("r") * F.coalesce(F.col("n"), F.lit(0))).alias("product")
-        )
-
-    prods, redo = _stage(spark, f"{out}/partial_products", products, redo)
+    prods, redo = _stage(
+        spark, f"{out}/partial_products", lambda: R.partial_products(ratings, targets, cooc), redo
+    )
     scores, redo = _stage(
         spark,
         f"{out}/scores",

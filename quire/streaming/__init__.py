@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,13 +53,22 @@ def read_batches(spark: SparkSession, state_dir: str, name: str, schema: str) ->
     return spark.read.parquet(path)
 
 
-def folded_sum(
-    spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], value: str, before: int | None = None
+def folded(
+    spark: SparkSession,
+    state_dir: str,
+    name: str,
+    schema: str,
+    keys: list[str],
+    aggs: list[Column],
+    before: int | None = None,
 ) -> DataFrame:
-    """``value`` summed by ``keys`` over all batches below ``before`` (all batches if None).
+    """Batch outputs ``name`` below ``before`` (all if None), combined by ``aggs`` per ``keys``.
 
     Reads the latest logged snapshot that ends below ``before`` plus the batch
     folders after it; the ``batch`` partition filter prunes older folders.
+    Snapshots keep a ``batch`` column, so an aggregate may depend on batch
+    order (the latest value) as well as on values (sums, maxima, distinct
+    rows). The result keeps ``batch`` as the latest contributing batch.
     """
     upto = -1
     log_path = f"{state_dir}/{name}_snapshots"
@@ -69,18 +78,31 @@ def folded_sum(
             log = log.where(F.col("upto") < before)
         found = log.agg(F.max("upto")).first()[0]
         upto = -1 if found is None else found
-    deltas = read_batches(spark, state_dir, name, schema).where(F.col("batch") > upto)
+    parts = read_batches(spark, state_dir, name, schema).where(F.col("batch") > upto)
     if before is not None:
-        deltas = deltas.where(F.col("batch") < before)
-    parts = deltas.select(*keys, value)
+        parts = parts.where(F.col("batch") < before)
     if upto >= 0:
-        parts = spark.read.parquet(f"{state_dir}/{name}_snapshot/upto={upto}").select(*keys, value).unionByName(parts)
-    return parts.groupBy(*keys).agg(F.sum(value).alias(value))
+        parts = spark.read.parquet(f"{state_dir}/{name}_snapshot/upto={upto}").unionByName(parts)
+    return parts.groupBy(*keys).agg(*aggs, F.max("batch").alias("batch"))
 
 
-def snapshot_sum(spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], value: str, upto: int) -> None:
+def snapshot(
+    spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], aggs: list[Column], upto: int
+) -> None:
     """Fold batches up to ``upto`` into one snapshot, then log it; an unlogged snapshot is ignored."""
-    folded_sum(spark, state_dir, name, schema, keys, value, before=upto + 1).write.mode("overwrite").parquet(
+    folded(spark, state_dir, name, schema, keys, aggs, before=upto + 1).write.mode("overwrite").parquet(
         f"{state_dir}/{name}_snapshot/upto={upto}"
     )
     spark.createDataFrame([(upto,)], "upto int").write.mode("append").parquet(f"{state_dir}/{name}_snapshots")
+
+
+def folded_sum(
+    spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], value: str, before: int | None = None
+) -> DataFrame:
+    """``value`` summed by ``keys`` over all batches below ``before``: ``keys, value``."""
+    return folded(spark, state_dir, name, schema, keys, [F.sum(value).alias(value)], before).drop("batch")
+
+
+def snapshot_sum(spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], value: str, upto: int) -> None:
+    """Snapshot of :func:`folded_sum` up to batch ``upto``."""
+    snapshot(spark, state_dir, name, schema, keys, [F.sum(value).alias(value)], upto)

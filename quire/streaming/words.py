@@ -14,11 +14,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators import words as W
-from quire.streaming import batch_path, read_batches, run_available
+from quire.streaming import batch_path, folded, run_available, snapshot
 
+COUNTS_SCHEMA = "corpus string, word string, n bigint"
+KEYS = ["corpus", "word"]
+# Batches between snapshots of the saved counts.
+SNAPSHOT_EVERY = 20
 
-def update_word_counts(lines_stream: DataFrame, stop: DataFrame, state_dir: str) -> None:
-    """Consume all available corpus lines and save the updated per-corpus counts."""
+
+def _latest():
+    return [F.max_by("n", "batch").alias("n")]
+
+
+def update_word_counts(
+    lines_stream: DataFrame, stop: DataFrame, state_dir: str, snapshot_every: int = SNAPSHOT_EVERY
+) -> None:
+    """Consume all available corpus lines and save the updated per-corpus counts.
+
+    Every ``snapshot_every`` batches the saved updates fold into a snapshot of
+    each word's latest count.
+    """
+    spark = lines_stream.sparkSession
     counts = (
         W.remove_stopwords(W.tokenize(lines_stream), stop)
         .groupBy("corpus", "word")
@@ -27,14 +43,15 @@ def update_word_counts(lines_stream: DataFrame, stop: DataFrame, state_dir: str)
 
     def save(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(batch_path(state_dir, "counts", batch_id))
+        if (batch_id + 1) % snapshot_every == 0:
+            snapshot(spark, state_dir, "counts", COUNTS_SCHEMA, KEYS, _latest(), batch_id)
 
     run_available(counts, state_dir, save, output_mode="update")
 
 
 def current_word_counts(spark, state_dir: str) -> DataFrame:
     """The latest count of every ``(corpus, word)``: ``corpus, word, n``."""
-    updates = read_batches(spark, state_dir, "counts", "corpus string, word string, n bigint")
-    return updates.groupBy("corpus", "word").agg(F.max_by("n", "batch").alias("n"))
+    return folded(spark, state_dir, "counts", COUNTS_SCHEMA, KEYS, _latest()).drop("batch")
 
 
 def current_common_words(spark, state_dir: str, k: int = 15) -> DataFrame:

@@ -127,6 +127,35 @@ def test_incremental_scores_follow_late_and_repeated_ratings(spark, tmp_path):
         import glob
 
         shutil.copy(glob.glob(f"{staged}/part-*.parquet")[0], f"{dst}/ratings.parquet/p{i}.parquet")
-        got = streams.streaming_recommend_scores(spark, dst, state_dir=state)
+        from quire.sources import tables as T
+        from quire.streaming import ratings as SR
+        from quire.streaming import table_stream
+
+        stream = table_stream(spark, f"{dst}/ratings.parquet", spark.read.parquet(staged).schema)
+        SR.update_recommend_scores(stream, T.rec_targets(spark, dst), state, snapshot_every=2)
+        got = SR.current_recommend_scores(spark, state)
         want = R.recommend(spark.createDataFrame(seen, schema), spark.read.parquet(f"{dst}/rec_targets.parquet"))
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+@pytest.mark.parametrize("table", ["corpus_lines", "postings"])
+def test_snapshots_keep_word_and_answer_results(spark, tmp_path, table):
+    from quire.operators import words as W
+    from quire.sources import tables as T
+    from quire.streaming import postings as SP
+    from quire.streaming import table_stream
+    from quire.streaming import words as SW
+
+    src = data_dir("sf0.001")
+    files = split_copy(spark, src, str(tmp_path), table, 5)
+    table_dir = str(tmp_path / "in")
+    feed(files, table_dir, 5)
+    stream = table_stream(spark, table_dir, spark.read.parquet(f"{src}/{table}.parquet").schema, 1)
+    state = str(tmp_path / "state")
+    if table == "corpus_lines":
+        SW.update_word_counts(stream, W.stopword_set(T.stopword_lines(spark, src)), state, snapshot_every=2)
+        assert_same_bag(SW.current_word_counts(spark, state), duck_rows(words.CONTENT_WORD_COUNTS_SQL, src))
+    else:
+        SP.update_best_answers(stream, state, snapshot_every=2)
+        assert_same_bag(SP.current_best_answers(spark, state), duck_rows(clustering.BEST_ANSWER_SCORES_SQL, src))
+    assert spark.read.parquet(f"{state}/{'counts' if table == 'corpus_lines' else 'best'}_snapshots").count() == 2

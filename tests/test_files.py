@@ -3,7 +3,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from quire.operators import ratings as R
 from quire.operators import words as W

@@ -3,7 +3,6 @@
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from quire.plans import clustering, recommend, streams, words
 from tests.helpers import assert_same_bag, data_dir, duck_rows

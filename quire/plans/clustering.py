@@ -23,9 +23,20 @@ def parse_posting_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_posting_lines(T.posting_lines(spark, tables_dir))
 
 
-def quarantine_posting_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid raw posting lines with the first reason: ``line_id, file_name, line, reason``."""
-    return quarantine_posting_lines(T.posting_lines(spark, tables_dir))
+def quarantine_posting_lines_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Invalid raw posting lines with the first reason: ``line_id, file_name, line, reason``.
+
+    Saves them under ``<out>/quarantine`` (a new folder) and returns what was
+    saved. With ``strict`` the job instead fails naming the first invalid line.
+    """
+    lines = T.posting_lines(spark, tables_dir)
+    if strict:
+        parse_posting_lines(lines, strict=True)
+    out = output_dir or scratch_path(spark, "posting_lines")
+    quarantine_posting_lines(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def question_answer_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,9 +24,20 @@ def parse_rating_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_rating_lines(T.rating_lines(spark, tables_dir))
 
 
-def quarantine_rating_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid raw rating lines with the first reason: ``line_id, file_name, line, reason``."""
-    return quarantine_rating_lines(T.rating_lines(spark, tables_dir))
+def quarantine_rating_lines_job(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Invalid raw rating lines with the first reason: ``line_id, file_name, line, reason``.
+
+    Saves them under ``<out>/quarantine`` (a new folder) and returns what was
+    saved. With ``strict`` the job instead fails naming the first invalid line.
+    """
+    lines = T.rating_lines(spark, tables_dir)
+    if strict:
+        parse_rating_lines(lines, strict=True)
+    out = output_dir or scratch_path(spark, "rating_lines")
+    quarantine_rating_lines(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 def user_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

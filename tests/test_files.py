@@ -72,3 +72,18 @@ def test_raw_posting_files(spark, tmp_path):
 def test_duplicate_keys(spark):
     df = spark.createDataFrame([(1, "a"), (1, "a"), (1, "b"), (2, "a")], "user_id bigint, item_id string")
     assert [tuple(r) for r in R.duplicate_keys(df, ["user_id", "item_id"]).collect()] == [(1, "a", 2)]
+
+
+def test_quarantine_jobs_save_and_strict_mode_fails(spark, tmp_path):
+    from quire.plans import clustering, recommend
+    from tests.helpers import data_dir
+
+    d = data_dir("sf0.01")
+    saved = recommend.quarantine_rating_lines_job(spark, d, output_dir=str(tmp_path / "r"))
+    assert saved.count() == spark.read.parquet(f"{tmp_path}/r/quarantine").count() > 0
+    with pytest.raises(ValueError, match="invalid rating line"):
+        recommend.quarantine_rating_lines_job(spark, d, output_dir=str(tmp_path / "r2"), strict=True)
+    saved = clustering.quarantine_posting_lines_job(spark, d, output_dir=str(tmp_path / "p"))
+    assert saved.count() > 0
+    with pytest.raises(ValueError, match="invalid posting line"):
+        clustering.quarantine_posting_lines_job(spark, d, output_dir=str(tmp_path / "p2"), strict=True)

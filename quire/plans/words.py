@@ -8,6 +8,8 @@ smaller of its two counts.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +17,31 @@ from quire.operators import sketches
 from quire.operators import words as W
 from quire.session import scratch_path
 from quire.sources import tables as T
-from quire.sources.text_files import read_key_value, read_tuples, write_key_value, write_tuples
+from quire.sources.text_files import (
+    read_key_value,
+    read_tuples,
+    scan_corpora,
+    scan_stopword_lines,
+    write_key_value,
+    write_tuples,
+)
 
 TOP_K = 15
 
 
-def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+@dataclass(frozen=True)
+class TextInputs:
+    """Plain-text inputs: folders or files of corpus A and B, and the stop-list file."""
+
+    corpus_a: str | list[str]
+    corpus_b: str | list[str]
+    stop_list: str
+
+
+def _inputs(spark: SparkSession, tables_dir: str, text: TextInputs | None = None) -> tuple[DataFrame, DataFrame]:
+    """Corpus lines and stop set, from the line tables or, when given, from plain text files."""
+    if text is not None:
+        return scan_corpora(spark, text.corpus_a, text.corpus_b), W.stopword_set(scan_stopword_lines(spark, text.stop_list))
     return T.corpus_lines(spark, tables_dir), W.stopword_set(T.stopword_lines(spark, tables_dir))
 
 
@@ -64,20 +85,23 @@ def vocabulary_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.vocabulary_overlap(W.tagged_word_counts(*_inputs(spark, tables_dir)))
 
 
-def common_words(spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = TOP_K) -> DataFrame:
+def common_words(
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = TOP_K, text: TextInputs | None = None
+) -> DataFrame:
     """The whole job: top ``k`` shared words saved as ``(word,n)`` lines to a new folder.
 
-    Fails before writing anything if ``output_dir`` already exists. Returns the
-    saved rows, read back: ``word, n``.
+    Reads the line tables, or the plain-text corpora and stop list in
+    ``text``. Fails before writing anything if ``output_dir`` already exists.
+    Returns the saved rows, read back: ``word, n``.
     """
     out = output_dir or scratch_path(spark, "common_words")
-    top = W.top_words(W.common_counts(W.tagged_word_counts(*_inputs(spark, tables_dir))), k)
+    top = W.top_words(W.common_counts(W.tagged_word_counts(*_inputs(spark, tables_dir, text))), k)
     write_tuples(top.coalesce(1).sortWithinPartitions(F.col("n").desc(), "word"), "word", "n", out)
     return read_tuples(spark, out)
 
 
 def common_words_one_pass(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = TOP_K
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = TOP_K, text: TextInputs | None = None
 ) -> DataFrame:
     """Single-pass job: both corpora counted in one aggregate, words tagged by corpus.
 
@@ -86,13 +110,13 @@ def common_words_one_pass(
     a new folder and returns them read back.
     """
     out = output_dir or scratch_path(spark, "common_words_one_pass")
-    top = W.top_words(W.common_counts(W.tagged_word_counts(*_inputs(spark, tables_dir))), k)
+    top = W.top_words(W.common_counts(W.tagged_word_counts(*_inputs(spark, tables_dir, text))), k)
     write_key_value(top.coalesce(1).sortWithinPartitions(F.col("n").desc(), "word"), "word", "n", out)
     return read_key_value(spark, out)
 
 
 def common_words_staged(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = TOP_K
+    spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = TOP_K, text: TextInputs | None = None
 ) -> DataFrame:
     """The four-stage job, each stage saved as ``word<TAB>count`` lines.
 
@@ -104,7 +128,7 @@ def common_words_staged(
     makes the job fail. Returns the ``top`` stage read back: ``word, n``.
     """
     out = output_dir or scratch_path(spark, "common_words_staged")
-    lines, stop = _inputs(spark, tables_dir)
+    lines, stop = _inputs(spark, tables_dir, text)
     counts = W.content_word_counts(lines, stop)
     for corpus, name in ((W.CORPUS_A, "counts_a"), (W.CORPUS_B, "counts_b")):
         write_key_value(counts.where(F.col("corpus") == corpus), "word", "n", f"{out}/{name}")

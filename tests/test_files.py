@@ -87,3 +87,16 @@ def test_quarantine_jobs_save_and_strict_mode_fails(spark, tmp_path):
     assert saved.count() > 0
     with pytest.raises(ValueError, match="invalid posting line"):
         clustering.quarantine_posting_lines_job(spark, d, output_dir=str(tmp_path / "p2"), strict=True)
+
+
+def test_common_words_jobs_read_text_folders(spark, tmp_path):
+    from quire.plans import words as P
+
+    write_file(f"{tmp_path}/a/one.txt", "The cat  sat\ton the mat\nCat cat dog, dog fig\n\nfig fig only\n")
+    write_file(f"{tmp_path}/b/two.txt", "THE cat cat cat dog\nCat mat\ffig  fig dog.\non\n")
+    write_file(f"{tmp_path}/stop.txt", "The\non\n")
+    text = P.TextInputs(f"{tmp_path}/a", f"{tmp_path}/b", f"{tmp_path}/stop.txt")
+    want = [("Cat", 1), ("cat", 2), ("dog", 1), ("fig", 2), ("mat", 1)]
+    for job in (P.common_words, P.common_words_one_pass, P.common_words_staged):
+        got = sorted(map(tuple, job(spark, "unused", output_dir=str(tmp_path / job.__name__), text=text).collect()))
+        assert got == want

@@ -355,13 +355,16 @@ def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None)
     """
     codes = dense_positions(ratings, "item_id")
     code_side = broadcast_if_small(codes)
-    c = cooc if cooc is not None else cooccurrence(ratings)
-    c_enc = reliable_checkpoint(
-        c.join(code_side.select(F.col("item_id").alias("item_i"), F.col("pos").alias("_pi")), "item_i")
-        .join(code_side.select(F.col("item_id").alias("item_j"), F.col("pos").alias("_pj")), "item_j")
-        .select(F.col("_pi").alias("item_i"), F.col("_pj").alias("item_j"), "n")
-    )
-    r_enc = rating_sums(ratings).join(code_side, "item_id").select("user_id", F.col("pos").alias("item_i"), "r")
+    encoded = ratings.join(code_side, "item_id").select("user_id", F.col("pos").alias("item_id"), "rating")
+    if cooc is None:
+        c_enc = reliable_checkpoint(cooccurrence(encoded))
+    else:
+        c_enc = reliable_checkpoint(
+            cooc.join(code_side.select(F.col("item_id").alias("item_i"), F.col("pos").alias("_pi")), "item_i")
+            .join(code_side.select(F.col("item_id").alias("item_j"), F.col("pos").alias("_pj")), "item_j")
+            .select(F.col("_pi").alias("item_i"), F.col("_pj").alias("item_j"), "n")
+        )
+    r_enc = rating_sums(encoded).select("user_id", F.col("item_id").alias("item_i"), "r")
 
     unseen = _score_products(r_enc, c_enc).where(~F.col("seen"))
     best = reliable_checkpoint(rank_by_score(unseen.where(F.col("score") > 0).drop("seen"), k))

@@ -300,9 +300,18 @@ def _product_partitions(r: DataFrame, c_rows: DataFrame) -> int:
 def score_matrix(ratings: DataFrame, cooc: DataFrame | None = None) -> DataFrame:
     """Scores of every user for every item reached through ``C``: ``user_id, item_id, score``.
 
-    Unreached items are absent; reached items may still sum to zero.
+    Unreached items are absent; reached items may still sum to zero. Without
+    a given ``cooc``, items travel as dense integer positions through the
+    matrix and the product, and ids are restored on the result.
     """
-    return scored_items(ratings, cooc).select("user_id", "item_id", "score")
+    if cooc is not None:
+        return scored_items(ratings, cooc).select("user_id", "item_id", "score")
+    code_side = broadcast_if_small(dense_positions(ratings, "item_id"))
+    encoded = ratings.join(code_side, "item_id").select("user_id", F.col("pos").alias("item_id"), "rating")
+    c_enc = reliable_checkpoint(cooccurrence(encoded))
+    r_enc = rating_sums(encoded).select("user_id", F.col("item_id").alias("item_i"), "r")
+    scores = _score_products(r_enc, c_enc).select("user_id", F.col("item_id").alias("pos"), "score")
+    return scores.join(code_side, "pos").select("user_id", "item_id", "score")
 
 
 def scored_items(

@@ -9,6 +9,7 @@ from quire.session import scratch_path
 
 # A key is hot if it has at least one row in HOT_SHARE, so there are at most HOT_SHARE such keys.
 HOT_SHARE = 1000
+MAX_FILTER_ROWS = 1 << 20
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -46,3 +47,23 @@ def look_up(rows: DataFrame, by: str, facts: DataFrame, key: str, n_rows: str, t
     met = met.join(rest, F.col("_rest") == F.col("_cold"), "left")
     found = F.coalesce("_hot_facts", "_cold_facts")
     return met.select(*rows.columns, *(found[c].alias(c) for c in others))
+
+
+def split_by_membership(rows: DataFrame, key: str, members: DataFrame, member: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be among the ``members``, and those for which it surely isn't.
+
+    A saved table of members is hashed into bits, 64 to a row, of which at most
+    :data:`MAX_FILTER_ROWS` rows are broadcast. More members mean more chance hits among
+    the first rows, never a miss, and neither part is shuffled.
+    """
+    n_rows = min(MAX_FILTER_ROWS, 1 << max(8, (members.count() // 4).bit_length()))
+
+    def place(of: str) -> Column:
+        return F.pmod(F.xxhash64(of), F.lit(64 * n_rows))
+
+    at = members.select(place(member).alias("at"))
+    bits = at.groupBy(F.shiftright("at", 6).alias("_word")).agg(F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("_bits"))
+    own = F.call_function("shiftleft", F.lit(1).cast("bigint"), place(key).bitwiseAND(F.lit(63)).cast("int"))
+    met = rows.join(F.broadcast(bits), F.shiftright(place(key), 6) == F.col("_word"), "left")
+    maybe = F.coalesce(F.col("_bits").bitwiseAND(own) != 0, F.lit(False))
+    return met.where(maybe).select(rows.columns), met.where(~maybe).select(rows.columns)

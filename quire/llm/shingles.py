@@ -7,7 +7,7 @@ import xxhash
 
 SHINGLE_WORDS = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_CHUNK = 4096
+_CHUNK = 512
 _REMEMBERED = 1_000_000
 
 
@@ -44,17 +44,19 @@ def shingle_set(text: bytes, hashes: WordHashes) -> np.ndarray:
 
 
 class MinHash:
-    """Minima of a set's elements under several hash functions."""
+    """Minima of a set's elements under several hash functions, as 32-bit numbers."""
 
     def __init__(self, n_hashes: int, seed: int = 1):
         random = np.random.default_rng(seed)
-        self.factors = random.integers(1 << 62, size=n_hashes, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        self.offsets = random.integers(1 << 63, size=n_hashes, dtype=np.uint64)
+        self.factors = random.integers(1 << 31, size=n_hashes, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+        self.offsets = random.integers(1 << 32, size=n_hashes, dtype=np.uint32)
 
     def minima(self, elements: np.ndarray) -> np.ndarray:
         """The least value of each hash function over a set that isn't empty."""
-        least = np.full(len(self.factors), np.iinfo(np.uint64).max, np.uint64)
-        for at in range(0, len(elements), _CHUNK):
-            hashed = elements[at : at + _CHUNK, None] * self.factors + self.offsets
+        short = (elements >> np.uint64(32)).astype(np.uint32)
+        least = np.full(len(self.factors), np.iinfo(np.uint32).max, np.uint32)
+        for at in range(0, len(short), _CHUNK):
+            hashed = short[at : at + _CHUNK, None] * self.factors
+            hashed += self.offsets
             np.minimum(least, hashed.min(0), out=least)
         return least

@@ -21,7 +21,7 @@ import os
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from quire.llm.batches import measure_texts
 from quire.sources.tables import table
@@ -155,7 +155,10 @@ class Encoder:
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.merges = Merges([(ids[a], ids[b]) for a, b in pairs], [ids[a + b] for a, b in pairs])
         self.normalizer = Tokenizer.from_str(vocabulary).normalizer
-        self.words = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.words = regex.compile(pattern)
+        # Outside ASCII, which characters are letters depends on the Unicode version, so the library decides.
+        self.splitter = pre_tokenizers.Split(Regex(pattern), behavior="removed", invert=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         self.known: dict[str, bytes] = {}
 
@@ -170,7 +173,9 @@ class Encoder:
 
     def _plain(self, text: str) -> list[str]:
         # In ASCII, lower case is all that the normaliser changes besides white space, which is dropped.
-        return self.words.findall(text.lower() if text.isascii() else self.normalizer.normalize_str(text))
+        if text.isascii():
+            return self.words.findall(text.lower())
+        return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
 
     def _merged(self, words: set[str]) -> dict[str, bytes]:
         """The token ids of single words; those of equal length are merged together."""

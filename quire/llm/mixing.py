@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.llm.saved import saved
+from quire.llm.saved import as_one, saved
 from quire.sources.tables import table
 
 # Weights given to the sources in the order of their names, again and again.
@@ -78,24 +78,17 @@ def when_used(share: Column, early: Column, late: Column) -> Column:
     """
     mean, slope = (early + late) / 2, late - early
     root = F.sqrt(F.greatest(early * early + 2 * slope * mean * share, F.lit(0.0)))
-    return F.least(2 * mean * share / (early + root), F.lit(1.0))
+    return F.least(F.coalesce(F.try_divide(2 * mean * share, early + root), F.lit(0.0)), F.lit(1.0))
 
 
-def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
-    """How often and when training takes each row of ``docs``; rows keep their order of first use.
-
-    Returns ``key``, ``size`` in words, ``source_size``, ``target`` and the words
-    ``taken``, repeats counted. A source's taken words add up to its target, rounded
-    down: the last document that is taken counts only as far as the target reaches.
-    ``positions`` holds the point of training, from 0 to 1, of each use. Null texts have
-    size 0 and are never taken; rows without source form a source of their own.
-    Repeated rows count each. ``settings`` are those of :func:`source_targets`.
-    """
+def place(docs: DataFrame, key: str, text: str, source: str, also: dict[str, Column], **settings) -> DataFrame:
+    """Each row's ``key``, ``size``, ``source_size``, ``target``, ``taken`` words and ``positions``, and the columns ``also``."""
     sizes = docs.select(
-        F.col(key).alias("key"),
-        F.col(source).cast("string").alias("source"),
-        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64(F.lit("mix"), F.col(key), F.col(text)).alias("draw"),
+        F.col(f"`{key}`").alias("key"),
+        F.col(f"`{source}`").cast("string").alias("source"),
+        F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
+        F.xxhash64(F.lit("mix"), F.col(f"`{key}`"), F.col(f"`{text}`")).alias("draw"),
+        *(column.alias(name) for name, column in also.items()),
     )
     sizes = saved(sizes, "document-sizes")
     blocks = max(1, sizes.count() // ROWS_PER_BLOCK)
@@ -120,15 +113,28 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     starts_at = [F.col("before") + F.col("source_size") * n for n in range(repeats)]
     taken = [F.greatest(F.least(goal - at, F.col("size")), F.lit(0)) for at in starts_at]
     uses = [F.when(n > 0, when_used(at / F.col("target"), F.col("early"), F.col("late"))) for n, at in zip(taken, starts_at)]
-    result = placed.select(
-        F.col("key").alias(key),
-        "size",
-        "source_size",
-        "target",
-        sum(taken[1:], taken[0]).alias("taken"),
-        F.array_compact(F.array(*uses)).alias("positions"),
-    )
-    return result.orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    positions = F.array_compact(F.array(*uses)).alias("positions")
+    return placed.select("key", "size", "source_size", "target", sum(taken[1:], taken[0]).alias("taken"), positions, *also)
+
+
+def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
+    """How often and when training takes each row of ``docs``; rows are in the order of their first use.
+
+    Returns ``key``, ``size`` in words, ``source_size``, ``target`` and the words
+    ``taken``, repeats counted. A source's taken words add up to its target, rounded
+    down: the last document that is taken counts only as far as the target reaches.
+    ``positions`` holds the point of training, from 0 to 1, of each use. Null texts have
+    size 0 and are never taken; rows without source form a source of their own.
+    Repeated rows count each. ``settings`` are those of :func:`source_targets`.
+    """
+    placed = place(docs, key, text, source, {}, **settings)
+    return placed.withColumnRenamed("key", key).orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+
+
+def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
+    """The rows of ``docs`` in the order in which training uses them, each as often as :func:`mix` takes it."""
+    placed = place(docs, key, text, source, {"row": as_one(docs)}, **settings)
+    return placed.select("row", F.explode("positions").alias("position")).orderBy("position").select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

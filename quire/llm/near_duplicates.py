@@ -9,8 +9,11 @@
 3. Counting equal bits in two signatures gives a similarity, corrected for bits
    that are equal by chance. Clearly different pairs go.
 4. The others are confirmed on the full sets: first each class's most similar partner,
-   then the pairs between groups that are still apart.
-5. Confirmed links are contracted to connected components.
+   then the pairs between groups that are still apart. Confirmed links are contracted
+   to connected components.
+5. A text may still be similar to some member of a large group that it was not paired
+   with. So texts that came close to a group, but did not get in, are compared with all of its
+   members, in blocks.
 """
 
 from __future__ import annotations
@@ -19,12 +22,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.llm.batches import measure_texts
-from quire.llm.saved import look_up, saved, split_by_membership
+from quire.llm.saved import as_one, look_up, saved, split_by_membership
 from quire.llm.shingles import MinHash, WordHashes, shingle_set
 from quire.sources.tables import table
 
@@ -39,6 +43,8 @@ LEAST_ESTIMATE = 0.58
 ALL_PAIRS = 8  # members of a group that are paired each with each
 ELEMENT_BYTES = 5  # kept of each shingle's hash to compare full sets
 
+BLOCK = 500  # members of a group, and texts close to it, that are compared in one task
+
 _WORDS = HASHES // 64  # of 64 bits, for each retained bit
 
 
@@ -224,10 +230,67 @@ def linked_classes(docs: DataFrame, key: str, text: str, classes: DataFrame) ->
     links = saved(confirmed(closest, sets), "links")
     roots = components(links)
     apart = with_roots(pairs.select("a", "b"), roots).where("root_a != root_b").join(closest, ["a", "b"], "left_anti")
-    more = saved(confirmed(apart, sets), "links")
+    links = saved(links.unionAll(confirmed(apart.select("a", "b"), sets)), "links")
+    roots = components(links)
+    more = saved(links_into_groups(pairs, roots, sets), "links")
     return roots if more.isEmpty() else components(links.unionAll(more))
 
 
+def _compare_all(rows: pa.Table) -> pa.Table:
+    """A link to the first similar member of a group, for each of the texts close to it."""
+    close, members = rows.filter(rows.column("is_close")), rows.filter(pc.invert(rows.column("is_close")))
+    sets = [[_unpacked(raw.as_py()) for raw in side.column("elements")] for side in (close, members)]
+    found: list[tuple[int, int]] = []
+    if all(sets):
+        sizes = np.array([len(s) for s in sets[1]])
+        values, numbers = np.unique(np.concatenate(sets[1]), return_inverse=True)
+        starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+        names = members.column("class").to_pylist()
+        for name, own in zip(close.column("class").to_pylist(), sets[0]):
+            at = np.minimum(np.searchsorted(values, own), len(values) - 1)
+            shared_values = np.zeros(len(values), np.int64)
+            shared_values[at[values[at] == own]] = 1
+            shared = np.add.reduceat(shared_values[numbers], starts)
+            similar = 100 * shared >= LEAST_PERCENT * (sizes + len(own) - shared)
+            if similar.any():
+                found.append((name, names[int(similar.argmax())]))
+    return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+
+def links_into_groups(pairs: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between texts and the groups that they have come close to, found by comparing with every member.
+
+    Of two groups that came close, the texts of the smaller one are compared. Both sides
+    are cut into blocks, so that neither a large group nor many texts close to it meet in one task.
+    """
+    sizes = saved(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "group-sizes")
+    near = with_roots(pairs, roots).where("root_a != root_b").select("a", "b", "root_a", "root_b")
+    near = near.select(F.col("a").alias("class"), F.col("root_a").alias("own"), F.col("root_b").alias("root")).unionAll(
+        near.select(F.col("b").alias("class"), F.col("root_b").alias("own"), F.col("root_a").alias("root"))
+    )
+    own_sizes = sizes.select(F.col("root").alias("own"), F.col("size").alias("own_size"))
+    near = near.distinct().join(sizes, "root").join(own_sizes, "own", "left").where("coalesce(own_size, 1) <= size")
+    near = saved(near.select("class", "root", "size"), "texts-close-to-groups")
+
+    def block(n: Column) -> Column:
+        return F.pmod(F.xxhash64("class"), F.ceil(n / BLOCK))
+
+    def each_block(n: Column) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n / BLOCK) - 1))
+
+    groups = near.groupBy("root").agg(F.count(F.lit(1)).alias("n_near"), F.first("size").alias("size"))
+    close = near.join(groups.drop("size"), "root")
+    close = close.select(
+        "class", "root", block(F.col("n_near")).alias("part"), each_block(F.col("size")).alias("block"), F.lit(True).alias("is_close")
+    )
+    members = roots.join(groups, "root")
+    members = members.select(
+        "class", "root", each_block(F.col("n_near")).alias("part"), block(F.col("size")).alias("block"), F.lit(False).alias("is_close")
+    )
+    rows = close.unionAll(members).join(sets, "class")
+    return rows.groupBy("root", "part", "block").applyInArrow(_compare_all, "a bigint, b bigint")
+
+
 def with_roots(pairs: DataFrame, roots: DataFrame) -> DataFrame:
     """``pairs`` plus the components of both classes, ``root_a`` and ``root_b``."""
     for side in ("a", "b"):
@@ -268,8 +331,10 @@ def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "t
     """The rows of ``docs`` that :func:`near_duplicates` keeps, with all their columns; only suspects are shuffled."""
     judged = near_duplicates(docs, key, text).where("not kept").select(F.col(key).alias("_dropped"))
     dropped = saved(judged, "near-duplicates")
-    suspects, others = split_by_membership(docs, key, dropped, "_dropped")
-    return others.unionByName(suspects.join(dropped, F.col(key).eqNullSafe(F.col("_dropped")), "left_anti"))
+    rows = docs.select(as_one(docs).alias("row"), F.col(f"`{key}`").alias("key"))
+    suspects, others = split_by_membership(rows, "key", dropped, "_dropped")
+    suspects = suspects.join(dropped, F.col("key").eqNullSafe(F.col("_dropped")), "left_anti")
+    return others.unionAll(suspects).select("row.*")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

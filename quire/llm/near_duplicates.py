@@ -4,8 +4,8 @@
    each are retained, packed into a signature of 64 bytes, and hashes of several minima,
    the bands. Texts with the same set are one class from here on.
 2. Classes are sorted by band value, so that those with an equal band stand together, and
-   those that stand together are paired. A large group is spread over many tasks and gets
-   two pairs for each member, not all of them: other bands order it anew each time.
+   those that stand together are paired. A large group is spread over many tasks, and
+   most of its members are paired only with the first one: another one for each band.
 3. Counting equal bits in two signatures gives a similarity, corrected for bits
    that are equal by chance. Clearly different pairs go.
 4. The others are confirmed on the full sets: first each class's most similar partner,
@@ -40,7 +40,7 @@ BITS = 2  # retained of each minimum, from FIRST_BIT on; lower ones differ too l
 FIRST_BIT = 8
 # Estimates are off by 0.033 for sets that are just similar enough (one standard deviation).
 LEAST_ESTIMATE = 0.58
-ALL_PAIRS = 8  # members of a group that are paired each with each
+ALL_PAIRS = 8  # members of a group that are paired each with each; further ones with the first
 ELEMENT_BYTES = 5  # kept of each shingle's hash to compare full sets
 
 BLOCK = 500  # members of a group, and texts close to it, that are compared in one task
@@ -101,7 +101,7 @@ def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         fresh = place >= before
         found = []
         for back in range(1, ALL_PAIRS):
-            rows = np.flatnonzero(fresh & (position >= back) & ((back == 1) | (position < ALL_PAIRS)))
+            rows = np.flatnonzero(fresh & (position >= back) & (position < ALL_PAIRS))
             found.append((classes[rows - back], classes[rows]))
         rows = np.flatnonzero(fresh & (position >= ALL_PAIRS))
         found.append((leaders[rows], classes[rows]))

@@ -67,8 +67,8 @@ def nearest(centroids: Sequence[Centroid]) -> Column:
     id. The expression is handed to Spark as one SQL string, so building it
     costs one call per round however many centroids there are.
     """
-    if not centroids:
-        raise ValueError("no centroids")
+    if not centroids:  # there are no points either
+        return F.lit(None).cast("int")
     terms = ", ".join(
         f"named_struct('d', (x - ({int(cx)})) * (x - ({int(cx)})) + (y - ({int(cy)})) * (y - ({int(cy)})), "
         f"'c', {int(cid)})"
@@ -152,7 +152,8 @@ def fit_resumable(
     weighted = weigh(points)
     centroids, start = list(initial), 0
     if path_exists(spark, state_dir):
-        saved = spark.read.parquet(state_dir)
+        # With a given schema, a folder in which no write has finished reads as empty.
+        saved = spark.read.schema("cluster_id int, cx bigint, cy bigint, shift bigint, round int").parquet(state_dir)
         complete = (
             saved.groupBy("round").agg(F.count(F.lit(1)).alias("n"), F.max("shift").alias("shift"))
             .where(F.col("n") == len(centroids)).orderBy(F.col("round").desc()).limit(1).collect()
@@ -163,6 +164,7 @@ def fit_resumable(
             centroids = [(r.cluster_id, int(r.cx), int(r.cy)) for r in rows]
             start = last["round"] + 1
             if last["shift"] < eta:
+                weighted.unpersist()
                 return centroids
     for round_no in range(start, max_iter):
         centroids, shift = update(weighted, centroids)
@@ -172,6 +174,7 @@ def fit_resumable(
         ).parquet(f"{state_dir}/round={round_no}")
         if shift < eta:
             break
+    weighted.unpersist()
     return centroids
 
 

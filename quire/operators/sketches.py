@@ -1,50 +1,71 @@
-"""Bounded-memory estimates: lossy word counts and HyperLogLog distinct counts.
-
-Lossy counting: every input partition counts its own words exactly, then
-keeps only the words whose local count exceeds ``epsilon`` times the
-partition's token total for that corpus. A word loses at most
-``epsilon · n_p`` in each partition, so its summed estimate is within
-``epsilon · N`` below the truth, and each partition ships at most
-``1 / epsilon`` words per corpus to the shuffle, however large it is.
+"""Bounded-memory estimates: frequent-item summaries and HyperLogLog distinct counts.
+
+Every input partition summarises its words with a fixed number of counters per corpus.
+When too many words are held, the count that the first word beyond the limit has is
+taken from all, and what falls below it is dropped. As each such step takes that
+count from ``capacity`` words and more, all steps together take at most
+``1 / capacity`` of the partition's tokens from any one word.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.operators import words as W
 
 
-def _pruned_partition_counts(epsilon: float):
-    def prune(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        totals: pd.Series | None = None
+class FrequentWords:
+    """Counts of the most frequent words, with room for ``capacity`` of them between batches.
+
+    Words with equal counts are kept in alphabetical order, so partitions with the same
+    words keep the same ones even if all are equally frequent.
+    """
+
+    def __init__(self, capacity: int):
+        self.capacity = capacity
+        self.counts = pd.Series(dtype="int64")
+        self.taken = 0  # what all steps together took from each word
+
+    def add(self, words: pd.Series) -> None:
+        self.counts = self.counts.add(words.value_counts(), fill_value=0).astype("int64")
+        if len(self.counts) > self.capacity:
+            ordered = self.counts.sort_index().sort_values(ascending=False, kind="stable")
+            least = int(ordered.iloc[self.capacity])
+            self.counts = ordered.iloc[: self.capacity] - least
+            self.taken += least
+
+    def estimates(self) -> pd.Series:
+        """Counts that are at most ``taken`` too high; a word that is missing had at most ``taken``."""
+        return self.counts + self.taken
+
+
+def _summarise(capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        summaries: dict[str, FrequentWords] = {}
         for batch in batches:
-            counts = batch.groupby(["corpus", "word"], sort=False).size()
-            totals = counts if totals is None else totals.add(counts, fill_value=0)
-        if totals is None or totals.empty:
-            return
-        per_corpus = totals.groupby(level="corpus").transform("sum")
-        kept = totals[totals > epsilon * per_corpus].astype("int64")
-        out = kept.reset_index()
-        out.columns = ["corpus", "word", "n"]
-        yield out
+            for corpus, words in batch.groupby("corpus")["word"]:
+                summaries.setdefault(corpus, FrequentWords(capacity)).add(words)
+        for corpus, summary in summaries.items():
+            found = summary.estimates()
+            yield pd.DataFrame({"corpus": corpus, "word": found.index, "n": found.to_numpy()})
 
-    return prune
+    return run
 
 
 def lossy_word_counts(lines: DataFrame, stop: DataFrame, epsilon: float) -> DataFrame:
-    """Estimated non-stop word counts per corpus, each at most ``epsilon · N_corpus`` low.
+    """Estimated non-stop word counts per corpus, each within ``epsilon · N_corpus`` of the truth.
 
     Columns ``corpus, word, n``. Stop words are removed through a broadcast
     anti join before counting, which keeps the input partitioning, so the
-    per-partition pruning runs on the scan's own splits.
+    summaries are made on the scan's own splits.
     """
     tokens = W.remove_stopwords(W.tokenize(lines), stop).select("corpus", "word")
-    partial = tokens.mapInPandas(_pruned_partition_counts(epsilon), "corpus string, word string, n long")
+    partial = tokens.mapInPandas(_summarise(math.ceil(1 / epsilon)), "corpus string, word string, n long")
     return partial.groupBy("corpus", "word").agg(F.sum("n").alias("n"))
 
 
@@ -52,7 +73,7 @@ def approx_common_words(lines: DataFrame, stop: DataFrame, k: int = 15, error: f
     """Top ``k`` shared words from lossy counts: ``word, n``.
 
     With ``N`` the larger corpus token total, each reported ``n`` is within
-    ``error · N`` of the true smaller count (pruning runs at half that bound).
+    ``error · N`` of the true smaller count (the summaries are made for half that bound).
     """
     est = lossy_word_counts(lines, stop, error / 2)
     tagged = est.groupBy("word").agg(
@@ -62,23 +83,25 @@ def approx_common_words(lines: DataFrame, stop: DataFrame, k: int = 15, error: f
     return W.top_words(W.common_counts(tagged), k)
 
 
-def approx_distinct_counts(ratings: DataFrame, lines: DataFrame, stop: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct users, items and non-stop words per corpus from HyperLogLog++ sketches.
+def approx_distinct_counts(ratings: DataFrame, lines: DataFrame, stop: DataFrame, log_size: int = 16) -> DataFrame:
+    """Distinct users, items and non-stop words per corpus from HyperLogLog sketches.
 
     Columns ``measure, n_distinct`` with measures ``users``, ``items``,
-    ``words_a``, ``words_b``. ``rsd`` is the relative standard deviation of
-    each estimate; each sketch's size depends only on ``rsd`` (0.01 means
-    2^14 registers; below about 40,000 distinct values the sketch counts
-    almost exactly). HyperLogLog++ hashes deterministically, so one input
-    always gives one estimate.
+    ``words_a``, ``words_b``. A sketch has ``2 ** log_size`` registers, whatever it
+    counts; with 16, estimates have a relative standard deviation of 0.4 %. Values
+    are hashed deterministically, so one input always gives one estimate.
     """
+
+    def estimate(value: Column) -> Column:
+        return F.hll_sketch_estimate(F.hll_sketch_agg(value, F.lit(log_size)))
+
     from_ratings = ratings.agg(
-        F.approx_count_distinct("user_id", rsd).alias("users"),
-        F.approx_count_distinct("item_id", rsd).alias("items"),
+        estimate(F.col("user_id")).alias("users"), estimate(F.col("item_id")).alias("items")
     ).select(F.expr("stack(2, 'users', users, 'items', items) AS (measure, n_distinct)"))
     tokens = W.remove_stopwords(W.tokenize(lines), stop)
     from_words = tokens.agg(
-        F.approx_count_distinct(F.when(F.col("corpus") == W.CORPUS_A, F.col("word")), rsd).alias("a"),
-        F.approx_count_distinct(F.when(F.col("corpus") == W.CORPUS_B, F.col("word")), rsd).alias("b"),
+        estimate(F.when(F.col("corpus") == W.CORPUS_A, F.col("word"))).alias("a"),
+        estimate(F.when(F.col("corpus") == W.CORPUS_B, F.col("word"))).alias("b"),
     ).select(F.expr("stack(2, 'words_a', a, 'words_b', b) AS (measure, n_distinct)"))
-    return from_ratings.unionByName(from_words).select("measure", F.col("n_distinct").cast("bigint"))
+    counts = from_ratings.unionByName(from_words)
+    return counts.select("measure", F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"))

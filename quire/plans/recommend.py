@@ -14,6 +14,7 @@ from quire.operators import ratings as R
 from quire.session import path_exists, reliable_checkpoint, scratch_path
 from quire.sources import tables as T
 from quire.sources.rating_lines import parse_rating_lines, quarantine_rating_lines
+from quire.streaming.ratings import cooccurrence_delta
 
 TOP_SIMILAR = 10
 TOP_UNRATED = 10
@@ -202,12 +203,14 @@ def cooccurrence_with_new_batch(
         fp = lines.agg(F.bit_xor(F.xxhash64("line_id", "file_name", "line")).alias("h"), F.count(F.lit(1)).alias("n")).first()
         batch_id = f"lines-{fp['n']}-{fp['h'] & 0xFFFFFFFFFFFFFFFF:016x}"
     log_path = f"{state}/batches"
-    if not path_exists(spark, log_path):
+    log_schema = "batch_id string, version int"
+    # With a given schema, a log in which no write has finished reads as empty.
+    if not path_exists(spark, log_path) or spark.read.schema(log_schema).parquet(log_path).isEmpty():
         base = T.ratings(spark, tables_dir)
         R.rating_counts(base).write.mode("overwrite").parquet(f"{state}/counts/v=0")
         R.cooccurrence(base).write.mode("overwrite").parquet(f"{state}/matrix/v=0")
-        spark.createDataFrame([("initial", 0)], "batch_id string, version int").write.mode("append").parquet(log_path)
-    log = spark.read.parquet(log_path)
+        spark.createDataFrame([("initial", 0)], log_schema).write.mode("append").parquet(log_path)
+    log = spark.read.schema(log_schema).parquet(log_path)
     current = log.agg(F.max("version")).first()[0]
     if log.where(F.col("batch_id") == batch_id).limit(1).count() == 0:
         version = current + 1
@@ -215,18 +218,7 @@ def cooccurrence_with_new_batch(
         batch = parse_rating_lines(lines).select("user_id", "item_id", "rating")
         old_m = spark.read.parquet(f"{state}/counts/v={current}")
         delta = R.rating_counts(batch)
-        touched = old_m.join(delta.select("user_id").distinct(), "user_id", "left_semi")
-        d_side = delta.select("user_id", F.col("item_id").alias("b_item"), F.col("m").alias("b_m"))
-        o_side = touched.select("user_id", F.col("item_id").alias("o_item"), F.col("m").alias("o_m"))
-        cross = o_side.join(d_side, "user_id")
-        dd = d_side.join(
-            d_side.select("user_id", F.col("b_item").alias("b_item2"), F.col("b_m").alias("b_m2")), "user_id"
-        )
-        delta_c = (
-            cross.select(F.col("o_item").alias("item_i"), F.col("b_item").alias("item_j"), (F.col("o_m") * F.col("b_m")).alias("n"))
-            .unionByName(cross.select(F.col("b_item").alias("item_i"), F.col("o_item").alias("item_j"), (F.col("o_m") * F.col("b_m")).alias("n")))
-            .unionByName(dd.select(F.col("b_item").alias("item_i"), F.col("b_item2").alias("item_j"), (F.col("b_m") * F.col("b_m2")).alias("n")))
-        )
+        delta_c = cooccurrence_delta(old_m, delta)
         old_c = spark.read.parquet(f"{state}/matrix/v={current}")
         old_c.unionByName(delta_c).groupBy("item_i", "item_j").agg(F.sum("n").alias("n")).write.mode(
             "overwrite"
@@ -234,7 +226,7 @@ def cooccurrence_with_new_batch(
         old_m.unionByName(delta).groupBy("user_id", "item_id").agg(F.sum("m").alias("m")).write.mode(
             "overwrite"
         ).parquet(f"{state}/counts/v={version}")
-        spark.createDataFrame([(batch_id, version)], "batch_id string, version int").write.mode("append").parquet(
+        spark.createDataFrame([(batch_id, version)], log_schema).write.mode("append").parquet(
             log_path
         )
         current = version

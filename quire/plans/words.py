@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import sketches
 from quire.operators import words as W
-from quire.session import scratch_path
+from quire.session import path_exists, scratch_path
 from quire.sources import tables as T
 from quire.sources.text_files import (
     read_key_value,
@@ -124,10 +124,13 @@ def common_words_staged(
     ``common`` (shared words with the smaller count) and ``top`` (the first
     ``k`` rows in order). Each stage reads the saved output of the one before,
     so a later stage never recomputes an earlier one. Counts are numbers
-    throughout, so 100 ranks above 99. Any stage folder that already exists
-    makes the job fail. Returns the ``top`` stage read back: ``word, n``.
+    throughout, so 100 ranks above 99. If any stage folder already exists, the job
+    fails before it writes anything. Returns the ``top`` stage read back: ``word, n``.
     """
     out = output_dir or scratch_path(spark, "common_words_staged")
+    existing = [name for name in ("counts_a", "counts_b", "common", "top") if path_exists(spark, f"{out}/{name}")]
+    if existing:
+        raise FileExistsError(f"{out} already holds {', '.join(existing)}")
     lines, stop = _inputs(spark, tables_dir, text)
     counts = W.content_word_counts(lines, stop)
     for corpus, name in ((W.CORPUS_A, "counts_a"), (W.CORPUS_B, "counts_b")):

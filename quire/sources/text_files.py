@@ -71,8 +71,8 @@ def write_tuples(df: DataFrame, key: str, value: str, path: str, mode: str = "er
 
 
 def read_tuples(spark: SparkSession, path: str, key: str = "word", value: str = "n") -> DataFrame:
-    """Read ``(key,value)`` lines back; the key may itself hold commas and parentheses."""
-    pattern = r"^\((.*),(-?[0-9]+)\)$"
+    """Read ``(key,value)`` lines back; the key may hold any character but a line feed or a carriage return."""
+    pattern = r"(?s)^\((.*),(-?[0-9]+)\)\z"
     return spark.read.text(path).select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).cast("bigint").alias(value),

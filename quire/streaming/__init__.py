@@ -20,9 +20,13 @@ from pyspark.sql.types import StructType
 from quire.session import path_exists
 
 
+# Files may arrive in any order, however old they are, so none is ever too old to be read.
+MAX_FILE_AGE = "36500d"
+
+
 def table_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of Parquet files under ``path`` (a folder or a glob) with a fixed schema."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(path)
@@ -50,7 +54,16 @@ def read_batches(spark: SparkSession, state_dir: str, name: str, schema: str) ->
     path = f"{state_dir}/{name}"
     if not path_exists(spark, path):
         return spark.createDataFrame([], f"{schema}, batch int")
-    return spark.read.parquet(path)
+    # With a given schema, a folder in which no write has finished reads as empty.
+    return spark.read.schema(f"{schema}, batch int").parquet(path)
+
+
+def logged_snapshots(spark: SparkSession, state_dir: str, name: str) -> list[int]:
+    """The last batches of all finished snapshots of ``name``, in order; one per snapshot ever taken."""
+    log_path = f"{state_dir}/{name}_snapshots"
+    if not path_exists(spark, log_path):
+        return []
+    return sorted(row["upto"] for row in spark.read.schema("upto int").parquet(log_path).distinct().collect())
 
 
 def folded(
@@ -70,14 +83,8 @@ def folded(
     order (the latest value) as well as on values (sums, maxima, distinct
     rows). The result keeps ``batch`` as the latest contributing batch.
     """
-    upto = -1
-    log_path = f"{state_dir}/{name}_snapshots"
-    if path_exists(spark, log_path):
-        log = spark.read.parquet(log_path)
-        if before is not None:
-            log = log.where(F.col("upto") < before)
-        found = log.agg(F.max("upto")).first()[0]
-        upto = -1 if found is None else found
+    finished = [n for n in logged_snapshots(spark, state_dir, name) if before is None or n < before]
+    upto = finished[-1] if finished else -1
     parts = read_batches(spark, state_dir, name, schema).where(F.col("batch") > upto)
     if before is not None:
         parts = parts.where(F.col("batch") < before)
@@ -89,7 +96,13 @@ def folded(
 def snapshot(
     spark: SparkSession, state_dir: str, name: str, schema: str, keys: list[str], aggs: list[Column], upto: int
 ) -> None:
-    """Fold batches up to ``upto`` into one snapshot, then log it; an unlogged snapshot is ignored."""
+    """Fold batches up to ``upto`` into one snapshot, then log it; an unlogged snapshot is ignored.
+
+    A batch that is replayed finds its snapshot in the log and leaves it alone, so no
+    snapshot is ever read and replaced at the same time.
+    """
+    if upto in logged_snapshots(spark, state_dir, name):
+        return
     folded(spark, state_dir, name, schema, keys, aggs, before=upto + 1).write.mode("overwrite").parquet(
         f"{state_dir}/{name}_snapshot/upto={upto}"
     )

@@ -10,12 +10,12 @@ from tests.helpers import assert_same_bag, data_dir, duck_rows
 
 # Made-up posting export lines: questions with domains, answers, orphans and an unanswered question.
 LINES = [
-    "1,1,,9,Machine-Learning", "1,2,,0,Machine-Learning", "1,3,,0,Machine-Learning", "1,4,,0,Machine-Learning",
-    "1,5,,0,Algorithm", "1,6,,0,Algorithm", "1,7,,0,Algorithm", "1,8,,3,Cooking",
+    "1,1,,9,Woodworking", "1,2,,0,Woodworking", "1,3,,0,Woodworking", "1,4,,0,Woodworking",
+    "1,5,,0,Chess", "1,6,,0,Chess", "1,7,,0,Chess", "1,8,,3,Cooking",
     "2,11,1,-4", "2,12,1,-7,", "2,13,2,-1,", "2,14,3,40,", "2,15,4,61,", "2,16,5,2,", "2,17,6,3,",
     "2,18,7,100,", "2,19,99,500,", "2,20,,500,",
 ]
-DOMAINS = ["Machine-Learning", "Compute-Science", "Algorithm"]
+DOMAINS = ["Woodworking", "Gardening", "Chess"]
 
 
 def lines_df(spark, lines):

@@ -3,6 +3,7 @@
 from quire.operators import kmeans as KM
 from quire.operators import ratings as R
 from quire.operators import words as W
+from quire.sources.rating_lines import parse_rating_lines, quarantine_rating_lines
 
 
 def ratings_df(spark, rows):
@@ -42,3 +43,10 @@ def test_user_who_rated_everything_gets_no_unrated_items(spark):
     rows = R.top_unrated(df, 10).collect()
     assert {r.user_id for r in rows} == {2}
     assert [(r.rank, r.item_id) for r in rows] == [(1, "b")]
+
+
+def test_numbers_that_end_in_a_line_break_are_no_numbers(spark):
+    rows = [(i, "f", line) for i, line in enumerate(["5,x,1", "5\r,x,1", "5,x,1\r", "5,x,1\n", "5,x,1.5\u0085"])]
+    lines = spark.createDataFrame(rows, "line_id bigint, file_name string, line string")
+    assert [r.line_id for r in parse_rating_lines(lines).collect()] == [0]
+    assert sorted(r.line_id for r in quarantine_rating_lines(lines).collect()) == [1, 2, 3, 4]

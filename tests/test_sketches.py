@@ -1,7 +1,12 @@
 """Approximate queries checked against exact answers within their stated error."""
 
+import random
+from collections import Counter
+
+import pandas as pd
 import pytest
 
+from quire.operators.sketches import FrequentWords, approx_common_words
 from quire.plans import words as P
 from tests.helpers import data_dir, duck_rows
 
@@ -48,3 +53,25 @@ def test_approx_common_words_within_error(spark, folder):
     for word, n in true_n.items():
         if n > fifteenth + 2 * e:
             assert word in got
+
+
+def test_equally_frequent_words(spark):
+    # Made-up corpora of 4,000 words that all occur equally often.
+    rows = [(c, " ".join(f"w{i:04d}" for i in range(4000))) for c in "AB" for _ in range(8)]
+    lines = spark.createDataFrame(rows, "corpus string, text string").repartition(4)
+    stop = spark.createDataFrame([], "word string")
+    got = approx_common_words(lines, stop)
+    assert [abs(r["n"] - 8) <= 0.001 * 32_000 for r in got.collect()] == [True] * 15
+
+
+def test_summaries_stay_small_and_within_their_error():
+    summary, rng, seen = FrequentWords(200), random.Random(3), []
+    for _ in range(60):
+        batch = [f"w{int(rng.paretovariate(0.6)) % 20_000}" for _ in range(3000)]
+        summary.add(pd.Series(batch))
+        seen += batch
+        assert len(summary.counts) <= 200
+    true_n, estimates = Counter(seen), summary.estimates()
+    assert summary.taken <= len(seen) / 200
+    assert all(0 <= n - true_n[w] <= summary.taken for w, n in estimates.items())
+    assert all(n <= summary.taken for w, n in true_n.items() if w not in estimates)

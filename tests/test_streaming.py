@@ -1,6 +1,8 @@
 """Streaming jobs: fed in pieces with a stop in between, they must end where the batch jobs do."""
 
+import os
 import shutil
+import time
 
 import pytest
 
@@ -18,8 +20,6 @@ def split_copy(spark, src_dir, dst_dir, name, parts):
 
 
 def feed(files, table_dir, upto):
-    import os
-
     os.makedirs(table_dir, exist_ok=True)
     for f in files[:upto]:
         target = os.path.join(table_dir, os.path.basename(f))
@@ -31,8 +31,6 @@ def feed(files, table_dir, upto):
 def tables(spark, tmp_path):
     src = data_dir("sf0.01")
     dst = str(tmp_path / "tables")
-    import os
-
     os.makedirs(dst)
     for static in ("stopword_lines", "rec_targets", "domains"):
         shutil.copy(f"{src}/{static}.parquet", f"{dst}/{static}.parquet")
@@ -58,6 +56,8 @@ def test_stream_with_restart_matches_batch(spark, tables, tmp_path, job, table,
     job(spark, dst, state_dir=state, max_files=1).collect()
     # Restart on the same state after the rest of the files arrive.
     feed(files, table_dir, 4)
+    for late in files[2:]:  # files may be much older than those already read
+        os.utime(os.path.join(table_dir, os.path.basename(late)), (time.time() - 30 * 86400,) * 2)
     result = job(spark, dst, state_dir=state, max_files=1)
     assert_same_bag(result, duck_rows(sql, src))
 
@@ -70,8 +70,6 @@ def test_streams_read_whole_tables(spark):
 
 def test_answers_before_questions(spark, tmp_path):
     # Made-up postings: the answers arrive in the first file, their question in the second.
-    import os
-
     dst = str(tmp_path / "tables")
     os.makedirs(f"{dst}/postings.parquet")
     schema = "id bigint, posting_type int, parent_id bigint, score bigint, domain string"
@@ -103,8 +101,6 @@ def test_cooccurrence_snapshots_keep_results(spark, tmp_path):
 
 
 def test_incremental_scores_follow_late_and_repeated_ratings(spark, tmp_path):
-    import os
-
     from quire.operators import ratings as R
 
     schema = "user_id bigint, item_id string, rating double"

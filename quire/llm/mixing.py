@@ -128,7 +128,7 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     Repeated rows count each. ``settings`` are those of :func:`source_targets`.
     """
     placed = place(docs, key, text, source, {}, **settings)
-    return placed.withColumnRenamed("key", key).orderBy(F.get("positions", F.lit(0)).asc_nulls_last())
+    return placed.withColumnRenamed("key", key).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), F.xxhash64(key))
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm.saved import as_one, saved
+from quire.llm.saved import as_one, look_up, saved
 from quire.sources.tables import table
 
 WORDS_PER_TEXT = 0.5  # 32 bits for each text, while the filter may grow
@@ -74,12 +74,13 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     digests = saved(docs.select(F.col(key), text_digest(F.col(text)).alias("text_sha256")), "text-digests")
     judged = with_suspicion(digests, "text_sha256", digests)
     suspects = judged.where("suspect")
-    groups = suspects.groupBy(F.col("text_sha256").alias("_digest")).agg(
-        F.min(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size")
-    )
+    groups = suspects.groupBy("text_sha256").agg(F.min(key).alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+    groups = saved(groups, "text-groups")
+    n_suspects = groups.agg(F.sum("group_size")).first()[0] or 0
     columns = [key, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"]
     unique = judged.where("not suspect").select("*", F.col(key).alias("keep_id"), F.lit(1).cast("bigint").alias("group_size"))
-    return suspects.join(groups, F.col("text_sha256") == F.col("_digest")).select(columns).unionByName(unique.select(columns))
+    met = look_up(suspects, "text_sha256", groups, "text_sha256", "group_size", n_suspects)
+    return met.select(columns).unionByName(unique.select(columns))
 
 
 def without_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -94,16 +94,15 @@ def kth_largest(rows: DataFrame, value: str, k: int) -> float:
     return low
 
 
-def resample(weighed: DataFrame, *seeds: Column) -> DataFrame:
-    """``weighed`` plus ``draw``, the log weight with its random number, and ``kept``: whether it is among the k largest.
+def with_draw(weighed: DataFrame, seed: Column) -> DataFrame:
+    """``weighed`` plus ``draw``, the log weight with its random number."""
+    return weighed.withColumn("draw", F.col("log_weight") + gumbel(seed))
 
-    ``weighed`` is a saved table with a ``log_weight``. k is the number of rows with a log
-    weight of at least -:data:`TOLERANCE`. Rows with equal draws share their fate.
-    """
-    drawn = weighed.withColumn("draw", F.col("log_weight") + gumbel(*seeds))
-    k = weighed.where(F.col("log_weight") >= -TOLERANCE).count()
-    least = kth_largest(drawn, "draw", k) if k else float("inf")
-    return drawn.withColumn("kept", F.col("draw") >= least)
+
+def least_draw(drawn: DataFrame) -> float:
+    """The draw of the last row that stays: k is the number of rows with a log weight of at least -:data:`TOLERANCE`."""
+    k = drawn.where(F.col("log_weight") >= -TOLERANCE).count()
+    return kth_largest(drawn, "draw", k) if k else float("inf")
 
 
 def quality_targets(labels: DataFrame) -> DataFrame:
@@ -120,16 +119,21 @@ def classify(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     """
     log_ratios = fit_log_ratios(docs, labels, key, text)
     rows = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
-    result = resample(saved(weigh(rows, ["key"], "text", log_ratios), "document-weights"), F.col("key"))
-    return result.withColumnRenamed("key", key)
+    drawn = saved(with_draw(weigh(rows, ["key"], "text", log_ratios), F.col("key")), "document-weights")
+    return drawn.withColumn("kept", F.col("draw") >= least_draw(drawn)).withColumnRenamed("key", key)
 
 
 def of_good_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` that :func:`classify` keeps, with all their columns."""
+    """The rows of ``docs`` that :func:`classify` keeps, with all their columns.
+
+    Texts are weighed twice, once to find the last draw that stays and once to compare
+    with it: this costs less than to save or shuffle them.
+    """
     log_ratios = fit_log_ratios(docs, labels, key, text)
-    rows = docs.select(as_one(docs).alias("row"), F.col(f"`{text}`").alias("text"))
-    weighed = saved(weigh(rows, ["row"], "text", log_ratios), "weighed-documents")
-    return resample(weighed, F.col("row")[key]).where("kept").select("row.*")
+    rows = docs.select(as_one(docs).alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
+    drawn = saved(with_draw(weigh(rows, ["key"], "text", log_ratios), F.col("key")), "document-weights")
+    again = with_draw(weigh(rows, ["row", "key"], "text", log_ratios), F.col("key"))
+    return again.where(F.col("draw") >= least_draw(drawn)).select("row.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,14 +81,18 @@ def when_used(share: Column, early: Column, late: Column) -> Column:
     return F.least(F.coalesce(F.try_divide(2 * mean * share, early + root), F.lit(0.0)), F.lit(1.0))
 
 
-def place(docs: DataFrame, key: str, text: str, source: str, also: dict[str, Column], **settings) -> DataFrame:
-    """Each row's ``key``, ``size``, ``source_size``, ``target``, ``taken`` words and ``positions``, and the columns ``also``."""
+def random_place(key: str, text: str) -> Column:
+    """A number that puts the documents of a source in a fixed random order."""
+    return F.xxhash64(F.lit("mix"), F.col(f"`{key}`"), F.col(f"`{text}`"))
+
+
+def place(docs: DataFrame, key: str, text: str, source: str, **settings) -> DataFrame:
+    """Each row's ``key``, ``draw``, ``size``, ``source_size``, ``target``, ``taken`` words and ``positions``."""
     sizes = docs.select(
         F.col(f"`{key}`").alias("key"),
         F.col(f"`{source}`").cast("string").alias("source"),
         F.coalesce(F.regexp_count(F.col(f"`{text}`"), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size"),
-        F.xxhash64(F.lit("mix"), F.col(f"`{key}`"), F.col(f"`{text}`")).alias("draw"),
-        *(column.alias(name) for name, column in also.items()),
+        random_place(key, text).alias("draw"),
     )
     sizes = saved(sizes, "document-sizes")
     blocks = max(1, sizes.count() // ROWS_PER_BLOCK)
@@ -114,7 +118,7 @@ def place(docs: DataFrame, key: str, text: str, source: str, also: dict[str, Col
     taken = [F.greatest(F.least(goal - at, F.col("size")), F.lit(0)) for at in starts_at]
     uses = [F.when(n > 0, when_used(at / F.col("target"), F.col("early"), F.col("late"))) for n, at in zip(taken, starts_at)]
     positions = F.array_compact(F.array(*uses)).alias("positions")
-    return placed.select("key", "size", "source_size", "target", sum(taken[1:], taken[0]).alias("taken"), positions, *also)
+    return placed.select("key", "draw", "size", "source_size", "target", sum(taken[1:], taken[0]).alias("taken"), positions)
 
 
 def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
@@ -127,14 +131,21 @@ def mix(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str =
     size 0 and are never taken; rows without source form a source of their own.
     Repeated rows count each. ``settings`` are those of :func:`source_targets`.
     """
-    placed = place(docs, key, text, source, {}, **settings)
-    return placed.withColumnRenamed("key", key).orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), F.xxhash64(key))
+    placed = place(docs, key, text, source, **settings)
+    ordered = placed.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "draw")
+    return ordered.drop("draw").withColumnRenamed("key", key)
 
 
 def mixed(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", **settings) -> DataFrame:
-    """The rows of ``docs`` in the order in which training uses them, each as often as :func:`mix` takes it."""
-    placed = place(docs, key, text, source, {"row": as_one(docs)}, **settings)
-    return placed.select("row", F.explode("positions").alias("position")).orderBy("position").select("row.*")
+    """The rows of ``docs`` in the order in which training uses them, each as often as :func:`mix` takes it.
+
+    Positions are worked out without the texts, which are shuffled once to meet their
+    positions and once to be sorted by them. Rows that repeat a key and its text
+    count as often as they occur, but come in the form of one of them.
+    """
+    uses = place(docs, key, text, source, **settings).select("draw", F.explode("positions").alias("position"))
+    rows = docs.select(as_one(docs).alias("row"), random_place(key, text).alias("draw")).dropDuplicates(["draw"])
+    return uses.join(rows, "draw").orderBy("position", "draw").select("row.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ and input partition crosses the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.text import fold_case, split_tokens
@@ -153,3 +153,32 @@ def line_token_counts(lines: DataFrame, stop: DataFrame, max_stop_words: int = 1
         .join(kept, "line_id", "left")
         .select("line_id", "n_tokens", F.coalesce("n_content", F.lit(0)).cast("bigint").alias("n_content"))
     )
+
+
+def distinctive_words(tagged: DataFrame, k: int) -> DataFrame:
+    """The ``k`` words most typical of each corpus against the other: ``corpus, rank, word, n_a, n_b, score``.
+
+    ``tagged`` holds ``word, n_a, n_b``. A word is typical of the corpus in which it makes up
+    the larger share of the words; its ``score`` is the log-likelihood ratio of its
+    two counts against equal shares. Ties go to the smaller word by code point. If a
+    corpus has no words, nothing is typical.
+    """
+    total_a, total_b = tagged.agg(F.sum("n_a"), F.sum("n_b")).first()
+    if not total_a or not total_b:
+        total_a = total_b = 0
+    exact = "decimal(38,0)"
+    share_a, share_b = F.col("n_a").cast(exact) * F.lit(total_b).cast("decimal(19,0)"), F.col("n_b").cast(exact) * F.lit(total_a).cast("decimal(19,0)")
+    corpus = F.when(share_a > share_b, CORPUS_A).when(share_a < share_b, CORPUS_B)
+    n = (F.col("n_a") + F.col("n_b")).cast("double")
+
+    def term(count: str, total: int) -> Column:
+        expected = n * F.lit(float(total) / max(total_a + total_b, 1))
+        return F.when(F.col(count) > 0, F.col(count) * F.log(F.try_divide(F.col(count).cast("double"), expected))).otherwise(0.0)
+
+    scored = tagged.withColumns({"corpus": corpus, "score": 2 * (term("n_a", total_a) + term("n_b", total_b))}).where("corpus is not null")
+    best = [
+        scored.where(F.col("corpus") == c).orderBy(F.col("score").desc(), "word").limit(k)  # k rows from here on
+        for c in (CORPUS_A, CORPUS_B)
+    ]
+    rank = F.row_number().over(Window.partitionBy("corpus").orderBy(F.col("score").desc(), "word"))
+    return best[0].unionAll(best[1]).select("corpus", rank.alias("rank"), "word", "n_a", "n_b", "score")

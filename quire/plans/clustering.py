@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import kmeans as KM
 from quire.operators import postings as PO
-from quire.session import scratch_path
+from quire.session import path_exists, scratch_path
 from quire.sources import tables as T
 from quire.sources.posting_lines import parse_posting_lines, postings_of, quarantine_posting_lines
 
@@ -119,6 +119,20 @@ def kmeans_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return KM.history_frame(spark, KM.fit(points, KM.initial_centroids(points)))
 
 
+def kmeans_from_saved_points(spark: SparkSession, tables_dir: str, points_dir: str | None = None) -> DataFrame:
+    """The seeded fit from a saved table of points: ``cluster_id, cx, cy``.
+
+    Points are saved under ``points_dir`` on the first run. A later run with the same folder
+    clusters what is saved there and reads no postings. A folder in which a write was stopped
+    is refused, not replaced.
+    """
+    path = points_dir or scratch_path(spark, "question_points")
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        question_points(spark, tables_dir).write.parquet(path)
+    points = spark.read.schema("id bigint, x bigint, y bigint").parquet(path)
+    return KM.centroids_frame(spark, KM.fit(points, KM.initial_centroids(points)).centroids)
+
+
 def kmeans_resume(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The seeded fit, saving every round under ``state_dir`` and resuming from it."""
     state = state_dir or scratch_path(spark, "kmeans_state")

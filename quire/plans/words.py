@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quire.operators import sketches
 from quire.operators import words as W
-from quire.session import path_exists, scratch_path
+from quire.session import path_exists, reliable_checkpoint, scratch_path
 from quire.sources import tables as T
 from quire.sources.text_files import (
     read_key_value,
@@ -236,6 +236,29 @@ FROM tagged"""
 )
 
 
+def distinctive_words(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
+    """The ``k`` words most typical of each corpus against the other: ``corpus, rank, word, n_a, n_b, score``."""
+    return W.distinctive_words(reliable_checkpoint(W.tagged_word_counts(*_inputs(spark, tables_dir))), k)
+
+
+DISTINCTIVE_WORDS_SQL = (
+    "WITH"
+    + _TOKENS_CTE
+    + """,
+totals AS (SELECT sum(n_a) AS ta, sum(n_b) AS tb FROM tagged),
+scored AS (
+  SELECT word, n_a, n_b, CASE WHEN n_a * tb > n_b * ta THEN 'A' WHEN n_a * tb < n_b * ta THEN 'B' END AS corpus,
+         2 * (CASE WHEN n_a > 0 THEN n_a * ln(n_a / (ta * (n_a + n_b) / (ta + tb))) ELSE 0 END
+              + CASE WHEN n_b > 0 THEN n_b * ln(n_b / (tb * (n_a + n_b) / (ta + tb))) ELSE 0 END) AS score
+  FROM tagged, totals WHERE ta > 0 AND tb > 0
+)
+SELECT corpus, rank::INTEGER AS rank, word, n_a, n_b, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY corpus ORDER BY round(score, 9) DESC, word) AS rank
+  FROM scored WHERE corpus IS NOT NULL
+) WHERE rank <= 15"""
+)
+
+
 def approx_common_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top 15 shared words from bounded-memory lossy counts, within 0.001·N of the truth."""
     return sketches.approx_common_words(*_inputs(spark, tables_dir), k=TOP_K, error=0.001)

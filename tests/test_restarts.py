@@ -64,3 +64,16 @@ def test_kmeans_without_points(spark):
     fitted = KM.fit(points, KM.initial_centroids(points))
     assert fitted.centroids == []
     assert KM.cluster_report(points, fitted.centroids).collect() == []
+
+
+def test_kmeans_starts_again_from_saved_points(spark, tmp_path):
+    d = data_dir("sf0.001")
+    want = duck_rows(clustering.KMEANS_FIT_SQL, d)
+    assert_same_bag(clustering.kmeans_from_saved_points(spark, d, str(tmp_path / "points")), want)
+    assert_same_bag(clustering.kmeans_from_saved_points(spark, "/no/such/tables", str(tmp_path / "points")), want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_distinctive_words(spark, folder):
+    d = data_dir(folder)
+    assert_same_bag(words.distinctive_words(spark, d), duck_rows(words.DISTINCTIVE_WORDS_SQL, d))

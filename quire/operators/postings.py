@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quire.operators.sizing import broadcast_if_small, collect_if_small
+from quire.operators.sizing import broadcast_if_small
+from quire.session import reliable_checkpoint
 
 QUESTION = 1
 ANSWER = 2
@@ -63,16 +64,15 @@ def question_answer_pairs(postings: DataFrame, hot_answers: int = HOT_ANSWERS, s
     )
     columns = ["question_id", "question_score", "domain", "answer_id", "answer_score"]
     hot = a.groupBy("question_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > hot_answers)
-    hot_ids = collect_if_small(hot, "question_id")
-    if not hot_ids:
+    hot = reliable_checkpoint(hot.select("question_id", F.lit(salts).alias("_salts")))
+    if hot.isEmpty():
         return q.join(a, "question_id").select(*columns)
-    is_hot = F.col("question_id").isin(hot_ids)
-    a_salted = a.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64("answer_id", "answer_score"), F.lit(salts))).otherwise(0)
-    )
-    q_salted = q.withColumn(
-        "_salt", F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0))))
+    hot = broadcast_if_small(hot)
+    n_salts = F.coalesce("_salts", F.lit(1))
+    a_salted = a.join(hot, "question_id", "left").withColumn(
+        "_salt", F.pmod(F.xxhash64("answer_id", "answer_score"), n_salts).cast("int")
     )
+    q_salted = q.join(hot, "question_id", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return q_salted.join(a_salted, ["question_id", "_salt"]).select(*columns)
 
 

@@ -10,7 +10,7 @@ Definitions used throughout (item ids compare exactly, as strings):
 Skew: one item (or one user) may hold a large share of all rows. Every
 aggregate here is partial-then-final, so hot keys are pre-aggregated before
 they shuffle. The self-join behind ``C`` splits a heavy user's item list into
-blocks so no task emits more than ``PAIR_BLOCK²`` pairs of one user. Scores
+blocks so no join key carries more than about ``PAIR_BLOCK²`` pairs. Scores
 for chosen users never build ``C``: they go through user-to-user weights,
 ``score = (R Mᵀ) M``, which is linear in the number of ratings per target.
 """
@@ -99,41 +99,45 @@ def catalog_items(ratings: DataFrame) -> DataFrame:
     return ratings.select("item_id").distinct()
 
 
-def _blocked_counts(m: DataFrame, block: int) -> DataFrame:
-    """``M`` rows tagged with their user's block count ``_nb`` and their own block ``_b``."""
-    degree = m.groupBy("user_id").agg(F.count(F.lit(1)).alias("_d"))
-    n_blocks = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(block))).cast("int")
-    return (
-        m.join(degree, "user_id")
-        .withColumn("_nb", n_blocks)
-        .withColumn("_b", F.pmod(F.xxhash64("item_id"), F.col("_nb")).cast("int"))
+def paired_by_user(left: DataFrame, right: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """Each user's rows of ``left`` with that user's rows of ``right``: ``item_i, item_j, n``, ``n`` the product of counts.
+
+    Both sides are row counts ``user_id, item_id, m`` and are read several times, so they
+    should be saved or cheap. A user with more than ``block`` rows on a side has that side
+    split into blocks, and each pair of blocks is one join key, so a heavy user's pairs
+    spread over many tasks. Others keep a single key and are not copied.
+    """
+    sides = left.select("user_id", F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionAll(
+        right.select("user_id", F.lit(0).alias("_l"), F.lit(1).alias("_r"))
+    )
+    sizes = sides.groupBy("user_id").agg(F.sum("_l").alias("_l"), F.sum("_r").alias("_r"))
+    heavy = sizes.where(F.greatest("_l", "_r") > block).select(
+        "user_id", F.ceil(F.col("_l") / block).alias("_nl"), F.ceil(F.col("_r") / block).alias("_nr")
+    )
+    heavy = broadcast_if_small(reliable_checkpoint(heavy))
+
+    def blocks(m: DataFrame, item: str, count: str, own: str, other: str) -> DataFrame:
+        n_own, n_other = (F.greatest(F.coalesce(f"_n{side}", F.lit(1)), F.lit(1)) for side in (own, other))
+        return m.join(heavy, "user_id", "left").select(
+            "user_id", F.col("item_id").alias(item), F.col("m").alias(count),
+            F.pmod(F.xxhash64("item_id"), n_own).alias(f"_b{own}"),
+            F.explode(F.sequence(F.lit(0).cast("bigint"), n_other - 1)).alias(f"_b{other}"),
+        )
+
+    pairs = blocks(left, "item_i", "m_i", "l", "r").join(
+        blocks(right, "item_j", "m_j", "r", "l"), ["user_id", "_bl", "_br"]
     )
+    return pairs.select("item_i", "item_j", (F.col("m_i") * F.col("m_j")).alias("n"))
 
 
 def cooccurrence(ratings: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """``C``: ``item_i, item_j, n`` for every ordered pair with ``n > 0``, diagonal included.
 
-    The per-user self-join runs on ``(user, left block, right block)``: a user
-    with ``d`` items is split into ``⌈d / block⌉`` blocks and each block pair
-    is one join key, so the ``d²`` pairs of a heavy user spread over many
-    tasks. Users under one block keep a single key and are not replicated.
-    Pair counts are then summed with a partial aggregate.
+    The row counts are computed once and checkpointed, then paired with themselves for
+    each user. Pair counts are summed with a partial aggregate.
     """
-    blocked = _blocked_counts(rating_counts(ratings), block)
-    all_blocks = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    left = blocked.select(
-        "user_id", F.col("item_id").alias("item_i"), F.col("m").alias("m_i"),
-        F.col("_b").alias("_bl"), all_blocks.alias("_br"),
-    )
-    right = blocked.select(
-        "user_id", F.col("item_id").alias("item_j"), F.col("m").alias("m_j"),
-        F.col("_b").alias("_br"), all_blocks.alias("_bl"),
-    )
-    return (
-        left.join(right, ["user_id", "_bl", "_br"])
-        .groupBy("item_i", "item_j")
-        .agg(F.sum(F.col("m_i") * F.col("m_j")).alias("n"))
-    )
+    m = reliable_checkpoint(rating_counts(ratings))
+    return paired_by_user(m, m, block).groupBy("item_i", "item_j").agg(F.sum("n").alias("n"))
 
 
 def cooccurrence_rows(ratings: DataFrame, items: DataFrame) -> DataFrame:
@@ -283,20 +287,40 @@ def partial_products(ratings: DataFrame, targets: DataFrame, cooc: DataFrame | N
 PRODUCT_ROWS_PER_TASK = 2_000_000
 
 
+def _product_rows(r: DataFrame, c_rows: DataFrame) -> DataFrame:
+    """Rows that each item adds to ``R ⋈ C``, its raters times its row's length: ``item_i, _a, _rows``."""
+    raters = r.groupBy("item_i").agg(F.count(F.lit(1)).alias("_a"))
+    lengths = c_rows.groupBy("item_i").agg(F.count(F.lit(1)).alias("_b"))
+    return raters.join(lengths, "item_i").select("item_i", "_a", (F.col("_a") * F.col("_b")).alias("_rows"))
+
+
 def _product_partitions(r: DataFrame, c_rows: DataFrame) -> int:
-    """Tasks for ``R ⋈ C``: its output size, ``Σ_i raters(i) · |C(i, ·)|``, over a per-task target.
+    """Tasks for ``R ⋈ C``: its output size over a per-task target.
 
-    Both factors are small per-item aggregates, so the estimate is cheap; an
-    explicit count also keeps adaptive execution from merging the small
+    An explicit count also keeps adaptive execution from merging the small
     ``R`` shuffle into a few tasks that would then carry the whole product.
     """
-    raters = r.groupBy("item_i").agg(F.count(F.lit(1)).alias("_a"))
-    lengths = c_rows.groupBy("item_i").agg(F.count(F.lit(1)).alias("_b"))
-    volume = raters.join(lengths, "item_i").agg(F.sum(F.col("_a") * F.col("_b"))).first()[0] or 0
+    volume = _product_rows(r, c_rows).agg(F.sum("_rows")).first()[0] or 0
     floor = r.sparkSession.sparkContext.defaultParallelism
     return max(floor, -(-volume // PRODUCT_ROWS_PER_TASK))
 
 
+def _split_hot_items(r: DataFrame, c_rows: DataFrame, rows_per_key: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides of ``R ⋈ C`` with a ``_part``, so that no item's output falls to one join key.
+
+    An item that would add more than ``rows_per_key`` rows has its raters dealt over several
+    parts, and its row of ``C`` is copied to each of them. Its few bytes of input would
+    not show adaptive execution that it is hot.
+    """
+    hot = _product_rows(r, c_rows).where(F.col("_rows") > rows_per_key)
+    hot = hot.select("item_i", F.least("_a", F.ceil(F.col("_rows") / rows_per_key)).alias("_parts"))
+    hot = broadcast_if_small(reliable_checkpoint(hot))
+    parts = F.coalesce("_parts", F.lit(1))
+    dealt = r.join(hot, "item_i", "left").withColumn("_part", F.pmod(F.xxhash64("user_id"), parts)).drop("_parts")
+    every_part = F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1))
+    return dealt, c_rows.join(hot, "item_i", "left").withColumn("_part", every_part).drop("_parts")
+
+
 def score_matrix(ratings: DataFrame, cooc: DataFrame | None = None) -> DataFrame:
     """Scores of every user for every item reached through ``C``: ``user_id, item_id, score``.
 
@@ -315,15 +339,20 @@ def score_matrix(ratings: DataFrame, cooc: DataFrame | None = None) -> DataFrame
 
 
 def scored_items(
-    ratings: DataFrame, cooc: DataFrame | None = None, max_broadcast_rows: int = 5_000_000
+    ratings: DataFrame,
+    cooc: DataFrame | None = None,
+    max_broadcast_rows: int = 5_000_000,
+    rows_per_key: int = PRODUCT_ROWS_PER_TASK,
 ) -> DataFrame:
     """``user_id, item_id, score, seen``: every reached item's score and whether the user rated it."""
     c = cooc if cooc is not None else cooccurrence(ratings)
     r = rating_sums(ratings).select("user_id", F.col("item_id").alias("item_i"), "r")
-    return _score_products(r, c.select("item_i", "item_j", "n"), max_broadcast_rows)
+    return _score_products(r, c.select("item_i", "item_j", "n"), max_broadcast_rows, rows_per_key)
 
 
-def _score_products(r: DataFrame, c_rows: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def _score_products(
+    r: DataFrame, c_rows: DataFrame, max_broadcast_rows: int = 5_000_000, rows_per_key: int = PRODUCT_ROWS_PER_TASK
+) -> DataFrame:
     """``Σ_i R(u, i) · C(i, j)`` per user and item, with a ``seen`` flag for rated items.
 
     ``R`` joins ``C`` on the rated item and the products are summed per user
@@ -332,12 +361,17 @@ def _score_products(r: DataFrame, c_rows: DataFrame, max_broadcast_rows: int = 5
     When ``C`` is measured under ``max_broadcast_rows`` it is broadcast and
     ``R`` is hash-partitioned by user: the join keeps that partitioning, so
     the per-user aggregate (and any per-user window after it) needs no
-    further shuffle. A larger ``C`` falls back to a shuffle join on the item.
+    further shuffle. A larger ``C`` is joined by shuffling on the item, with hot
+    items split (see :func:`_split_hot_items`).
     """
+    on = ["item_i"]
     if c_rows.count() <= max_broadcast_rows:
         r = r.repartition(_product_partitions(r, c_rows), "user_id")
         c_rows = F.broadcast(c_rows)
-    products = r.join(c_rows, "item_i").select(
+    else:
+        r, c_rows = _split_hot_items(r, c_rows, rows_per_key)
+        on.append("_part")
+    products = r.join(c_rows, on).select(
         "user_id", F.col("item_j").alias("item_id"), (F.col("r") * F.col("n")).alias("v"), F.lit(False).alias("s")
     )
     markers = r.select("user_id", F.col("item_i").alias("item_id"), F.lit(0.0).alias("v"), F.lit(True).alias("s"))
@@ -380,8 +414,8 @@ def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None)
     settled = best.where(F.col("rank") == k).select("user_id")
     needy = r_enc.select("user_id").distinct().join(settled, "user_id", "left_anti")
     needy_r = r_enc.join(broadcast_if_small(needy), "user_id", "left_semi")
-    needy_scores = _score_products(
-        needy_r, c_enc.join(needy_r.select("item_i").distinct(), "item_i", "left_semi")
+    needy_scores = reliable_checkpoint(
+        _score_products(needy_r, c_enc.join(needy_r.select("item_i").distinct(), "item_i", "left_semi"))
     )
     worst = rank_by_score(needy_scores.where(~F.col("seen") & (F.col("score") < 0)).drop("seen"), k)
     excluded = needy_scores.where(F.col("seen") | (F.col("score") != 0)).select("user_id", "item_id")

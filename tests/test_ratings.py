@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quire.operators import ratings as R
 from quire.plans import recommend as P
 from quire.sources.rating_lines import parse_rating_lines, quarantine_rating_lines
-from tests.helpers import assert_same_bag, data_dir, duck_rows
+from tests.helpers import assert_same_bag, bag, data_dir, duck_rows
 
 SMALL = [(1, "a", 5.0), (1, "b", 3.0), (2, "a", 2.0), (2, "b", 2.5), (2, "c", 4.0), (3, "d", 1.0), (62, "a", 4.0), (62, "c", 1.5)]
 
@@ -187,3 +187,23 @@ def test_ranked_files_are_in_rank_order(spark, tmp_path):
                 lines += f.read().splitlines()
         want = [r.item_id for r in ranked.where(F.col("user_id") == user).orderBy("rank").collect()]
         assert [line.split("\t")[0] for line in lines] == want
+
+
+def test_hot_item_is_split_in_the_shuffled_score_product(spark):
+    rows = [(u, "everyone", 1.0 + u % 4) for u in range(60)] + [(u, f"i{u % 7}", 2.0) for u in range(60)]
+    ratings = ratings_df(spark, rows)
+    plain = bag(R.scored_items(ratings).select("user_id", "item_id", "score", "seen").collect())
+    split = R.scored_items(ratings, max_broadcast_rows=0, rows_per_key=20)
+    assert bag(split.select("user_id", "item_id", "score", "seen").collect()) == plain
+
+    r = R.rating_sums(ratings).withColumnRenamed("item_id", "item_i")
+    dealt, copied = R._split_hot_items(r, R.cooccurrence(ratings), rows_per_key=20)
+    per_key = dealt.join(copied, ["item_i", "_part"]).groupBy("item_i", "_part").count()
+    assert max(row["count"] for row in per_key.collect()) < 60 * 8 / 4
+
+
+def test_heavy_users_are_split_when_counts_are_paired(spark):
+    left = spark.createDataFrame([(1, f"a{i}", 2) for i in range(9)] + [(2, "a0", 1)], "user_id int, item_id string, m bigint")
+    right = spark.createDataFrame([(1, f"b{i}", 3) for i in range(5)] + [(3, "b0", 1)], "user_id int, item_id string, m bigint")
+    got = bag(R.paired_by_user(left, right, block=2).collect())
+    assert got == bag([(f"a{i}", f"b{j}", 6) for i in range(9) for j in range(5)])

@@ -8,6 +8,9 @@ or for 120 rounds (see :mod:`quire.operators.kmeans`).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,25 @@ from quire.operators import postings as PO
 from quire.session import path_exists, scratch_path
 from quire.sources import tables as T
 from quire.sources.posting_lines import parse_posting_lines, postings_of, quarantine_posting_lines
+from quire.sources.text_files import scan_lines
+
+
+@dataclass(frozen=True)
+class Clustering:
+    """How to cluster: the number of clusters, the seed of the first draw, the shift below which
+    a fit ends, its most rounds, and the width of a domain on the x axis."""
+
+    k: int = KM.K
+    seed: int = KM.SEED
+    eta: int = KM.ETA
+    max_iter: int = KM.MAX_ITER
+    spread: int = PO.DOMAIN_SPREAD
+
+    def fit(self, points: DataFrame) -> list[KM.Centroid]:
+        return KM.fit(points, KM.initial_centroids(points, self.k, self.seed), self.eta, self.max_iter).centroids
+
+
+DEFAULT = Clustering()
 
 
 def parse_posting_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,9 +105,22 @@ def _points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return KM.prepare_points(question_points(spark, tables_dir))
 
 
-def _fitted(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[KM.Centroid]]:
-    points = _points(spark, tables_dir)
-    return points, KM.fit(points, KM.initial_centroids(points)).centroids
+def _fitted(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> tuple[DataFrame, list[KM.Centroid]]:
+    """The points and their final centroids.
+
+    With ``fit_dir``, centroids are saved there by the first job and read by later ones,
+    which then only assign points. A folder in which a write was stopped is refused.
+    ``how`` should stay the same for one folder.
+    """
+    points = KM.prepare_points(PO.question_points(T.postings(spark, tables_dir), T.domains(spark, tables_dir), how.spread))
+    if fit_dir is None:
+        return points, how.fit(points)
+    if not path_exists(spark, f"{fit_dir}/_SUCCESS"):
+        KM.centroids_frame(spark, how.fit(points)).write.parquet(fit_dir)
+    saved = spark.read.schema("cluster_id int, cx bigint, cy bigint").parquet(fit_dir)
+    return points, [tuple(row) for row in saved.orderBy("cluster_id").collect()]  # one row per cluster
 
 
 def initial_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,9 +143,11 @@ def kmeans_first_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
+def kmeans_fit(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """Final centroids of the seeded fit: ``cluster_id, cx, cy``."""
-    return KM.centroids_frame(spark, _fitted(spark, tables_dir)[1])
+    return KM.centroids_frame(spark, _fitted(spark, tables_dir, how, fit_dir)[1])
 
 
 def kmeans_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,89 +183,123 @@ def kmeans_random_start(spark: SparkSession, tables_dir: str) -> DataFrame:
     return KM.centroids_frame(spark, KM.fit(points, KM.random_centroids(points)).centroids)
 
 
-def cluster_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_members(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """Every point with its final cluster: ``id, x, y, cluster_id``."""
-    points, centroids = _fitted(spark, tables_dir)
+    points, centroids = _fitted(spark, tables_dir, how, fit_dir)
     return KM.assign(points, centroids)
 
 
-def cluster_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_medians(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """Exact median best-answer score per final cluster: ``cluster_id, median_score``."""
-    points, centroids = _fitted(spark, tables_dir)
+    points, centroids = _fitted(spark, tables_dir, how, fit_dir)
     return KM.cluster_report(points, centroids).select("cluster_id", "median_score")
 
 
-def approx_cluster_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_cluster_medians(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """Median per final cluster from a bounded-memory quantile summary."""
-    points, centroids = _fitted(spark, tables_dir)
+    points, centroids = _fitted(spark, tables_dir, how, fit_dir)
     return KM.approximate_medians(points, centroids)
 
 
-def _report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    points, centroids = _fitted(spark, tables_dir)
+def _report(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
+    points, centroids = _fitted(spark, tables_dir, how, fit_dir)
     return KM.cluster_report(points, centroids)
 
 
-def cluster_postings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+def cluster_postings(
+    spark: SparkSession,
+    tables_dir: str,
+    output_dir: str | None = None,
+    how: Clustering = DEFAULT,
+    fit_dir: str | None = None,
+) -> DataFrame:
     """The whole clustering job; saves the report as Parquet to a new folder and returns it read back.
 
     Fails on an answered question with a missing or unlisted domain, and
     refuses an output folder that already exists.
     """
     out = output_dir or scratch_path(spark, "cluster_report")
-    _report(spark, tables_dir).write.mode("errorifexists").parquet(out)
+    _report(spark, tables_dir, how, fit_dir).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
 def cluster_postings_from_files(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    tables_dir: str | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
+    how: Clustering = DEFAULT,
+    files: str | Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
 ) -> DataFrame:
     """The whole clustering job from raw posting lines.
 
-    Invalid lines go to ``<out>/quarantine`` with their reason (``strict``
-    fails on the first instead); the report goes to ``<out>/report``. An
-    existing output folder is refused, never replaced.
+    Lines come from the text ``files`` or folders, else from the table of posting lines;
+    ``domains`` in their order replace the table of domains. Invalid lines go to
+    ``<out>/quarantine`` with their reason (``strict`` fails on the first instead); the
+    report goes to ``<out>/report``. An existing output folder is refused, never replaced.
     """
     out = output_dir or scratch_path(spark, "cluster_from_files")
-    lines = T.posting_lines(spark, tables_dir)
+    lines = T.posting_lines(spark, tables_dir) if files is None else scan_lines(spark, files)
+    if domains is None:
+        listed = T.domains(spark, tables_dir)
+    else:
+        listed = spark.createDataFrame(list(enumerate(domains)), "position int, domain string")
     quarantine_posting_lines(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
     postings = postings_of(parse_posting_lines(lines, strict=strict))
-    points = KM.prepare_points(PO.question_points(postings, T.domains(spark, tables_dir)))
-    centroids = KM.fit(points, KM.initial_centroids(points)).centroids
-    KM.cluster_report(points, centroids).write.mode("errorifexists").parquet(f"{out}/report")
+    points = KM.prepare_points(PO.question_points(postings, listed, how.spread))
+    KM.cluster_report(points, how.fit(points)).write.mode("errorifexists").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report")
 
 
-def cluster_score_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_score_histogram(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """Clusters per bin of ten equal-width bins of average score."""
-    return KM.score_histogram(_report(spark, tables_dir), 10)
+    return KM.score_histogram(_report(spark, tables_dir, how, fit_dir), 10)
 
 
-def largest_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+def largest_cluster(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """The report row with the most points; ties to the lowest cluster id."""
-    return _report(spark, tables_dir).orderBy(F.col("size").desc(), "cluster_id").limit(1)
+    return _report(spark, tables_dir, how, fit_dir).orderBy(F.col("size").desc(), "cluster_id").limit(1)
 
 
-def top_scoring_cluster(spark: SparkSession, tables_dir: str) -> DataFrame:
+def top_scoring_cluster(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """The report row with the highest average score; ties to the lowest cluster id."""
-    return _report(spark, tables_dir).orderBy(F.col("avg_score").desc(), "cluster_id").limit(1)
+    return _report(spark, tables_dir, how, fit_dir).orderBy(F.col("avg_score").desc(), "cluster_id").limit(1)
 
 
-def cluster_domain_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_domain_breakdown(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """How each final cluster splits over domains: ``cluster_id, domain, n_points, min_score, max_score``."""
-    points, centroids = _fitted(spark, tables_dir)
-    return KM.domain_breakdown(points, centroids, T.domains(spark, tables_dir), PO.DOMAIN_SPREAD)
+    points, centroids = _fitted(spark, tables_dir, how, fit_dir)
+    return KM.domain_breakdown(points, centroids, T.domains(spark, tables_dir), how.spread)
 
 
-def classify_new_questions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def classify_new_questions(
+    spark: SparkSession, tables_dir: str, how: Clustering = DEFAULT, fit_dir: str | None = None
+) -> DataFrame:
     """Place the answered questions of a new posting export into the fitted clusters.
 
     New points come from the valid lines of ``posting_lines`` only; the
     centroids fitted on ``postings`` are not updated.
     """
-    _, centroids = _fitted(spark, tables_dir)
+    _, centroids = _fitted(spark, tables_dir, how, fit_dir)
     batch = postings_of(parse_posting_lines(T.posting_lines(spark, tables_dir)))
-    return KM.assign(PO.question_points(batch, T.domains(spark, tables_dir)), centroids)
+    return KM.assign(PO.question_points(batch, T.domains(spark, tables_dir), how.spread), centroids)
 
 
 # Expected-result SQL (DuckDB) for the plans above, over views named after the tables.

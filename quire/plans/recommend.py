@@ -7,6 +7,8 @@ definitions (``M``, ``R``, ``C`` and ``score``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from quire.operators import ratings as R
 from quire.session import path_exists, reliable_checkpoint, scratch_path
 from quire.sources import tables as T
 from quire.sources.rating_lines import parse_rating_lines, quarantine_rating_lines
+from quire.sources.text_files import scan_lines
 from quire.streaming.ratings import cooccurrence_delta
 
 TOP_SIMILAR = 10
@@ -119,11 +122,17 @@ def _write_ranked(ranked: DataFrame, path: str) -> None:
 
 
 def recommend_from_files(
-    spark: SparkSession, tables_dir: str, output_dir: str | None = None, strict: bool = False
+    spark: SparkSession,
+    tables_dir: str | None = None,
+    output_dir: str | None = None,
+    strict: bool = False,
+    files: str | Sequence[str] | None = None,
+    users: Sequence[int] | None = None,
 ) -> DataFrame:
     """The whole recommender from raw rating lines.
 
-    Parses ``rating_lines``; invalid lines go to ``<out>/quarantine`` with their
+    Lines come from the text ``files`` or folders, else from the table of rating lines;
+    ``users`` replace the table of requested users. Invalid lines go to ``<out>/quarantine`` with their
     reason (or, with ``strict``, the job fails naming the first one). The valid
     rows drive :func:`quire.operators.ratings.recommend` for the requested users;
     ranked scores are saved as ``item<TAB>score`` lines per user under
@@ -131,10 +140,14 @@ def recommend_from_files(
     rows, materialized once in the shared checkpoint folder.
     """
     out = output_dir or scratch_path(spark, "recommend_from_files")
-    lines = T.rating_lines(spark, tables_dir)
+    lines = T.rating_lines(spark, tables_dir) if files is None else scan_lines(spark, files)
+    if users is None:
+        targets = T.rec_targets(spark, tables_dir)
+    else:
+        targets = spark.createDataFrame([(u,) for u in users], "user_id bigint")
     parsed = parse_rating_lines(lines, strict=strict).select("user_id", "item_id", "rating")
     quarantine_rating_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
-    ranked = reliable_checkpoint(R.recommend(parsed, T.rec_targets(spark, tables_dir)))
+    ranked = reliable_checkpoint(R.recommend(parsed, targets))
     _write_ranked(ranked, f"{out}/ranked")
     return ranked
 

@@ -11,9 +11,10 @@
 4. The others are confirmed on the full sets: first each class's most similar partner,
    then the pairs between groups that are still apart. Confirmed links are contracted
    to connected components.
-5. A text may still be similar to some member of a large group that it was not paired
-   with. So texts that came close to a group, but did not get in, are compared with all of its
-   members, in blocks.
+5. A text may still be similar to some member of a large group of equal bands that it was
+   not paired with. So the members of such groups are matched by their rarest shingles: two
+   similar sets always share one of these, while a passage that thousands of texts hold is not
+   among them. Components that meet there are compared text by text, in blocks.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ ALL_PAIRS = 8  # members of a group that are paired each with each; further ones
 ELEMENT_BYTES = 5  # kept of each shingle's hash to compare full sets
 
 BLOCK = 500  # members of a group, and texts close to it, that are compared in one task
+RARITY_BITS = 20  # of a shingle's hash, by which its frequency is counted
 
 _WORDS = HASHES // 64  # of 64 bits, for each retained bit
 
@@ -84,7 +86,10 @@ def _band_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of classes with an equal band, from rows in the order of bands."""
+    """Pairs of classes with an equal band, from rows in the order of bands.
+
+    Members of groups in which not all are paired with each other are also paired with themselves.
+    """
     bands, classes, starts = (np.zeros(0, np.int64) for _ in range(3))  # the last rows of the batch before
     for batch in batches:
         before = len(bands)
@@ -104,7 +109,9 @@ def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             rows = np.flatnonzero(fresh & (position >= back) & (position < ALL_PAIRS))
             found.append((classes[rows - back], classes[rows]))
         rows = np.flatnonzero(fresh & (position >= ALL_PAIRS))
-        found.append((leaders[rows], classes[rows]))
+        found += [(leaders[rows], classes[rows]), (classes[rows], classes[rows])]
+        rows = np.flatnonzero(fresh & (position == ALL_PAIRS))
+        found += [(classes[rows - back], classes[rows - back]) for back in range(1, ALL_PAIRS + 1)]
         a, b = (np.concatenate(side) for side in zip(*found))
         yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
         keep = max(len(bands) - ALL_PAIRS, 0)
@@ -113,10 +120,10 @@ def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of classes that share a band."""
+    """Pairs ``a`` < ``b`` of classes that share a band, and ``a`` = ``b`` for those not paired with all that do."""
     rows = classes.select("class", "bands").mapInArrow(_band_values, "band bigint, next bigint, class bigint")
     ordered = rows.repartitionByRange("band", "next").sortWithinPartitions("band", "next", "class")
-    return ordered.select("band", "class").mapInArrow(_pair_neighbours, "a bigint, b bigint").where("a < b").distinct()
+    return ordered.select("band", "class").mapInArrow(_pair_neighbours, "a bigint, b bigint").distinct()
 
 
 def estimated_similarity(a: str, b: str) -> Column:
@@ -203,13 +210,15 @@ def components(links: DataFrame) -> DataFrame:
 
 def linked_classes(docs: DataFrame, key: str, text: str, classes: DataFrame) -> DataFrame:
     """The component of every class that is similar to another one: ``class`` and ``root``."""
-    pairs = with_both(candidate_pairs(classes), classes, "signature")
+    met = saved(candidate_pairs(classes), "classes-with-equal-bands")
+    crowded = met.where("a = b").select(F.col("a").alias("class"))
+    pairs = with_both(met.where("a < b"), classes, "signature")
     pairs = pairs.withColumn("similarity", estimated_similarity("of_a", "of_b")).where(F.col("similarity") >= LEAST_ESTIMATE)
     pairs = saved(pairs.select("a", "b", "similarity"), "similar-pairs")
     ends = pairs.unionAll(pairs.select("b", "a", "similarity"))
 
     # The full sets of only those texts that have a candidate.
-    in_pairs = ends.select(F.col("a").alias("class")).distinct()
+    in_pairs = ends.select(F.col("a").alias("class")).unionAll(crowded).distinct()
     needed = saved(classes.join(in_pairs, "class", "left_semi").select("first_key"), "texts-to-compare")
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     texts, _ = split_by_membership(texts, "key", needed, "first_key")
@@ -232,7 +241,7 @@ def linked_classes(docs: DataFrame, key: str, text: str, classes: DataFrame) ->
     apart = with_roots(pairs.select("a", "b"), roots).where("root_a != root_b").join(closest, ["a", "b"], "left_anti")
     links = saved(links.unionAll(confirmed(apart.select("a", "b"), sets)), "links")
     roots = components(links)
-    more = saved(links_into_groups(pairs, roots, sets), "links")
+    more = saved(links_between_groups(crowded, roots, sets), "links")
     return roots if more.isEmpty() else components(links.unionAll(more))
 
 
@@ -257,20 +266,81 @@ def _compare_all(rows: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def links_into_groups(pairs: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between texts and the groups that they have come close to, found by comparing with every member.
+def _count_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << RARITY_BITS, np.int64)
+    for batch in batches:
+        for raw in batch.column(0):
+            np.add.at(total, _places(_unpacked(raw.as_py())), 1)
+    used = np.flatnonzero(total)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["place", "n"])
+
+
+def _places(elements: np.ndarray) -> np.ndarray:
+    return (elements >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
-    Of two groups that came close, the texts of the smaller one are compared. Both sides
-    are cut into blocks, so that neither a large group nor many texts close to it meet in one task.
+
+def rarest_shingles(elements: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int]:
+    """The shingles of a set of which a similar set must hold one, rarest first, and how many do if that set is no smaller.
+
+    All sets are put in the same order. Two similar sets of n and m >= n shingles share at least
+    2tn / (1 + t) and tm of them, where t is the least similarity. So they share one that is neither
+    among the last 2tn / (1 + t) - 1 of the smaller set nor among the last tm - 1 of the larger one.
     """
-    sizes = saved(roots.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "group-sizes")
-    near = with_roots(pairs, roots).where("root_a != root_b").select("a", "b", "root_a", "root_b")
-    near = near.select(F.col("a").alias("class"), F.col("root_a").alias("own"), F.col("root_b").alias("root")).unionAll(
-        near.select(F.col("b").alias("class"), F.col("root_b").alias("own"), F.col("root_a").alias("root"))
-    )
-    own_sizes = sizes.select(F.col("root").alias("own"), F.col("size").alias("own_size"))
-    near = near.distinct().join(sizes, "root").join(own_sizes, "own", "left").where("coalesce(own_size, 1) <= size")
-    near = saved(near.select("class", "root", "size"), "texts-close-to-groups")
+    n = len(elements)
+    ordered = elements[np.lexsort((elements, frequency[_places(elements)]))]
+    of_larger = n + 1 + (-LEAST_PERCENT * n // 100)
+    of_smaller = n + 1 + (-2 * LEAST_PERCENT * n // (100 + LEAST_PERCENT))
+    return ordered[:of_larger], of_smaller
+
+
+def groups_that_meet(members: DataFrame) -> DataFrame:
+    """Pairs of different roots whose members (``class``, ``root``, ``elements``) may be similar; none that are is left out."""
+    counted = members.select("elements").mapInArrow(_count_shingles, "place bigint, n bigint").groupBy("place").agg(F.sum("n").alias("n"))
+    frequency = np.zeros(1 << RARITY_BITS, np.int64)
+    counts = counted.toArrow()  # one row a place at most
+    frequency[counts.column("place").to_numpy()] = counts.column("n").to_numpy()
+    shared = members.sparkSession.sparkContext.broadcast(frequency)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                sets = [_unpacked(raw.as_py()) for raw in part.column(1)]
+                found = [rarest_shingles(elements, shared.value) for elements in sets]
+                lengths = [len(ordered) for ordered, _ in found]
+                columns = [
+                    np.concatenate([ordered for ordered, _ in found]).view(np.int64),
+                    np.repeat(part.column(0).to_numpy(), lengths),
+                    np.repeat([len(elements) for elements in sets], lengths),
+                    np.concatenate([np.arange(len(ordered)) < n for ordered, n in found]),
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "root", "size", "as_smaller"])
+
+    rows = members.select("root", "elements").mapInArrow(rarest, "shingle bigint, root bigint, size bigint, as_smaller boolean")
+    sizes = [F.min(F.when(F.col("as_smaller"), F.col("size"))).alias("least"), F.max("size").alias("most")]
+    met = saved(rows.groupBy("shingle", "root").agg(*sizes), "rarest-shingles")
+    smaller = met.where("least is not null").select("shingle", F.col("root").alias("a"), "least")
+    larger = met.select("shingle", F.col("root").alias("b"), "most")
+    near = smaller.join(larger, "shingle").where("a != b and least <= most")
+    return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def links_between_groups(crowded: DataFrame, roots: DataFrame, sets: DataFrame) -> DataFrame:
+    """All further links between the ``crowded`` classes, at least one for each two components that are similar somewhere.
+
+    Of two components that meet, each text of the smaller one is compared with each of the larger
+    one. Both sides are cut into blocks, so that no two large groups meet in one task.
+    """
+    members = crowded.join(roots, "class", "left").select("class", F.coalesce("root", "class").alias("root"))
+    members = saved(members, "crowded-classes")
+    sizes = saved(members.groupBy("root").agg(F.count(F.lit(1)).alias("size")), "group-sizes")
+    near = groups_that_meet(members.join(sets, "class"))
+    for side in ("a", "b"):
+        near = near.join(sizes.select(F.col("root").alias(side), F.col("size").alias(f"size_{side}")), side)
+    a_first = F.struct("size_a", "a") < F.struct("size_b", "b")
+    near = near.select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("own"), F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("root"))
+    near = saved(near, "groups-that-meet")
+    close = near.join(members.select("class", F.col("root").alias("own")), "own").select("class", "root")
 
     def block(n: Column) -> Column:
         return F.pmod(F.xxhash64("class"), F.ceil(n / BLOCK))
@@ -278,12 +348,12 @@ def links_into_groups(pairs: DataFrame, roots: DataFrame, sets: DataFrame) -> Da
     def each_block(n: Column) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("bigint"), F.ceil(n / BLOCK) - 1))
 
-    groups = near.groupBy("root").agg(F.count(F.lit(1)).alias("n_near"), F.first("size").alias("size"))
-    close = near.join(groups.drop("size"), "root")
+    groups = close.groupBy("root").agg(F.count(F.lit(1)).alias("n_near")).join(sizes, "root")
+    close = close.join(groups, "root")
     close = close.select(
         "class", "root", block(F.col("n_near")).alias("part"), each_block(F.col("size")).alias("block"), F.lit(True).alias("is_close")
     )
-    members = roots.join(groups, "root")
+    members = members.join(groups, "root")
     members = members.select(
         "class", "root", each_block(F.col("n_near")).alias("part"), block(F.col("size")).alias("block"), F.lit(False).alias("is_close")
     )

@@ -60,6 +60,18 @@ def test_groups_equal_comparison_of_all_texts(spark):
     assert got == {i: (n, c, c == i) for i, (n, c) in enumerate(wanted)}
 
 
+def test_pairs_among_texts_that_share_a_long_passage(spark):
+    passage = words(210, 9, 10**6)  # 84 % of each text, which alone makes no two of them similar
+    texts = []
+    for pair in range(200):
+        own = words(40, 1000 + pair, 10**6)
+        texts += [" ".join(passage + own), " ".join(passage + own[: 6 + pair % 6] + words(34 - pair % 6, 5000 + pair, 10**6))]
+    wanted = expected(texts)
+    assert len({c for _, c in wanted}) == 200
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: c for i, (_, c) in enumerate(wanted)}
+
+
 def test_rows_that_stay(spark):
     texts = corpus()[:150]
     docs = documents(spark, texts).withColumns({"_word": F.lit(1), "row": F.lit("x"), "class": F.lit(0)})

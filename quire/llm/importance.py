@@ -6,9 +6,8 @@ resampled by these weights without replacement, by Gumbel top-k: a random
 number is added to each log weight, and the k largest sums stay. Documents that are not
 drawn are rejected.
 
-Both models are fitted on labelled rows, a sample of the raw corpus of which those with
-good labels are the target. So a passage that the corpus repeats a million times
-weighs the same in both. k is the number of documents that are not clearly
+The raw model is counted on the whole corpus, so it knows every kind of text in it. The
+target model is fitted on a sample of the documents with good labels. k is the number of documents that are not clearly
 unlike the target, which makes the draw a classifier: only near the edge does chance
 decide.
 """
@@ -28,8 +27,8 @@ from quire.sources.tables import table
 
 NGRAM_BYTES = 3
 NGRAM_SHAPES = 8
-SMOOTHING = 0.5  # added to the count of each bucket
-MAX_LABELLED = 20_000  # labelled documents that the models are fitted on, chosen by a hash of their keys
+SMOOTHING = 0.5  # added to the count of each bucket, once raw text is scaled to the size of the target
+MAX_LABELLED = 20_000  # documents that the target model is fitted on, chosen by a hash of their keys
 TOLERANCE = 5.0  # by how much a document's log weight may be below 0 for it to count towards k
 _BINS = 4096
 
@@ -46,17 +45,24 @@ def fit_log_ratios(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     """
     usable = labels.where(F.col(key).isNotNull() & F.col("target").isNotNull())
     one_each = usable.groupBy(F.col(key).alias("_key")).agg(F.min("target").alias("target"))
-    sample = one_each.orderBy(F.xxhash64("_key"), "_key").limit(MAX_LABELLED)
-    rows = docs.select(F.col(f"`{key}`").alias("_id"), F.col(f"`{text}`").alias("text"))
+    sample = one_each.where("target").orderBy(F.xxhash64("_key"), "_key").limit(MAX_LABELLED)
+    rows = docs.select(F.col(f"`{key}`").alias("_id"), F.col(f"`{text}`").alias("text"), F.lit("all").alias("group"))
     # At most MAX_LABELLED rows are broadcast.
-    labelled = rows.join(F.broadcast(sample), F.col("_id") == F.col("_key"))
-    counts = np.zeros((2, BUCKETS))
-    for group, bucket, n in count_ngrams(labelled, "target", "text", _features).collect():  # two rows a bucket at most
-        counts[int(group == "true"), bucket] = n
-    if not counts[1].any():
+    target = _counts(rows.join(F.broadcast(sample), F.col("_id") == F.col("_key")))
+    if not target.any():
         return np.zeros(BUCKETS)
-    target, raw = counts[1] + SMOOTHING, counts.sum(0) + SMOOTHING
-    return np.log(target / target.sum()) - np.log(raw / raw.sum())
+    raw = _counts(rows)
+    # On one scale, a bucket that the target lacks never speaks for a text, however large the corpus is.
+    raw *= target.sum() / raw.sum()
+    return np.log(target + SMOOTHING) - np.log(raw + SMOOTHING)
+
+
+def _counts(rows: DataFrame) -> np.ndarray:
+    """How often each n-gram bucket occurs in all texts of ``rows``."""
+    counts = np.zeros(BUCKETS)
+    for _, bucket, n in count_ngrams(rows, "group", "text", _features).collect():  # one row a bucket at most
+        counts[bucket] = n
+    return counts
 
 
 def weigh(docs: DataFrame, keys: list[str], text: str, log_ratios: np.ndarray) -> DataFrame:

@@ -30,6 +30,15 @@ def test_held_out_documents(spark):
     assert sum(bad) / len(bad) < 0.03
 
 
+def test_junk_of_a_kind_without_labels(spark):
+    rng = random.Random(5)
+    junk = ["".join(rng.choices("#@^~|{}[]<>=+&", k=3000)) for _ in range(20)]  # made up, deliberately no text
+    docs = documents(spark, corpus(400) + junk)
+    got = {r["doc_id"]: r["kept"] for r in classify(docs, labels(spark, range(200))).collect()}
+    assert not any(got[i] for i in range(400, 420))
+    assert sum(got[i] for i in range(400) if i % 4) > 290
+
+
 def test_kept_rows_keep_all_columns_and_odd_rows_are_judged(spark):
     docs = documents(spark, corpus(100) + ODD_TEXTS).withColumns({"row": F.lit(1), "kept": F.lit("x"), "log_weight": F.lit(2)})
     target = labels(spark, range(100))

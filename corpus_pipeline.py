@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm.bpe import encode_and_decode, read_vocabulary
+from quire.llm.bpe import encode_and_decode, read_vocabulary, with_digests
 from quire.llm.exact_duplicates import without_exact_duplicates
 from quire.llm.importance import of_good_quality, quality_targets
 from quire.llm.mixing import mixed
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The number of tokens of each document, with digests of its ids and of the text they decode to."""
-    return encode_and_decode(docs, read_vocabulary())
+    """The token ids of each document and their number, with digests of the ids and of the text they decode to."""
+    return with_digests(encode_and_decode(docs, read_vocabulary())).drop("decoded")
 
 
 STAGES = [

@@ -13,7 +13,6 @@ use a heap, since scanning them again for every merge would take quadratic time.
 
 from __future__ import annotations
 
-import hashlib
 import heapq
 import json
 import os
@@ -21,6 +20,7 @@ import os
 import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from quire.llm.batches import measure_texts
@@ -33,7 +33,7 @@ REMEMBERED = 600_000
 _NONE = np.iinfo(np.int32).max
 _SLOTS = 1 << 18
 
-FIELDS = "n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+FIELDS = "n_tokens bigint, ids binary, decoded string"
 
 
 def byte_symbols() -> list[str]:
@@ -218,17 +218,13 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def sha256(data: bytes) -> str:
-    """The SHA-256 digest in lower-case hexadecimal."""
-    return hashlib.sha256(data).hexdigest()
-
-
 def encode_and_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode every text and decode its ids: ``key``, number of tokens, and digests of both results.
+    """Encode every text and decode its ids: ``key``, ``n_tokens``, ``ids`` and the ``decoded`` text.
 
+    ``ids`` holds little-endian unsigned 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them.
     ``vocabulary`` is the content of a vocabulary file; executors get it from the
     driver, so they need no such file. A null text counts as empty: no tokens and
-    the digests of empty input. Rows are encoded one by one: repeated keys give
+    an empty decoded text. Rows are encoded one by one: repeated keys give
     repeated rows, and other columns of ``docs`` don't matter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
@@ -236,15 +232,16 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
     def start():
         encoder = Encoder(shared.value)
 
-        def digests(texts: list[bytes]) -> list[tuple]:
-            encoded = encoder.encode(texts)
-            return [(len(ids) // 4, sha256(ids), sha256(encoder.decode(ids).encode())) for ids in encoded]
-
-        return digests
+        return lambda texts: [(len(ids) // 4, ids, encoder.decode(ids)) for ids in encoder.encode(texts)]
 
     return measure_texts(docs, [key], text, FIELDS, start)
 
 
+def with_digests(encoded: DataFrame) -> DataFrame:
+    """``encoded`` plus the SHA-256 digests of the ids and of the decoded text, in lower-case hexadecimal."""
+    return encoded.withColumns({"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(F.col("decoded").cast("binary"), 256)})
+
+
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens and digests of the ids and the decoded text of every document."""
-    return encode_and_decode(table(spark, tables_dir, "documents"), read_vocabulary())
+    return with_digests(encode_and_decode(table(spark, tables_dir, "documents"), read_vocabulary())).drop("ids", "decoded")

@@ -7,7 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from quire.llm.bpe import Encoder, encode_and_decode, read_vocabulary
+import corpus_pipeline
+from quire.llm.bpe import Encoder, encode_and_decode, read_vocabulary, with_digests
 from tests.llm.rows import ODD_TEXTS, documents
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
@@ -37,11 +38,20 @@ def test_ids_and_text_equal_those_of_the_library(encoder, library, text):
     assert encoder.decode(raw) == library.decode(ids, skip_special_tokens=False)
 
 
-def test_digests_of_odd_texts(spark, vocabulary, library):
-    got = {r["doc_id"]: tuple(r)[1:] for r in encode_and_decode(documents(spark), vocabulary).collect()}
+def test_ids_text_and_digests_of_odd_texts(spark, vocabulary, library):
+    got = {r["doc_id"]: tuple(r)[1:] for r in with_digests(encode_and_decode(documents(spark), vocabulary)).collect()}
     for i, text in enumerate(ODD_TEXTS):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)
-        digests = [hashlib.sha256(x).hexdigest() for x in (struct.pack(f"<{len(ids)}I", *ids), decoded.encode())]
-        assert got[i] == (len(ids), *digests), i
+        raw = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(x).hexdigest() for x in (raw, decoded.encode())]
+        assert got[i] == (len(ids), raw, decoded, *digests), i
     assert encode_and_decode(documents(spark).limit(0), vocabulary).collect() == []
+
+
+def test_pipeline_ends_in_token_ids(spark, vocabulary, library):
+    encoded = corpus_pipeline.encode(spark, documents(spark), "").collect()
+    assert len(encoded) == len(ODD_TEXTS)
+    for row in encoded:
+        ids = struct.unpack(f"<{row['n_tokens']}I", row["ids"])
+        assert list(ids) == library.encode(ODD_TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids

@@ -27,8 +27,7 @@ from quire.sources.tables import table
 
 NGRAM_BYTES = (3,)
 SMOOTHING = 0.5
-MAX_LABELLED = 20_000  # texts of known language that the models are fitted on, chosen by a hash of their keys
-MAX_LANGUAGES = 100  # the most frequent ones among these texts
+PER_LANGUAGE = 5_000  # texts that the model of a language is fitted on, about, chosen by a hash of their keys
 BORROWED = 5.0  # pages that the level above a host, domain or suffix counts for
 UNKNOWN = "und"
 
@@ -39,15 +38,17 @@ DECLARED = re.compile(rb"<html\b[^>]*?\blang\s*=\s*[\"']?\s*([a-zA-Z]{2,3})\b",
 def fit_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
     """The languages of ``docs``, and for each of them the log probability of every n-gram bucket."""
     known = docs.select(F.col(f"`{key}`").alias("_key"), F.col(f"`{lang}`").alias("_lang")).where("_key is not null and _lang is not null")
-    sample = known.groupBy("_key").agg(F.min("_lang").alias("_lang")).orderBy(F.xxhash64("_key"), "_key").limit(MAX_LABELLED)
-    sample = saved(sample, "texts-of-known-language")
-    frequent = sample.groupBy("_lang").count().orderBy(F.desc("count"), "_lang").limit(MAX_LANGUAGES)
-    languages = sorted(row["_lang"] for row in frequent.collect())
+    known = saved(known.groupBy("_key").agg(F.min("_lang").alias("_lang")), "texts-of-known-language")
+    sizes = known.groupBy("_lang").agg(F.count(F.lit(1)).alias("n"))
+    languages = sorted(row["_lang"] for row in sizes.collect())  # one row a language
     if not languages:
         return [UNKNOWN], np.zeros((1, BUCKETS), np.float32)
     texts = docs.select(F.col(f"`{key}`").alias("_id"), F.col(f"`{text}`").alias("text"))
-    # At most MAX_LABELLED rows are broadcast.
-    texts = texts.join(F.broadcast(sample.where(F.col("_lang").isin(languages))), F.col("_id") == F.col("_key"))
+    # All texts of a rare language, and an even share of those of a frequent one.
+    drawn = F.pmod(F.xxhash64("_key"), F.lit(1 << 32)) * F.col("n") < F.lit(PER_LANGUAGE << 32).cast("double")
+    sample = known.join(F.broadcast(sizes), "_lang").where(drawn).select("_key", "_lang")
+    # About PER_LANGUAGE rows for each language are broadcast.
+    texts = texts.join(F.broadcast(sample), F.col("_id") == F.col("_key"))
     counts = np.full((len(languages), BUCKETS), SMOOTHING)
     for language, bucket, n in count_ngrams(texts, "_lang", "text", _features).toLocalIterator():
         counts[languages.index(language), bucket] += n

@@ -41,6 +41,14 @@ def test_evidence_is_fused(spark):
     assert all(0 < r["probability"] <= 1 for r in got)
 
 
+def test_rare_languages_beside_a_dominant_one(spark):
+    rare = [(-i, f"text {i}", f"r{i:03}") for i in range(1, 121)]
+    docs = spark.range(60_000).selectExpr("id as doc_id", "'some text' as text", "'aa' as lang")
+    languages, model = fit_languages(docs.unionAll(spark.createDataFrame(rare, docs.schema)))
+    assert languages == ["aa", *(lang for _, _, lang in rare)]
+    assert all(len(set(row.tolist())) > 1 for row in model)  # each has seen text
+
+
 def test_nothing_known(spark):
     languages, model = fit_languages(spark.createDataFrame([], "doc_id bigint, text string, lang string"))
     pages = spark.createDataFrame([(1, "http://a.b/", "<p>x</p>")], "page_id bigint, url string, html string")

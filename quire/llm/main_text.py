@@ -7,6 +7,8 @@ blocks, while menus and notices have short ones, often links. Both ratios are
 smoothed over the order in which paths appear, multiplied, and held against a
 threshold. The element that holds the chosen paths is the article, and all of
 its blocks are returned, short ones too, except elements that are never prose.
+An element that looks like a menu or a form by its tag or name, but holds the article
+or most of the page's prose, is only a wrapper and counts as any other.
 """
 
 from __future__ import annotations
@@ -176,7 +178,7 @@ class Page:
         path = above.path if tag in INLINE else self._paths.setdefault((above.path, tag), len(self._paths) + 1)
         self._open.append(len(self.elements))
         self._n_open[tag] += 1
-        self.elements.append(Element(tag, parent, path, above.apart or _is_apart(tag, attributes)))
+        self.elements.append(Element(tag, parent, path, _is_apart(tag, attributes)))
 
 
 def _is_apart(tag: str, attributes: str) -> bool:
@@ -202,9 +204,44 @@ def path_scores(blocks: list[tuple[int, str]]) -> dict[int, float]:
     return dict(zip(sums, length * (1 + marks)))
 
 
+def totals(elements: list[Element], own: list[int]) -> list[int]:
+    """The sum of the ``own`` numbers of each element and all elements inside it."""
+    found = own.copy()
+    for at in range(len(elements) - 1, 0, -1):
+        found[elements[at].parent] += found[at]
+    return found
+
+
+def set_apart(page: Page) -> None:
+    """Extend ``apart`` to all that is inside such elements, except for those that only wrap the article.
+
+    These hold the article or main element with most prose, or most of the page's prose, and little
+    prose is elsewhere. So comments stay apart, even if each is an article element.
+    """
+    elements = page.elements
+    within = [False] * len(elements)
+    for at, element in enumerate(elements[1:], 1):
+        within[at] = within[element.parent] or element.apart
+    prose, elsewhere = [0] * len(elements), 0
+    for at, block in page.blocks:
+        if PUNCTUATION.search(block):
+            prose[at] += len(block)
+            elsewhere += 0 if within[at] else len(block)
+    prose = totals(elements, prose)
+    wrappers = {at for at, n in enumerate(prose) if 2 * n > prose[0] and n >= ARTICLE_SHARE * (n + elsewhere)}
+    at = max((at for at, e in enumerate(elements) if e.tag in ("article", "main")), key=prose.__getitem__, default=0)
+    if prose[at] >= elsewhere:
+        while at:
+            wrappers.add(at)
+            at = elements[at].parent
+    for at, element in enumerate(elements[1:], 1):
+        element.apart = elements[element.parent].apart or (element.apart and at not in wrappers)
+
+
 def main_text(markup: str) -> str:
     """The article's blocks in page order, one per line; empty if the page has no text."""
     page = Page(markup)
+    set_apart(page)
     elements = page.elements
     blocks = [(at, block) for at, block in page.blocks if not elements[at].apart]
     if not blocks:
@@ -215,8 +252,7 @@ def main_text(markup: str) -> str:
     for at, block in blocks:
         if scores[elements[at].path] >= threshold:
             chosen[at] += len(block)
-    for at in range(len(elements) - 1, 0, -1):
-        chosen[elements[at].parent] += chosen[at]
+    chosen = totals(elements, chosen)
     # The article is the innermost element, other than a single paragraph, with nearly all of the chosen text.
     around = [at for at, e in enumerate(elements) if chosen[at] >= ARTICLE_SHARE * chosen[0] and e.tag not in LEAVES]
     root = max([at for at in around if elements[at].tag in ("article", "main")] or around)

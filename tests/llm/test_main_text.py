@@ -1,4 +1,4 @@
-from quire.llm.main_text import extract_main_text
+from quire.llm.main_text import extract_main_text, main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{margin:0}}</style><script>var t="</p>";</script></head><body>
 <header class=top><h2>Site, name.</h2></header><nav><ul><li><a href="/a>b">Menu one</a><li><a href="/c">Menu two</a></ul></nav>
@@ -24,3 +24,20 @@ def test_article_is_found_whole(spark):
     assert texts[1] == TEXT + "\n" + "word, " * 50_000 + "end."
     assert [texts[i] for i in range(2, 9)] == ["", "", "", "plain text", "", "x", ""]
     assert extract_main_text(rows.limit(0)).collect() == []
+
+
+PROSE = "".join(f"<p>Sentence {i} of a made-up article, with a comma and some more words.</p>" for i in range(40))
+PLAIN = "\n".join(f"Sentence {i} of a made-up article, with a comma and some more words." for i in range(40))
+
+
+def test_wrappers_are_no_menus():
+    menu = "<nav><a href=x>Menu</a></nav>"
+    for start, end in (("<form>", "</form>"), ('<div class="site no-sidebar">', "</div>")):
+        assert main_text(f"<body>{start}{menu}<div>{PROSE}</div>{end}</body>") == PLAIN
+        assert main_text(f"<body>{start}{menu}<article>{PROSE}</article>{end}</body>") == PLAIN
+
+
+def test_comments_stay_apart():
+    comments = "<div id=comments>" + "<article><p>A made-up comment, by a reader.</p></article>" * 30 + "</div>"
+    assert main_text(f"<body><div><article>{PROSE}</article></div>{comments}</body>") == PLAIN
+    assert main_text(f"<body><div>{PROSE}</div>{comments}</body>") == PLAIN

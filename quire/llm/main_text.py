@@ -60,7 +60,8 @@ NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 # Elements that hold one block of an article, and never the article.
 LEAVES = INLINE | frozenset("p li dt dd td th tr tbody pre blockquote ul ol dl h1 h2 h3 h4 h5 h6 figure figcaption".split())
-# Share of the chosen text that the article must hold.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Share of the chosen text that an article or main element must hold to be the article.
 ARTICLE_SHARE = 0.9
 SPACE = re.compile(r"\s+")
 # Weights of the path before, the path itself and the path after.
@@ -253,13 +254,17 @@ def main_text(markup: str) -> str:
         if scores[elements[at].path] >= threshold:
             chosen[at] += len(block)
     chosen = totals(elements, chosen)
-    # The article is the innermost element, other than a single paragraph, with nearly all of the chosen text.
-    around = [at for at, e in enumerate(elements) if chosen[at] >= ARTICLE_SHARE * chosen[0] and e.tag not in LEAVES]
-    root = max([at for at in around if elements[at].tag in ("article", "main")] or around)
+    # The article is marked as such, or the innermost element, other than a single paragraph, with all of the chosen text.
+    marked = [at for at, e in enumerate(elements) if e.tag in ("article", "main") and chosen[at] >= ARTICLE_SHARE * chosen[0]]
+    root = max(marked or [at for at, e in enumerate(elements) if chosen[at] == chosen[0] and e.tag not in LEAVES])
     inside = [False] * len(elements)
     inside[root] = True
     for at in range(root + 1, len(elements)):
         inside[at] = inside[elements[at].parent]
+    first = next(i for i, (at, _) in enumerate(blocks) if inside[at])
+    while not marked and first and elements[blocks[first - 1][0]].tag in HEADINGS:  # headings directly before it belong to it
+        first -= 1
+        inside[blocks[first][0]] = True
     return "\n".join(block for at, block in blocks if inside[at])
 
 

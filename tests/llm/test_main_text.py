@@ -41,3 +41,11 @@ def test_comments_stay_apart():
     comments = "<div id=comments>" + "<article><p>A made-up comment, by a reader.</p></article>" * 30 + "</div>"
     assert main_text(f"<body><div><article>{PROSE}</article></div>{comments}</body>") == PLAIN
     assert main_text(f"<body><div>{PROSE}</div>{comments}</body>") == PLAIN
+
+
+def test_article_without_article_element_is_whole():
+    lead = "A short lead, which says what follows, and why."
+    menu = "<ul><li><a href=x>One</a><li><a href=y>Two</a></ul>"
+    page = f"<body><div>{menu}</div><div id=post><h1>Title</h1><div class=lead>{lead}</div><div class=text>{PROSE}</div></div></body>"
+    assert main_text(page) == f"Title\n{lead}\n{PLAIN}"
+    assert main_text(f"<body><div>{menu}</div><h1>Title</h1><div>{PROSE}</div></body>") == f"Title\n{PLAIN}"

@@ -208,6 +208,13 @@ def components(links: DataFrame) -> DataFrame:
     return links.select(F.col("a").alias("class"), F.col("b").alias("root")).limit(0) if roots is None else saved(roots, "roots")
 
 
+def one_set_per_class(sets: DataFrame, needed: DataFrame) -> DataFrame:
+    """``class`` and ``elements`` of the rows whose ``key`` and class are ``needed``, without further rows of the same class."""
+    wanted = needed.select(F.col("class").alias("_class"), "first_key")
+    is_wanted = (F.col("class") == F.col("_class")) & F.col("key").eqNullSafe(F.col("first_key"))
+    return sets.join(wanted, is_wanted, "left_semi").groupBy("class").agg(F.first("elements").alias("elements"))
+
+
 def linked_classes(docs: DataFrame, key: str, text: str, classes: DataFrame) -> DataFrame:
     """The component of every class that is similar to another one: ``class`` and ``root``."""
     met = saved(candidate_pairs(classes), "classes-with-equal-bands")
@@ -219,7 +226,7 @@ def linked_classes(docs: DataFrame, key: str, text: str, classes: DataFrame) ->
 
     # The full sets of only those texts that have a candidate.
     in_pairs = ends.select(F.col("a").alias("class")).unionAll(crowded).distinct()
-    needed = saved(classes.join(in_pairs, "class", "left_semi").select("first_key"), "texts-to-compare")
+    needed = saved(classes.join(in_pairs, "class", "left_semi").select("class", "first_key"), "texts-to-compare")
     texts = docs.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     texts, _ = split_by_membership(texts, "key", needed, "first_key")
 
@@ -232,7 +239,8 @@ def linked_classes(docs: DataFrame, key: str, text: str, classes: DataFrame) ->
 
         return lambda texts: [full_set(t) for t in texts]
 
-    sets = saved(measure_texts(texts, [], "text", "class bigint, elements binary", start), "full-sets")
+    sets = measure_texts(texts, ["key"], "text", "class bigint, elements binary", start)
+    sets = saved(one_set_per_class(sets, needed), "full-sets")
 
     closest = ends.groupBy("a").agg(F.max(F.struct("similarity", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
     closest = closest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

@@ -3,7 +3,7 @@ import string
 
 from pyspark.sql import functions as F
 
-from quire.llm.near_duplicates import components, near_duplicates, without_near_duplicates
+from quire.llm.near_duplicates import components, near_duplicates, one_set_per_class, without_near_duplicates
 from tests.llm.rows import ODD_TEXTS, documents, split, words
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -90,6 +90,13 @@ def test_null_and_repeated_keys(spark):
     )
 
 
+def test_one_set_is_kept_of_each_class(spark):
+    sets = [(key, 7, b"same") for key in range(50)] + [(3, 7, b"same"), (None, 8, b"other"), (None, 8, b"other"), (60, 9, b"chance hit")]
+    sets = spark.createDataFrame(sets, "key bigint, class bigint, elements binary")
+    needed = spark.createDataFrame([(7, 3), (8, None)], "class bigint, first_key bigint")
+    assert sorted((r["class"], bytes(r["elements"])) for r in one_set_per_class(sets, needed).collect()) == [(7, b"same"), (8, b"other")]
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(300)] + [(1000, i) for i in range(1001, 1400)] + [(-5, 2000)]
     got = components(spark.createDataFrame(links, "a bigint, b bigint")).collect()

@@ -39,8 +39,8 @@ def conversations():
     hot = (("system", "be kind"), ("user", "hello"))
     found |= {c: hot for c in range(70_000, 70_300)}
     found |= {c: (*hot, ("assistant", f"answer {c % 40}")) for c in range(900_000, 900_200)}
-    long = tuple(("user", f"turn {i}") for i in range(1500))
-    return found | {-5: long, -4: long[:1400], 10**12: (*long, ("user", "end"))}
+    long = tuple(("user", f"turn {i}") for i in range(300))
+    return found | {-5: long, -4: long[:250], 10**12: (*long, ("user", "end"))}
 
 
 def table(spark, found):

@@ -16,8 +16,11 @@ from __future__ import annotations
 import heapq
 import json
 import os
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,8 +31,9 @@ from quire.sources.tables import table
 
 VOCABULARY = "word_bpe_49k.json"
 SHORT = 32  # longest word, in bytes, that is merged by scanning
-# Encoded runs between white space that a task remembers; when they are full, it starts again.
-REMEMBERED = 600_000
+# Memory for encoded runs of characters between white space; when it is full, an encoder starts again.
+REMEMBERED_BYTES = 24 << 20
+MARK = "\ue000"
 _NONE = np.iinfo(np.int32).max
 _SLOTS = 1 << 18
 
@@ -85,26 +89,26 @@ class Merges:
         return found
 
 
-def merge_short(parts: np.ndarray, merges: Merges) -> list[np.ndarray]:
-    """Merge words of equal length, one per row of ``parts``, each by its own smallest rank first."""
+def merge_short(parts: np.ndarray, merges: Merges) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Merge words of equal length, one per row of ``parts``, each by its own smallest rank first.
+
+    Yields the numbers of rows that are done, and their ids, as soon as they are.
+    """
     n_words, length = parts.shape
-    done: list[np.ndarray] = [parts[0]] * n_words
     rows = np.arange(n_words)
     ranks = merges.ranks_of(parts[:, :-1].ravel(), parts[:, 1:].ravel()).reshape(n_words, length - 1)
     while len(rows):
         if length == 1:
-            for row, ids in zip(rows.tolist(), parts):
-                done[row] = ids
-            break
+            yield rows, parts
+            return
         at = ranks.argmin(1)
         best = ranks[np.arange(len(rows)), at]
         over = best == _NONE
         if over.any():
-            for row, ids in zip(rows[over].tolist(), parts[over]):
-                done[row] = ids
+            yield rows[over], parts[over]
             rows, parts, ranks, at, best = (x[~over] for x in (rows, parts, ranks, at, best))
             if not len(rows):
-                break
+                return
         each = np.arange(len(rows))
         parts[each, at] = merges.merged[best]
         # Delete the boundary: what stood right of it moves one place to the left.
@@ -116,7 +120,6 @@ def merge_short(parts: np.ndarray, merges: Merges) -> list[np.ndarray]:
             left, right = np.flatnonzero(at > 0), np.flatnonzero(at < length - 1)
             ranks[left, at[left] - 1] = merges.ranks_of(parts[left, at[left] - 1], parts[left, at[left]])
             ranks[right, at[right]] = merges.ranks_of(parts[right, at[right]], parts[right, at[right] + 1])
-    return done
 
 
 def merge_long(parts: list[int], merges: Merges) -> list[int]:
@@ -141,75 +144,131 @@ def merge_long(parts: list[int], merges: Merges) -> list[int]:
     return [p for p in parts if p != -1]
 
 
+def binary_rows(sizes: np.ndarray, data: bytes | pa.Buffer) -> pa.LargeBinaryArray:
+    """``data`` cut into values of the given sizes, in bytes."""
+    ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def cut(values: pa.LargeBinaryArray, counts: Sequence[int]) -> list[bytes]:
+    """``values``, joined in groups of the given numbers of values."""
+    if not len(values):
+        return [b""] * len(counts)
+    ends = np.frombuffer(values.buffers()[1], np.int64)[np.cumsum([0, *counts])].tolist()
+    data = memoryview(values.buffers()[2] or b"")
+    return [bytes(data[start:end]) for start, end in zip(ends, ends[1:])]
+
+
 class Encoder:
-    """Texts to token ids and back, remembering the words it has encoded."""
+    """Texts to token ids and back, remembering what it has encoded.
+
+    Texts fall into runs of characters between white space, and runs into words. Each
+    distinct run and each distinct word of a batch is handled once, in Arrow arrays.
+    """
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         ids = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.tokens = {i: t for t, i in (ids | self.special).items()}
+        tokens = {i: t for t, i in (ids | self.special).items()}
+        self.tokens = pa.array([f"{tokens.get(i, '')} ".encode() for i in range(max(tokens) + 1)], pa.large_binary())
         end = spec["model"]["end_of_word_suffix"]
         self.inner = np.array([ids[s] for s in byte_symbols()], np.int32)
         self.last = np.array([ids[s + end] for s in byte_symbols()], np.int32)
         pairs = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in spec["model"]["merges"]]
         self.merges = Merges([(ids[a], ids[b]) for a, b in pairs], [ids[a + b] for a, b in pairs])
         self.normalizer = Tokenizer.from_str(vocabulary).normalizer
-        pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        # Runs are split many at a time, one to a line.
+        pattern = "\\n|" + spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.words = regex.compile(pattern)
         # Outside ASCII, which characters are letters depends on the Unicode version, so the library decides.
         self.splitter = pre_tokenizers.Split(Regex(pattern), behavior="removed", invert=True)
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
-        self.known: dict[str, bytes] = {}
-
-    def split(self, text: str) -> list[str]:
-        """The words of a text; the vocabulary's special tokens stay whole."""
-        if not any(s in text for s in self.special):
-            return self._plain(text)
+        self.runs, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
+
+    def _words(self, text: str) -> list[str]:
+        """The words and line breaks of a normalised text."""
+        return self.words.findall(text) if text.isascii() else [word for word, _ in self.splitter.pre_tokenize_str(text)]
+
+    def split(self, lines: str) -> list[str]:
+        """The words of runs that stand one to a line, and the line breaks; special tokens stay whole."""
+        if not any(s in lines for s in self.special):
+            # In ASCII, lower case is all that the normaliser changes besides white space.
+            if lines.isascii():
+                return self._words(lines.lower())
+            # White space of all kinds becomes spaces, so a private character marks the line breaks.
+            if MARK not in lines:
+                normal = self.normalizer.normalize_str(lines.replace("\n", f" {MARK} "))
+                return ["\n" if word == MARK else word for word in self._words(normal)]
         found = []
-        for part in self.cut.split(text):
-            found += [part] if part in self.special else self._plain(part)
-        return found
-
-    def _plain(self, text: str) -> list[str]:
-        # In ASCII, lower case is all that the normaliser changes besides white space, which is dropped.
-        if text.isascii():
-            return self.words.findall(text.lower())
-        return [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(text))]
-
-    def _merged(self, words: set[str]) -> dict[str, bytes]:
-        """The token ids of single words; those of equal length are merged together."""
-        found = {w: np.array([i], "<u4").tobytes() for w, i in self.special.items()}
-        by_length: dict[int, list[tuple[str, bytes]]] = {}
-        for word in words - found.keys():
-            raw = word.encode()
-            by_length.setdefault(len(raw), []).append((word, raw))
-        for length, group in by_length.items():
-            parts = np.frombuffer(b"".join(raw for _, raw in group), np.uint8).reshape(-1, length)
+        for line in lines.split("\n"):
+            for part in self.cut.split(line):
+                found += [part] if part in self.special else self._words(self.normalizer.normalize_str(part))
+            found.append("\n")
+        return found[:-1]
+
+    def merge(self, words: pa.StringArray) -> pa.LargeBinaryArray:
+        """The token ids of distinct words; those of equal length are merged together."""
+        whole = {"\n": b""} | {w: np.array([i], "<u4").tobytes() for w, i in self.special.items()}
+        places = {place: ids for w, ids in whole.items() if (place := pc.index(words, w).as_py()) >= 0}
+        numbers, sizes, data = [np.array([*places], np.int64)], [np.array([len(i) for i in places.values()], np.int64)], [*places.values()]
+        lengths = pc.binary_length(words).to_numpy(zero_copy_only=False).astype(np.int64)
+        lengths[[*places]] = 0
+        order = np.argsort(lengths, kind="stable")[len(places) :]
+        for group in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
+            length = int(lengths[group[0]])
+            parts = np.frombuffer(b"".join(words.take(group).view(pa.binary()).to_pylist()), np.uint8).reshape(-1, length)
             parts = np.concatenate([self.inner[parts[:, :-1]], self.last[parts[:, -1:]]], 1)
-            merged = merge_short(parts, self.merges) if length <= SHORT else [merge_long(p.tolist(), self.merges) for p in parts]
-            found.update((word, np.asarray(ids, "<u4").tobytes()) for (word, _), ids in zip(group, merged))
+            if length <= SHORT:
+                done = merge_short(parts, self.merges)
+            else:
+                done = (([row], np.array([merge_long(word.tolist(), self.merges)])) for row, word in enumerate(parts))
+            for rows, ids in done:
+                numbers.append(group[rows])
+                sizes.append(np.full(len(rows), 4 * ids.shape[1]))
+                data.append(ids.astype("<u4").tobytes())
+        return binary_rows(np.concatenate(sizes), b"".join(data)).take(np.argsort(np.concatenate(numbers)))
+
+    def learn(self, runs: pa.StringArray) -> pa.LargeBinaryArray:
+        """The token ids of distinct runs of characters between white space."""
+        simple = pc.string_is_ascii(runs).to_numpy(zero_copy_only=False)
+        groups = [group for group in (np.flatnonzero(simple), np.flatnonzero(~simple)) if len(group)]
+        found = []
+        for group in groups:
+            lines = b"\n".join(runs.take(group).view(pa.binary()).to_pylist())
+            words = pa.array(self.split(lines.decode("utf-8", "replace")), pa.string()).dictionary_encode()
+            ids = self.merge(words.dictionary).take(words.indices)
+            breaks = np.flatnonzero(pc.equal(words, "\n").to_numpy(zero_copy_only=False))
+            ends = np.frombuffer(ids.buffers()[1], np.int64)[np.append(breaks, len(words))]
+            found.append(binary_rows(np.diff(ends, prepend=0), ids.buffers()[2] or b""))
+        return pa.concat_arrays(found).take(np.argsort(np.concatenate(groups)))
+
+    def look_up(self, runs: pa.StringArray) -> pa.LargeBinaryArray:
+        """The token ids of distinct runs, which it remembers while there is room."""
+        places = pc.fill_null(pc.index_in(runs, self.runs), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = places < 0
+        if not new.any():
+            return self.ids.take(places)
+        unknown = runs.filter(pa.array(new))
+        places[new] = len(self.runs) + np.arange(len(unknown))
+        every = pa.concat_arrays([self.ids, self.learn(unknown)])
+        found = every.take(places)
+        if self.runs.nbytes + self.ids.nbytes < REMEMBERED_BYTES:
+            self.runs, self.ids = pa.concat_arrays([self.runs, unknown]), every
+        else:
+            self.runs, self.ids = runs, found
         return found
 
-    def learn(self, runs: set[bytes]) -> None:
-        """Encode those runs of characters between white space that aren't known yet."""
-        new = runs - self.known.keys()
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = runs
-        words = {run: self.split(run.decode("utf-8", "replace")) for run in new}
-        merged = self._merged({w for split in words.values() for w in split})
-        self.known.update((run, b"".join(map(merged.__getitem__, split))) for run, split in words.items())
-
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The token ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
-        runs = [text.split() for text in texts]  # no word and no special token holds white space
-        self.learn({run for text in runs for run in text})
-        return [b"".join(map(self.known.__getitem__, text)) for text in runs]
+        # No word and no special token holds white space.
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        runs = split.flatten().dictionary_encode()
+        return cut(self.look_up(runs.dictionary).take(runs.indices), np.diff(split.offsets))
 
-    def decode(self, ids: bytes) -> str:
-        """The text of token ids: the tokens with one space between them, special tokens included."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+    def decode(self, texts: list[bytes]) -> list[str]:
+        """The text of each list of token ids: the tokens with one space between them, special tokens included."""
+        return [raw[:-1].decode() for raw in cut(self.tokens.take(np.frombuffer(b"".join(texts), "<u4")), [len(ids) // 4 for ids in texts])]
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -232,7 +291,11 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
     def start():
         encoder = Encoder(shared.value)
 
-        return lambda texts: [(len(ids) // 4, ids, encoder.decode(ids)) for ids in encoder.encode(texts)]
+        def measure(texts: list[bytes]) -> list[tuple]:
+            encoded = encoder.encode(texts)
+            return [(len(ids) // 4, ids, text) for ids, text in zip(encoded, encoder.decode(encoded))]
+
+        return measure
 
     return measure_texts(docs, [key], text, FIELDS, start)
 

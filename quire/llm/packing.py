@@ -115,7 +115,7 @@ def pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
-        padding = max(encoder.tokens)
+        padding = len(encoder.tokens) - 1
         if padding >= 1 << 16:
             raise ValueError("ids are stored in 16 bits: the vocabulary has at most 65,536 tokens")
         number = TaskContext.get().partitionId() << 33

@@ -8,7 +8,7 @@ import xxhash
 SHINGLE_WORDS = 5
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 512
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 
 
 class WordHashes(dict):

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from quire.llm import bpe
 from quire.llm.bpe import Encoder, encode_and_decode, read_vocabulary, with_digests
 from tests.llm.rows import ODD_TEXTS, documents
 
@@ -35,7 +36,7 @@ def test_ids_and_text_equal_those_of_the_library(encoder, library, text):
     ids = library.encode(text, add_special_tokens=False).ids
     raw = encoder.encode([text.encode()])[0]
     assert list(struct.unpack(f"<{len(raw) // 4}I", raw)) == ids
-    assert encoder.decode(raw) == library.decode(ids, skip_special_tokens=False)
+    assert encoder.decode([raw])[0] == library.decode(ids, skip_special_tokens=False)
 
 
 def test_ids_text_and_digests_of_odd_texts(spark, vocabulary, library):
@@ -55,3 +56,12 @@ def test_pipeline_ends_in_token_ids(spark, vocabulary, library):
     for row in encoded:
         ids = struct.unpack(f"<{row['n_tokens']}I", row["ids"])
         assert list(ids) == library.encode(ODD_TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids
+
+
+def test_a_full_memory_changes_nothing(vocabulary, monkeypatch):
+    texts = [[f"{word} {word}s, {word.upper()}".encode() for word in (f"wörd{i}", f"word{i}", "same")] for i in range(30)]
+    wanted = [Encoder(vocabulary).encode(text) for text in texts]
+    monkeypatch.setattr(bpe, "REMEMBERED_BYTES", 200)
+    encoder = Encoder(vocabulary)
+    assert [encoder.encode(text) for text in texts] == wanted
+    assert encoder.encode([]) == [] and encoder.encode([b"", b" \n"]) == [b"", b""]

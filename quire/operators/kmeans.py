@@ -61,21 +61,25 @@ def centroids_frame(spark: SparkSession, centroids: Sequence[Centroid]) -> DataF
 
 
 def nearest(centroids: Sequence[Centroid]) -> Column:
-    """The id of the nearest centroid to ``(x, y)``; ties go to the lowest id.
+    """The id of the nearest centroid to ``(x, y)``; ties go to the lowest id."""
+    if not centroids:  # there are no points either
+        return F.lit(None).cast("int")
+    return _closest(centroids)["c"].cast("int")
+
+
+def _closest(centroids: Sequence[Centroid]) -> Column:
+    """The squared distance ``d`` to the nearest centroid, and its id ``c``.
 
     ``least`` over ``(distance, cluster_id)`` structs orders by distance, then
     id. The expression is handed to Spark as one SQL string, so building it
     costs one call per round however many centroids there are.
     """
-    if not centroids:  # there are no points either
-        return F.lit(None).cast("int")
     terms = ", ".join(
         f"named_struct('d', (x - ({int(cx)})) * (x - ({int(cx)})) + (y - ({int(cy)})) * (y - ({int(cy)})), "
         f"'c', {int(cid)})"
         for cid, cx, cy in centroids
     )
-    best = terms if len(centroids) == 1 else f"least({terms})"
-    return F.expr(f"CAST(({best}).c AS INT)")
+    return F.expr(terms if len(centroids) == 1 else f"least({terms})")
 
 
 def assign(points: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:
@@ -113,6 +117,43 @@ def update(points: DataFrame, centroids: Sequence[Centroid]) -> tuple[list[Centr
     return new, shift
 
 
+def compare_counts(
+    points: DataFrame, counts: Sequence[int], seed: int = SEED, eta: int = ETA, max_iter: int = MAX_ITER
+) -> list[tuple[int, int, int, int]]:
+    """Fits with several cluster counts, as ``(k, n_rounds, n_clusters, spread)``.
+
+    Each fit starts from the first ``k`` points of one seeded draw and ends by itself. All fits that still run
+    share a round: the points are read once and summed by fit and cluster. ``n_clusters``
+    are those with points in the end, and ``spread`` adds up all squared distances. No points, no rows.
+    """
+    drawn = initial_centroids(points, max(counts), seed)
+    if not drawn:
+        return []
+    weighted = weigh(points)
+    fits = {k: drawn[:k] for k in counts}
+    rounds = dict.fromkeys(fits, 0)
+
+    def per_cluster(ks: Sequence[int], *sums: Column) -> list:
+        near = F.explode(F.array(*(F.struct(F.lit(k).alias("k"), _closest(fits[k]).alias("to")) for k in ks)))
+        return weighted.select("x", "y", "w", near.alias("f")).groupBy("f.k", "f.to.c").agg(*sums).collect()
+
+    running = [k for k in fits if max_iter]
+    while running:
+        means = per_cluster(running, F.expr("sum(x * w) div sum(w)").alias("x"), F.expr("sum(y * w) div sum(w)").alias("y"))
+        moved = {(r.k, r.c): (r.x, r.y) for r in means}
+        still = []
+        for k in running:
+            new = [(c, *moved.get((k, c), (x, y))) for c, x, y in fits[k]]
+            shift = sum((a[1] - b[1]) ** 2 + (a[2] - b[2]) ** 2 for a, b in zip(new, fits[k]))
+            fits[k], rounds[k] = new, rounds[k] + 1
+            if shift >= eta and rounds[k] < max_iter:
+                still.append(k)
+        running = still
+    spreads = per_cluster([*fits], F.expr("sum(f.to.d * w)").alias("spread"))
+    weighted.unpersist()
+    return [(k, rounds[k], sum(r.k == k for r in spreads), sum(r.spread for r in spreads if r.k == k)) for k in fits]
+
+
 @dataclass
 class FitResult:
     centroids: list[Centroid]
@@ -201,6 +242,13 @@ def cluster_report(points: DataFrame, centroids: Sequence[Centroid]) -> DataFram
     )
 
 
+def sizes_and_medians(points: DataFrame, centroids: Sequence[Centroid], name: str) -> DataFrame:
+    """Every centroid, empty ones included: ``cluster_id, cx, cy, size_<name>, median_<name>``."""
+    report = cluster_report(points, centroids)
+    found = report.select("cluster_id", F.col("size").alias(f"size_{name}"), F.col("median_score").alias(f"median_{name}"))
+    return centroids_frame(points.sparkSession, centroids).join(found, "cluster_id", "left").fillna(0, f"size_{name}")
+
+
 def approximate_medians(points: DataFrame, centroids: Sequence[Centroid], accuracy: int = 10_000) -> DataFrame:
     """Per non-empty cluster, a median of ``y`` from a bounded-memory quantile summary.
 

@@ -283,6 +283,49 @@ def partial_products(ratings: DataFrame, targets: DataFrame, cooc: DataFrame | N
     )
 
 
+def explain_recommendations(ratings: DataFrame, targets: DataFrame, k: int = 10) -> DataFrame:
+    """Each requested user's ``k`` best unrated items, and the rated item that adds most to each score.
+
+    Returns ``user_id, rank, item_id, score, because_item, because_score``. Of the matrix ``C`` only the
+    entries between the recommended and the rated items are computed: both item lists
+    restrict the ratings before they meet on the user. Ties go to the lowest item id; both reasons are
+    null if no product ``R(u, i) · C(i, j)`` is above 0.
+    """
+    sums = reliable_checkpoint(target_rating_sums(ratings, targets)).select("user_id", F.col("item_id").alias("item_i"), "r")
+    best = reliable_checkpoint(recommend(ratings, targets, exclude_seen=True, top_n=k))
+    counts = rating_counts(ratings)
+
+    def raters_of(items: DataFrame, name: str) -> DataFrame:
+        chosen = counts.join(broadcast_if_small(items.distinct()), "item_id", "left_semi")
+        return chosen.select("user_id", F.col("item_id").alias(f"item_{name}"), F.col("m").alias(f"m_{name}"))
+
+    rated = raters_of(sums.select(F.col("item_i").alias("item_id")), "i")
+    entries = rated.join(raters_of(best.select("item_id"), "j"), "user_id").groupBy("item_i", "item_j").agg(F.sum(F.col("m_i") * F.col("m_j")).alias("n"))
+    product = F.col("r") * F.col("n")
+    terms = best.select("user_id", F.col("item_id").alias("item_j")).join(sums, "user_id").join(entries, ["item_i", "item_j"])
+    reasons = terms.where(product > 0).groupBy("user_id", F.col("item_j").alias("item_id")).agg(F.min(F.struct((-product).alias("p"), "item_i")).alias("first"))
+    return best.join(reasons, ["user_id", "item_id"], "left").select(
+        "user_id", F.col("rank").cast("int").alias("rank"), "item_id", "score",
+        F.col("first")["item_i"].alias("because_item"), (-F.col("first")["p"]).alias("because_score"),
+    )
+
+
+def hits_among_new(ratings: DataFrame, new: DataFrame, k: int = 10) -> DataFrame:
+    """How many of the items that users newly rate were among their ``k`` recommendations.
+
+    ``ratings`` is the history, and ``new`` has ``user_id, item_id``. One row per user with history and a new
+    item: ``user_id, n_new, n_hits, first_hit``, the last being the best rank of a hit or null. Only
+    these users get recommendations.
+    """
+    known = ratings.select("user_id", "item_id").distinct()
+    fresh = new.select("user_id", "item_id").distinct().join(known, ["user_id", "item_id"], "left_anti")
+    fresh = reliable_checkpoint(fresh.join(known.select("user_id").distinct(), "user_id", "left_semi"))
+    top = top_unrated(ratings, k, users=fresh.select("user_id").distinct())
+    return fresh.join(top, ["user_id", "item_id"], "left").groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("n_new"), F.count("rank").alias("n_hits"), F.min("rank").alias("first_hit")
+    )
+
+
 # Join output rows per task when R is partitioned by user against a broadcast C.
 PRODUCT_ROWS_PER_TASK = 2_000_000
 
@@ -380,8 +423,8 @@ def _score_products(
     )
 
 
-def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None) -> DataFrame:
-    """For every user, the ``k`` best items they have not rated: ``user_id, rank, item_id, score``.
+def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:
+    """For every user, or for the given ``users``, the ``k`` best items they have not rated: ``user_id, rank, item_id, score``.
 
     Zero scores count. Most users have ``k`` positive unrated scores, which
     settle them. Only the remaining users are topped up, from their own
@@ -409,6 +452,9 @@ def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None)
         )
     r_enc = rating_sums(encoded).select("user_id", F.col("item_id").alias("item_i"), "r")
 
+    if users is not None:
+        r_enc = reliable_checkpoint(r_enc.join(broadcast_if_small(users.select("user_id")), "user_id", "left_semi"))
+
     unseen = _score_products(r_enc, c_enc).where(~F.col("seen"))
     best = reliable_checkpoint(rank_by_score(unseen.where(F.col("score") > 0).drop("seen"), k))
     settled = best.where(F.col("rank") == k).select("user_id")

@@ -248,6 +248,21 @@ def cluster_postings_from_files(
     report goes to ``<out>/report``. An existing output folder is refused, never replaced.
     """
     out = output_dir or scratch_path(spark, "cluster_from_files")
+    points = _points_from_lines(spark, tables_dir, out, strict, how, files, domains)
+    KM.cluster_report(points, how.fit(points)).write.mode("errorifexists").parquet(f"{out}/report")
+    return spark.read.parquet(f"{out}/report")
+
+
+def _points_from_lines(
+    spark: SparkSession,
+    tables_dir: str | None,
+    out: str,
+    strict: bool,
+    how: Clustering,
+    files: str | Sequence[str] | None,
+    domains: Sequence[str] | None,
+) -> DataFrame:
+    """The points of raw posting lines, whose invalid lines go to the new folder ``<out>/quarantine``."""
     lines = T.posting_lines(spark, tables_dir) if files is None else scan_lines(spark, files)
     if domains is None:
         listed = T.domains(spark, tables_dir)
@@ -255,9 +270,7 @@ def cluster_postings_from_files(
         listed = spark.createDataFrame(list(enumerate(domains)), "position int, domain string")
     quarantine_posting_lines(lines).write.mode("errorifexists").parquet(f"{out}/quarantine")
     postings = postings_of(parse_posting_lines(lines, strict=strict))
-    points = KM.prepare_points(PO.question_points(postings, listed, how.spread))
-    KM.cluster_report(points, how.fit(points)).write.mode("errorifexists").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/report")
+    return KM.prepare_points(PO.question_points(postings, listed, how.spread))
 
 
 def cluster_score_histogram(
@@ -302,6 +315,58 @@ def classify_new_questions(
     return KM.assign(PO.question_points(batch, T.domains(spark, tables_dir), how.spread), centroids)
 
 
+def compare_cluster_counts(
+    spark: SparkSession,
+    tables_dir: str | None = None,
+    output_dir: str | None = None,
+    counts: Sequence[int] = (15, 30, 45, 60),
+    how: Clustering = DEFAULT,
+    files: str | Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
+) -> DataFrame:
+    """How tightly fits with several cluster counts hold their points: ``k, n_rounds, n_clusters, spread``.
+
+    Helps to choose ``how.k``. Inputs and the quarantine of invalid lines are those of :func:`cluster_postings_from_files`.
+    """
+    points = _points_from_lines(spark, tables_dir, output_dir or scratch_path(spark, "cluster_counts"), False, how, files, domains)
+    rows = KM.compare_counts(points, counts, how.seed, how.eta, how.max_iter)
+    return spark.createDataFrame(rows, "k int, n_rounds int, n_clusters bigint, spread bigint")
+
+
+def save_fit(spark: SparkSession, tables_dir: str, fit_dir: str, how: Clustering = DEFAULT) -> None:
+    """Fit on ``postings`` and save ``cluster_id, cx, cy, size_fit, median_fit`` to the new folder ``fit_dir``.
+
+    A folder whose write was stopped has no ``_SUCCESS`` file and is never read as a fit.
+    """
+    points, centroids = _fitted(spark, tables_dir, how)
+    KM.sizes_and_medians(points, centroids, "fit").coalesce(1).write.parquet(fit_dir)
+
+
+def compare_export_to_saved_fit(
+    spark: SparkSession,
+    tables_dir: str,
+    fit_dir: str | None = None,
+    output_dir: str | None = None,
+    how: Clustering = DEFAULT,
+    files: str | Sequence[str] | None = None,
+    domains: Sequence[str] | None = None,
+) -> DataFrame:
+    """A new posting export by the clusters of a saved fit, beside the points that were fitted.
+
+    Returns ``cluster_id, cx, cy, size_fit, median_fit, size_new, median_new``, one row per saved centroid. With a
+    ``fit_dir`` that holds a complete fit, ``postings`` are not read; else the fit is made and saved first. The
+    export's inputs and quarantine are those of :func:`cluster_postings_from_files`.
+    """
+    fit_dir = fit_dir or scratch_path(spark, "cluster_fit")
+    if not path_exists(spark, f"{fit_dir}/_SUCCESS"):
+        save_fit(spark, tables_dir, fit_dir, how)
+    saved = spark.read.parquet(fit_dir)
+    centroids = [tuple(row) for row in saved.select("cluster_id", "cx", "cy").orderBy("cluster_id").collect()]  # one row per cluster
+    out = output_dir or scratch_path(spark, "cluster_export")
+    new = KM.sizes_and_medians(_points_from_lines(spark, tables_dir, out, False, how, files, domains), centroids, "new")
+    return saved.join(F.broadcast(new.drop("cx", "cy")), "cluster_id")
+
+
 # Expected-result SQL (DuckDB) for the plans above, over views named after the tables.
 _POSTINGS_CTE = """
 questions AS (SELECT * FROM postings WHERE posting_type = 1),

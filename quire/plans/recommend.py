@@ -7,6 +7,7 @@ definitions (``M``, ``R``, ``C`` and ``score``).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from quire.operators import ratings as R
 from quire.session import path_exists, reliable_checkpoint, scratch_path
 from quire.sources import tables as T
 from quire.sources.rating_lines import parse_rating_lines, quarantine_rating_lines
-from quire.sources.text_files import scan_lines
+from quire.sources.text_files import read_vectors, scan_lines, write_vectors
 from quire.streaming.ratings import cooccurrence_delta
 
 TOP_SIMILAR = 10
@@ -104,6 +105,40 @@ def recommend_top10_all_users(spark: SparkSession, tables_dir: str) -> DataFrame
     return R.top_unrated(T.ratings(spark, tables_dir), TOP_UNRATED)
 
 
+def explain_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each requested user's ten best new items with the rated item that speaks most for each of them.
+
+    Returns ``user_id, rank, item_id, score, because_item, because_score``.
+    """
+    return R.explain_recommendations(T.ratings(spark, tables_dir), T.rec_targets(spark, tables_dir), TOP_UNRATED)
+
+
+def evaluate_recommender(
+    spark: SparkSession, tables_dir: str, files: str | Sequence[str] | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """How many newly rated items the recommender had foreseen: ``user_id, n_new, n_hits, first_hit``.
+
+    Recommends from the saved ratings. New ratings come from the text ``files`` or folders, else from the table of
+    rating lines; invalid lines go to ``<out>/quarantine``, a new folder, with their reason.
+    """
+    out = output_dir or scratch_path(spark, "evaluate_recommender")
+    lines = T.rating_lines(spark, tables_dir) if files is None else scan_lines(spark, files)
+    quarantine_rating_lines(lines).write.parquet(f"{out}/quarantine")
+    return R.hits_among_new(T.ratings(spark, tables_dir), parse_rating_lines(lines), TOP_UNRATED)
+
+
+def user_vectors_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Save the vectors of all users, also those with free-text item ids, as text, and read them back.
+
+    One line per user goes to a new folder under ``output_dir``, which takes the place of those written
+    there before without removing them. Returns ``user_id, items, n_rows`` from the new lines alone.
+    """
+    path = f"{output_dir}/{uuid.uuid4().hex}" if output_dir else scratch_path(spark, "user_vectors")
+    every = T.ratings(spark, tables_dir).unionByName(T.table(spark, tables_dir, "coded_ratings", "user_id", "item_id", "rating"))
+    write_vectors(R.user_vectors(every), path)
+    return read_vectors(spark, path).withColumn("n_rows", F.size("items").cast("bigint"))
+
+
 def _write_ranked(ranked: DataFrame, path: str) -> None:
     """``item<TAB>score`` lines in rank order, one folder per user (``user_id=<id>``).
 
@@ -145,7 +180,7 @@ def recommend_from_files(
         targets = T.rec_targets(spark, tables_dir)
     else:
         targets = spark.createDataFrame([(u,) for u in users], "user_id bigint")
-    parsed = parse_rating_lines(lines, strict=strict).select("user_id", "item_id", "rating")
+    parsed = reliable_checkpoint(parse_rating_lines(lines, strict=strict).select("user_id", "item_id", "rating"))
     quarantine_rating_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
     ranked = reliable_checkpoint(R.recommend(parsed, targets))
     _write_ranked(ranked, f"{out}/ranked")
@@ -410,3 +445,48 @@ COOCCURRENCE_WITH_NEW_BATCH_SQL = (
     + _MATRIX_CTE.replace("FROM ratings", "FROM both_batches")
     + "\nSELECT item_i, item_j, n FROM c"
 )
+
+EXPLAIN_RECOMMENDATIONS_SQL = (
+    "WITH"
+    + _MATRIX_CTE
+    + """,
+wanted AS (SELECT DISTINCT user_id FROM rec_targets JOIN m USING (user_id)),
+terms AS (
+  SELECT w.user_id, cat.item_id, r.item_id AS item_i, r.r * c.n AS p
+  FROM wanted w CROSS JOIN catalog cat JOIN r ON r.user_id = w.user_id
+  LEFT JOIN c ON c.item_i = r.item_id AND c.item_j = cat.item_id
+  WHERE NOT EXISTS (SELECT 1 FROM m WHERE m.user_id = w.user_id AND m.item_id = cat.item_id)
+),
+best AS (
+  SELECT user_id, item_id, coalesce(sum(p), 0)::DOUBLE AS score,
+         row_number() OVER (PARTITION BY user_id ORDER BY coalesce(sum(p), 0) DESC, item_id) AS rank
+  FROM terms GROUP BY user_id, item_id
+),
+reasons AS (
+  SELECT user_id, item_id, item_i, p, row_number() OVER (PARTITION BY user_id, item_id ORDER BY p DESC, item_i) AS place
+  FROM terms WHERE p > 0
+)
+SELECT b.user_id, b.rank::INTEGER AS rank, b.item_id, b.score, s.item_i AS because_item, s.p::DOUBLE AS because_score
+FROM best b LEFT JOIN reasons s ON s.user_id = b.user_id AND s.item_id = b.item_id AND s.place = 1
+WHERE b.rank <= 10"""
+)
+
+EVALUATE_RECOMMENDER_SQL = (
+    "WITH"
+    + _RATING_LINES_CTE
+    + """,
+fresh AS (
+  SELECT DISTINCT CAST(f[1] AS BIGINT) AS user_id, f[2] AS item_id FROM checked WHERE reason IS NULL
+  EXCEPT SELECT user_id, item_id FROM ratings
+),
+top AS ("""
+    + RECOMMEND_TOP10_ALL_USERS_SQL
+    + """)
+SELECT f.user_id, count(*)::BIGINT AS n_new, count(t.rank)::BIGINT AS n_hits, min(t.rank)::INTEGER AS first_hit
+FROM fresh f LEFT JOIN top t ON t.user_id = f.user_id AND t.item_id = f.item_id
+WHERE f.user_id IN (SELECT user_id FROM ratings) GROUP BY f.user_id"""
+)
+
+USER_VECTORS_ROUNDTRIP_SQL = USER_VECTORS_SQL.replace(
+    "FROM ratings", "FROM (SELECT user_id, item_id, rating FROM ratings UNION ALL SELECT user_id, item_id, rating FROM coded_ratings)"
+)

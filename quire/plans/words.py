@@ -161,7 +161,7 @@ def saved_counts_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str
 # Expected-result SQL (DuckDB) for the plans above, over views named after the tables.
 # DuckDB lower-cases 'İ' (U+0130) to a bare 'i'; the full Unicode mapping used by the
 # jobs gives 'i' plus a combining dot above (U+0307), so the SQL spells that out.
-_TOKENS_CTE = r"""
+TOKENS_CTE = r"""
 stop AS (
   SELECT DISTINCT lower(replace(t, 'İ', 'i̇')) AS word
   FROM (SELECT unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS t FROM stopword_lines)
@@ -185,21 +185,21 @@ shared AS (
   SELECT word, least(n_a, n_b)::BIGINT AS n FROM tagged WHERE n_a > 0 AND n_b > 0
 )"""
 
-STOPWORD_SET_SQL = "WITH" + _TOKENS_CTE + "\nSELECT word FROM stop"
+STOPWORD_SET_SQL = "WITH" + TOKENS_CTE + "\nSELECT word FROM stop"
 
-WORD_COUNTS_SQL = "WITH" + _TOKENS_CTE + "\nSELECT corpus, word, count(*)::BIGINT AS n FROM tokens GROUP BY corpus, word"
+WORD_COUNTS_SQL = "WITH" + TOKENS_CTE + "\nSELECT corpus, word, count(*)::BIGINT AS n FROM tokens GROUP BY corpus, word"
 
-CONTENT_WORD_COUNTS_SQL = "WITH" + _TOKENS_CTE + "\nSELECT corpus, word, n FROM content"
+CONTENT_WORD_COUNTS_SQL = "WITH" + TOKENS_CTE + "\nSELECT corpus, word, n FROM content"
 
-TAGGED_WORD_COUNTS_SQL = "WITH" + _TOKENS_CTE + "\nSELECT word, n_a, n_b FROM tagged"
+TAGGED_WORD_COUNTS_SQL = "WITH" + TOKENS_CTE + "\nSELECT word, n_a, n_b FROM tagged"
 
-COMMON_WORD_COUNTS_SQL = "WITH" + _TOKENS_CTE + "\nSELECT word, n FROM shared"
+COMMON_WORD_COUNTS_SQL = "WITH" + TOKENS_CTE + "\nSELECT word, n FROM shared"
 
-TOP_SHARED_WORDS_SQL = "WITH" + _TOKENS_CTE + "\nSELECT word, n FROM shared ORDER BY n DESC, word LIMIT 15"
+TOP_SHARED_WORDS_SQL = "WITH" + TOKENS_CTE + "\nSELECT word, n FROM shared ORDER BY n DESC, word LIMIT 15"
 
 TOP_WORDS_PER_CORPUS_SQL = (
     "WITH"
-    + _TOKENS_CTE
+    + TOKENS_CTE
     + """
 SELECT corpus, rank::INTEGER AS rank, word, n FROM (
   SELECT corpus, word, n, row_number() OVER (PARTITION BY corpus ORDER BY n DESC, word) AS rank
@@ -209,7 +209,7 @@ SELECT corpus, rank::INTEGER AS rank, word, n FROM (
 
 LINE_TOKEN_COUNTS_SQL = (
     "WITH"
-    + _TOKENS_CTE
+    + TOKENS_CTE
     + """
 SELECT l.line_id,
        coalesce(c.n_tokens, 0)::BIGINT AS n_tokens,
@@ -224,7 +224,7 @@ LEFT JOIN (
 
 VOCABULARY_OVERLAP_SQL = (
     "WITH"
-    + _TOKENS_CTE
+    + TOKENS_CTE
     + """
 SELECT count(*) FILTER (WHERE n_a > 0 AND n_b > 0)::BIGINT AS n_shared,
        count(*) FILTER (WHERE n_a > 0 AND n_b = 0)::BIGINT AS n_only_a,
@@ -243,7 +243,7 @@ def distinctive_words(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> D
 
 DISTINCTIVE_WORDS_SQL = (
     "WITH"
-    + _TOKENS_CTE
+    + TOKENS_CTE
     + """,
 totals AS (SELECT sum(n_a) AS ta, sum(n_b) AS tb FROM tagged),
 scored AS (

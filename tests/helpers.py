@@ -16,6 +16,8 @@ TABLES = (
     "postings",
     "posting_lines",
     "domains",
+    "corpus_files",
+    "coded_ratings",
 )
 
 

@@ -13,6 +13,7 @@ use a heap, since scanning them again for every merge would take quadratic time.
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import json
 import os
@@ -23,7 +24,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
 from quire.llm.batches import measure_texts
@@ -37,7 +37,7 @@ MARK = "\ue000"
 _NONE = np.iinfo(np.int32).max
 _SLOTS = 1 << 18
 
-FIELDS = "n_tokens bigint, ids binary, decoded string"
+RESULTS = {"n_tokens": "bigint", "ids": "binary", "decoded": "string", "ids_sha256": "string", "decoded_sha256": "string"}
 
 
 def byte_symbols() -> list[str]:
@@ -277,11 +277,14 @@ def read_vocabulary(path: str | None = None) -> str:
         return file.read()
 
 
-def encode_and_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encode every text and decode its ids: ``key``, ``n_tokens``, ``ids`` and the ``decoded`` text.
+def encode_and_decode(
+    docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", results: Sequence[str] = ("n_tokens", "ids", "decoded")
+) -> DataFrame:
+    """Encode every text and decode its ids: ``key`` and the chosen ``results``, names from :data:`RESULTS`.
 
-    ``ids`` holds little-endian unsigned 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them.
-    ``vocabulary`` is the content of a vocabulary file; executors get it from the
+    ``ids`` holds little-endian unsigned 32-bit integers, as ``numpy.frombuffer(ids, "<u4")`` reads them; ``decoded``
+    is the text they decode to. Both also come as SHA-256 digests in lower-case hexadecimal, for those who only
+    compare. ``vocabulary`` is the content of a vocabulary file; executors get it from the
     driver, so they need no such file. A null text counts as empty: no tokens and
     an empty decoded text. Rows are encoded one by one: repeated keys give
     repeated rows, and other columns of ``docs`` don't matter.
@@ -293,18 +296,21 @@ def encode_and_decode(docs: DataFrame, vocabulary: str, key: str = "doc_id", tex
 
         def measure(texts: list[bytes]) -> list[tuple]:
             encoded = encoder.encode(texts)
-            return [(len(ids) // 4, ids, text) for ids, text in zip(encoded, encoder.decode(encoded))]
+            decoded = encoder.decode(encoded)
+            found = {
+                "n_tokens": lambda: [len(ids) // 4 for ids in encoded],
+                "ids": lambda: encoded,
+                "decoded": lambda: decoded,
+                "ids_sha256": lambda: [hashlib.sha256(ids).hexdigest() for ids in encoded],
+                "decoded_sha256": lambda: [hashlib.sha256(text.encode()).hexdigest() for text in decoded],
+            }
+            return list(zip(*(found[name]() for name in results)))
 
         return measure
 
-    return measure_texts(docs, [key], text, FIELDS, start)
-
-
-def with_digests(encoded: DataFrame) -> DataFrame:
-    """``encoded`` plus the SHA-256 digests of the ids and of the decoded text, in lower-case hexadecimal."""
-    return encoded.withColumns({"ids_sha256": F.sha2("ids", 256), "decoded_sha256": F.sha2(F.col("decoded").cast("binary"), 256)})
+    return measure_texts(docs, [key], text, ", ".join(f"{name} {RESULTS[name]}" for name in results), start)
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of tokens and digests of the ids and the decoded text of every document."""
-    return with_digests(encode_and_decode(table(spark, tables_dir, "documents"), read_vocabulary())).drop("ids", "decoded")
+    return encode_and_decode(table(spark, tables_dir, "documents"), read_vocabulary(), results=("n_tokens", "ids_sha256", "decoded_sha256"))

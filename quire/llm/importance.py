@@ -17,6 +17,8 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +78,17 @@ def weigh(docs: DataFrame, keys: list[str], text: str, log_ratios: np.ndarray) -
     return measure_texts(docs, keys, text, "log_weight double", start)
 
 
+def log_weight(text: Column, log_ratios: Broadcast) -> Column:
+    """The sum of the log ratios of all n-grams of a text, of which nothing else goes through Python."""
+
+    @F.arrow_udf("double")
+    def weight(texts: pa.Array) -> pa.Array:
+        ratios = log_ratios.value
+        return pa.array([float(sum(ratios[b].sum() for b in _features(t.as_py() or b""))) for t in texts], pa.float64())
+
+    return weight(text.cast("binary"))
+
+
 def gumbel(*seeds: Column) -> Column:
     """A number drawn from the standard Gumbel distribution, always the same for the same ``seeds``."""
     uniform = (F.pmod(F.xxhash64(F.lit("gumbel"), *seeds), F.lit(1 << 52)) + 0.5) / float(1 << 52)
@@ -138,7 +151,8 @@ def of_good_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     log_ratios = fit_log_ratios(docs, labels, key, text)
     rows = docs.select(as_one(docs).alias("row"), F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text"))
     drawn = saved(with_draw(weigh(rows, ["key"], "text", log_ratios), F.col("key")), "document-weights")
-    again = with_draw(weigh(rows, ["row", "key"], "text", log_ratios), F.col("key"))
+    ratios = docs.sparkSession.sparkContext.broadcast(log_ratios)
+    again = with_draw(rows.select("row", "key", log_weight(F.col("text"), ratios).alias("log_weight")), F.col("key"))
     return again.where(F.col("draw") >= least_draw(drawn)).select("row.*")
 
 

@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from quire.llm import bpe
-from quire.llm.bpe import Encoder, encode_and_decode, read_vocabulary, with_digests
+from quire.llm.bpe import Encoder, RESULTS, encode_and_decode, read_vocabulary
 from tests.llm.rows import ODD_TEXTS, documents
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
@@ -31,7 +31,7 @@ def encoder(vocabulary):
 
 
 @settings(max_examples=400, deadline=None)
-@given(text=st.text(st.one_of(st.sampled_from("aeiounstr'.,!? \n\tAEİéé ​ \x1c\x85<|>"), st.characters(exclude_categories=["Cs"])), max_size=60))
+@given(text=st.text(st.one_of(st.sampled_from("aeiounstr'.,!? \n\t\ue000AEİéé ​ \x1c\x85<|>"), st.characters(exclude_categories=["Cs"])), max_size=60))
 def test_ids_and_text_equal_those_of_the_library(encoder, library, text):
     ids = library.encode(text, add_special_tokens=False).ids
     raw = encoder.encode([text.encode()])[0]
@@ -40,7 +40,7 @@ def test_ids_and_text_equal_those_of_the_library(encoder, library, text):
 
 
 def test_ids_text_and_digests_of_odd_texts(spark, vocabulary, library):
-    got = {r["doc_id"]: tuple(r)[1:] for r in with_digests(encode_and_decode(documents(spark), vocabulary)).collect()}
+    got = {r["doc_id"]: tuple(r)[1:] for r in encode_and_decode(documents(spark), vocabulary, results=[*RESULTS]).collect()}
     for i, text in enumerate(ODD_TEXTS):
         ids = library.encode(text or "", add_special_tokens=False).ids
         decoded = library.decode(ids, skip_special_tokens=False)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quire.llm.bpe import encode_and_decode, read_vocabulary, with_digests
+from quire.llm.bpe import encode_and_decode, read_vocabulary
 from quire.llm.exact_duplicates import without_exact_duplicates
 from quire.llm.importance import of_good_quality, quality_targets
 from quire.llm.mixing import mixed
@@ -39,7 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document and their number, with digests of the ids and of the text they decode to."""
-    return with_digests(encode_and_decode(docs, read_vocabulary())).drop("decoded")
+    return encode_and_decode(docs, read_vocabulary(), results=("n_tokens", "ids", "ids_sha256", "decoded_sha256"))
 
 
 STAGES = [
@@ -52,7 +52,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages on the documents of a folder of tables; what each of them returns is written and read again."""
+    """All stages on the documents of a folder of tables; what each of them returns is written and read again.
+
+    Null, empty and blank texts pass as one empty text, which is never mixed in, as it has no words. Repeated
+    rows count as exact duplicates. Without documents there are no rows. Further columns don't matter.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")

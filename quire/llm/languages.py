@@ -31,7 +31,10 @@ PER_LANGUAGE = 5_000  # texts that the model of a language is fitted on, about,
 BORROWED = 5.0  # pages that the level above a host, domain or suffix counts for
 UNKNOWN = "und"
 
-NOT_TEXT = re.compile(rb"<!--.*?-->|<(script|style|noscript|template)\b.*?</\1\s*>|<[^>]*>", re.S | re.I)
+# What is never closed reaches to the end of the page, as browsers have it. Each byte is thus passed only once.
+NOT_TEXT = re.compile(
+    rb"<!--.*?(?:-->|\Z)|<(script|style|noscript|template)\b.*?(?:</\1\s*>|\Z)|<[a-z/!?][^>]*(?:>|\Z)", re.S | re.I
+)
 DECLARED = re.compile(rb"<html\b[^>]*?\blang\s*=\s*[\"']?\s*([a-zA-Z]{2,3})\b", re.I)
 
 

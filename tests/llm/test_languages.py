@@ -1,6 +1,9 @@
 import random
+import time
 
-from quire.llm.languages import UNKNOWN, fit_languages, identify_languages
+import pytest
+
+from quire.llm.languages import UNKNOWN, fit_languages, identify_languages, visible_text
 
 SYLLABLES = {"aa": ["ka", "lo", "mi", "ra"], "bb": ["sch", "un", "ge", "tz"], "cc": ["eau", "ou", "que", "oi"]}
 
@@ -54,3 +57,14 @@ def test_nothing_known(spark):
     pages = spark.createDataFrame([(1, "http://a.b/", "<p>x</p>")], "page_id bigint, url string, html string")
     assert [r["lang"] for r in identify_languages(pages, languages, model).collect()] == [UNKNOWN]
     assert identify_languages(pages.limit(0), languages, model).collect() == []
+
+
+@pytest.mark.parametrize("opening", [b"<!-- ", b"<script> ", b"<b ", b"< ", b"<!-- <style> "])
+def test_a_long_page_of_unclosed_markup(opening):
+    started = time.process_time()
+    visible_text(b"<p>before</p>" + opening * (1_000_000 // len(opening)))
+    assert time.process_time() - started < 2
+
+
+def test_unclosed_markup_hides_the_rest():
+    assert visible_text(b"a<!-- b --> c <i>d</i> 1 < 2 <script>x</script>e<style> f").split() == [b"a", b"c", b"d", b"1", b"<", b"2", b"e"]

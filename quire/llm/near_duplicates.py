@@ -85,11 +85,13 @@ def _band_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c.reshape(-1).view(np.int64)) for c in columns], names=["band", "next", "class"])
 
 
-def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs of classes with an equal band, from rows in the order of bands.
 
-    Members of groups in which not all are paired with each other are also paired with themselves.
+    Members of groups in which not all are paired with each other are also paired with themselves,
+    and so are those of the first and the last group, which may go on in another partition.
     """
+    edge = None  # the first group's band
     bands, classes, starts = (np.zeros(0, np.int64) for _ in range(3))  # the last rows of the batch before
     for batch in batches:
         before = len(bands)
@@ -104,7 +106,9 @@ def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             same = bands == bands[0]
             leaders[same], position[same] = starts[0], position[same] + starts[1]
         fresh = place >= before
-        found = []
+        edge = bands[0] if edge is None and len(bands) else edge
+        rows = np.flatnonzero(fresh & (bands == edge)) if edge is not None else place
+        found = [(classes[rows], classes[rows])]
         for back in range(1, ALL_PAIRS):
             rows = np.flatnonzero(fresh & (position >= back) & (position < ALL_PAIRS))
             found.append((classes[rows - back], classes[rows]))
@@ -117,13 +121,15 @@ def _pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         keep = max(len(bands) - ALL_PAIRS, 0)
         starts = np.array([leaders[keep], position[keep]]) if len(bands) else starts
         bands, classes = bands[keep:], classes[keep:]
+    last = pa.array(classes[bands == bands[-1:]] if len(bands) else classes)
+    yield pa.RecordBatch.from_arrays([last, last], names=["a", "b"])
 
 
 def candidate_pairs(classes: DataFrame) -> DataFrame:
     """Pairs ``a`` < ``b`` of classes that share a band, and ``a`` = ``b`` for those not paired with all that do."""
     rows = classes.select("class", "bands").mapInArrow(_band_values, "band bigint, next bigint, class bigint")
     ordered = rows.repartitionByRange("band", "next").sortWithinPartitions("band", "next", "class")
-    return ordered.select("band", "class").mapInArrow(_pair_neighbours, "a bigint, b bigint").distinct()
+    return ordered.select("band", "class").mapInArrow(pair_neighbours, "a bigint, b bigint").distinct()
 
 
 def estimated_similarity(a: str, b: str) -> Column:
@@ -154,7 +160,7 @@ def with_both(pairs: DataFrame, facts: DataFrame, fact: str) -> DataFrame:
     return pairs
 
 
-def _packed(elements: np.ndarray) -> bytes:
+def packed(elements: np.ndarray) -> bytes:
     """The first bytes of each 64-bit number, the most significant ones first."""
     return elements.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :ELEMENT_BYTES].tobytes()
 
@@ -235,7 +241,7 @@ def linked_classes(docs: DataFrame, key: str, text: str, classes: DataFrame) ->
 
         def full_set(text: bytes) -> tuple:
             elements = shingle_set(text, words)
-            return class_of(elements), _packed(elements)
+            return class_of(elements), packed(elements)
 
         return lambda texts: [full_set(t) for t in texts]
 
@@ -287,18 +293,18 @@ def _places(elements: np.ndarray) -> np.ndarray:
     return (elements >> np.uint64(64 - RARITY_BITS)).astype(np.int64)
 
 
-def rarest_shingles(elements: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int]:
-    """The shingles of a set of which a similar set must hold one, rarest first, and how many do if that set is no smaller.
+def rarest_shingles(elements: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a set of which a similar set must hold one, rarest first, and each one's reach.
 
-    All sets are put in the same order. Two similar sets of n and m >= n shingles share at least
-    2tn / (1 + t) and tm of them, where t is the least similarity. So they share one that is neither
-    among the last 2tn / (1 + t) - 1 of the smaller set nor among the last tm - 1 of the larger one.
+    All sets are put in the same order. If the first shingle that two sets share stands at place i of
+    one with n shingles, they share n - i at most. So the other one can only be similar with up to
+    (n - i) (1 + t) / t - n shingles, where t is the least similarity: this is the reach. It is too
+    short for any similar set from some place on, and those shingles are left out.
     """
     n = len(elements)
-    ordered = elements[np.lexsort((elements, frequency[_places(elements)]))]
-    of_larger = n + 1 + (-LEAST_PERCENT * n // 100)
-    of_smaller = n + 1 + (-2 * LEAST_PERCENT * n // (100 + LEAST_PERCENT))
-    return ordered[:of_larger], of_smaller
+    reach = (100 + LEAST_PERCENT) * (n - np.arange(n)) // LEAST_PERCENT - n
+    reach = reach[100 * reach >= LEAST_PERCENT * n]
+    return elements[np.lexsort((elements, frequency[_places(elements)]))][: len(reach)], reach
 
 
 def groups_that_meet(members: DataFrame) -> DataFrame:
@@ -315,21 +321,22 @@ def groups_that_meet(members: DataFrame) -> DataFrame:
                 part = batch.slice(at, 1000)
                 sets = [_unpacked(raw.as_py()) for raw in part.column(1)]
                 found = [rarest_shingles(elements, shared.value) for elements in sets]
-                lengths = [len(ordered) for ordered, _ in found]
+                lengths = [len(reach) for _, reach in found]
                 columns = [
                     np.concatenate([ordered for ordered, _ in found]).view(np.int64),
                     np.repeat(part.column(0).to_numpy(), lengths),
                     np.repeat([len(elements) for elements in sets], lengths),
-                    np.concatenate([np.arange(len(ordered)) < n for ordered, n in found]),
+                    np.concatenate([reach for _, reach in found]),
                 ]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "root", "size", "as_smaller"])
-
-    rows = members.select("root", "elements").mapInArrow(rarest, "shingle bigint, root bigint, size bigint, as_smaller boolean")
-    sizes = [F.min(F.when(F.col("as_smaller"), F.col("size"))).alias("least"), F.max("size").alias("most")]
-    met = saved(rows.groupBy("shingle", "root").agg(*sizes), "rarest-shingles")
-    smaller = met.where("least is not null").select("shingle", F.col("root").alias("a"), "least")
-    larger = met.select("shingle", F.col("root").alias("b"), "most")
-    near = smaller.join(larger, "shingle").where("a != b and least <= most")
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["shingle", "root", "size", "reach"])
+
+    rows = members.select("root", "elements").mapInArrow(rarest, "shingle bigint, root bigint, size bigint, reach bigint")
+    as_smaller = F.min(F.when(F.col("size") <= F.col("reach"), F.col("size"))).alias("as_smaller")
+    bounds = [as_smaller, F.min("size").alias("least"), F.max("size").alias("most"), F.max("reach").alias("reach")]
+    met = saved(rows.groupBy("shingle", "root").agg(*bounds), "rarest-shingles")
+    smaller = met.where("as_smaller is not null").select("shingle", F.col("root").alias("a"), "as_smaller", F.col("reach").alias("reach_a"))
+    larger = met.select("shingle", F.col("root").alias("b"), "least", F.least("most", "reach").alias("limit"))
+    near = smaller.join(larger, "shingle").where("a != b and as_smaller <= limit and least <= reach_a")
     return near.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 

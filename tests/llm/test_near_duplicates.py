@@ -1,9 +1,19 @@
 import random
 import string
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from quire.llm.near_duplicates import components, near_duplicates, one_set_per_class, without_near_duplicates
+from quire.llm.near_duplicates import (
+    components,
+    groups_that_meet,
+    near_duplicates,
+    one_set_per_class,
+    packed,
+    pair_neighbours,
+    without_near_duplicates,
+)
 from tests.llm.rows import ODD_TEXTS, documents, split, words
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -72,6 +82,34 @@ def test_pairs_among_texts_that_share_a_long_passage(spark):
     assert got == {i: c for i, (_, c) in enumerate(wanted)}
 
 
+def pairs_in(bands, classes, rows_per_batch):
+    table = pa.table({"band": pa.array(bands, pa.int64()), "class": pa.array(classes, pa.int64())})
+    found = pa.Table.from_batches(pair_neighbours(iter(table.to_batches(rows_per_batch))))
+    return set(zip(found.column("a").to_pylist(), found.column("b").to_pylist()))
+
+
+def test_groups_cut_at_a_partition_border_are_marked():
+    for size in (1, 2, 5, 8, 9, 30):
+        for rows_per_batch in (1, 3, 100):
+            group = list(range(size))
+            before = pairs_in([1] * 3 + [2, 2] + [7] * size, [100, 101, 102, 103, 104, *group], rows_per_batch)
+            after = pairs_in([7] * size + [8, 8, 9], [*group, 103, 104, 105], rows_per_batch)
+            for found in (before, after):
+                assert {(c, c) for c in group} <= found
+                assert (103, 104) in found and (103, 103) not in found
+    assert pairs_in([], [], 1) == set()
+
+
+def test_texts_that_only_share_a_licence_do_not_meet(spark):
+    rng = np.random.default_rng(4)
+    licence = rng.integers(1 << 63, size=900, dtype=np.uint64)
+    sizes = [1000] * 60 + [1190] * 60  # similarity 0.82 among the small ones, 0.70 between both kinds, 0.61 among the large ones
+    own = [rng.integers(1 << 63, size=n - 900, dtype=np.uint64) for n in sizes]
+    sets = [(i, i // 60 * (i - 59), bytearray(packed(np.unique(np.concatenate([licence, o]))))) for i, o in enumerate(own)]
+    members = spark.createDataFrame(sets, "class bigint, root bigint, elements binary")
+    assert groups_that_meet(members).count() == 0
+
+
 def test_rows_that_stay(spark):
     texts = corpus()[:150]
     docs = documents(spark, texts).withColumns({"_word": F.lit(1), "row": F.lit("x"), "class": F.lit(0)})

@@ -8,7 +8,8 @@ smoothed over the order in which paths appear, multiplied, and held against a
 threshold. The element that holds the chosen paths is the article, and all of
 its blocks are returned, short ones too, except elements that are never prose.
 An element that looks like a menu or a form by its tag or name, but holds the article
-or most of the page's prose, is only a wrapper and counts as any other.
+or most of the page's prose, is only a wrapper and counts as any other. Where no
+element is marked as the article, blocks of nothing but links go too, unless their path is chosen.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,10 +41,19 @@ INLINE = frozenset(
 )
 # Words in the class, id or role of an element that is apart from the article.
 APART_NAMES = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus"
-    " footer gdpr masthead menu modal nav navbar navigation newsletter notice notification pagination popup"
-    " promo promoted promotion related replies reply respond share sharing sidebar signup social sponsor sponsored"
-    " subscribe subscription toolbar widget complementary contentinfo search".split()
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comments contentinfo cookie cookies disqus footer gdpr"
+    " masthead nav navbar newsletter pagination popup promo sidebar signup sponsored".split()
+)
+# Words that say so only if no word for some content stands beside them: a share-bar is apart, a share-price is not.
+UNSURE_NAMES = frozenset(
+    "banner comment complementary consent menu modal navigation notice notification promoted promotion related replies"
+    " reply respond search share sharing social sponsor subscribe subscription toolbar widget".split()
+)
+# Words for the place or form of an element, not for its content.
+LAYOUT_NAMES = frozenset(
+    "area articles bar block body bottom box btn button buttons col column container content fixed form global group icons inner"
+    " item items left links list main media outer page panel posts primary right row secondary section site sticky thread"
+    " top wrap wrapper".split()
 )
 # An open element that the start of another one ends, as long as no element of the third kind is between them.
 CLOSES = {
@@ -55,8 +66,11 @@ CLOSES = {
     "option": ({"option"}, {"select"}),
 }
 TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)")
+# The rest of a tag; its end doesn't stand in a quoted value.
+ATTRIBUTES = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+>")
 ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+LETTER = re.compile(r"\w")
 PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 # Elements that hold one block of an article, and never the article.
 LEAVES = INLINE | frozenset("p li dt dd td th tr tbody pre blockquote ul ol dl h1 h2 h3 h4 h5 h6 figure figcaption".split())
@@ -79,15 +93,20 @@ class Element:
 
 
 class Page:
-    """A page as elements in the order of their start tags, and blocks of decoded text with the element around each."""
+    """A page as elements in the order of their start tags, and blocks of decoded text with the element around each.
+
+    ``only_links`` holds the numbers of the blocks without a letter outside links.
+    """
 
     def __init__(self, markup: str):
         self.elements = [Element("", -1, 0, False)]
         self.blocks: list[tuple[int, str]] = []
+        self.only_links: set[int] = set()
         self._paths: dict[tuple[int, str], int] = {}
         self._open = [0]
         self._n_open: Counter[str] = Counter()
         self._text: list[str] = []
+        self._outside_links = False
         self._read(markup)
 
     def _tag(self, depth: int) -> str:
@@ -101,7 +120,10 @@ class Page:
                 depth = len(self._open) - 1
                 while self._tag(depth) in INLINE:
                     depth -= 1
+                if not self._outside_links:
+                    self.only_links.add(len(self.blocks))
                 self.blocks.append((self._open[depth], block))
+            self._outside_links = False
 
     def _close_to(self, depth: int) -> None:
         while len(self._open) > depth:
@@ -116,6 +138,8 @@ class Page:
             if start < 0:
                 start = size
             self._text.append(markup[at:start])
+            if not self._outside_links and not self._n_open["a"]:
+                self._outside_links = LETTER.search(html.unescape(markup[at:start])) is not None
             if start == size:
                 break
             if markup.startswith(("<!", "<?"), start):
@@ -128,11 +152,10 @@ class Page:
                 self._text.append("&lt;")
                 at = start + 1
                 continue
-            end = markup.find(">", start)
-            if end >= 0 and markup.count('"', start, end) % 2:  # this one stands inside an attribute's value
-                end = markup.find(">", markup.find('"', end) + 1) if markup.find('"', end) >= 0 else end
-            if end < 0:
+            rest = ATTRIBUTES.match(markup, found.end())
+            if not rest:
                 break
+            end = rest.end() - 1
             tag, at = found[2].lower(), end + 1
             if found[1]:
                 self._end(tag)
@@ -179,7 +202,8 @@ class Page:
         path = above.path if tag in INLINE else self._paths.setdefault((above.path, tag), len(self._paths) + 1)
         self._open.append(len(self.elements))
         self._n_open[tag] += 1
-        self.elements.append(Element(tag, parent, path, _is_apart(tag, attributes)))
+        apart = _is_apart(tag, attributes) or (not self._n_open["article"] + self._n_open["main"] and _is_page_header(tag, above.tag, attributes))
+        self.elements.append(Element(tag, parent, path, apart))
 
 
 def _is_apart(tag: str, attributes: str) -> bool:
@@ -188,8 +212,24 @@ def _is_apart(tag: str, attributes: str) -> bool:
         return True
     if tag in ("html", "body", "article", "main"):
         return False
-    values = (next(x for x in found.groups() if x is not None) for found in ATTRIBUTE.finditer(attributes))
-    return any(part.lower() in APART_NAMES for value in values for part in NAME_PART.findall(value))
+    for parts in _names(attributes):
+        if parts & APART_NAMES or (parts & UNSURE_NAMES and parts <= UNSURE_NAMES | LAYOUT_NAMES):
+            return True
+    return False
+
+
+def _is_page_header(tag: str, parent: str, attributes: str) -> bool:
+    """Whether an element outside the marked article heads the whole page, by its place, class, id or role."""
+    if tag == "header" and parent in ("", "html", "body"):
+        return True
+    return tag not in HEADINGS and any("header" in parts and parts <= LAYOUT_NAMES | {"header"} for parts in _names(attributes))
+
+
+def _names(attributes: str) -> Iterator[set[str]]:
+    """The words of each class, id and role, in lower case."""
+    for found in ATTRIBUTE.finditer(attributes):
+        for name in (found[1] or found[2] or found[3] or "").split():
+            yield {part.lower() for part in NAME_PART.findall(name)}
 
 
 def path_scores(blocks: list[tuple[int, str]]) -> dict[int, float]:
@@ -244,6 +284,7 @@ def main_text(markup: str) -> str:
     page = Page(markup)
     set_apart(page)
     elements = page.elements
+    of_links = [i in page.only_links for i, (at, _) in enumerate(page.blocks) if not elements[at].apart]
     blocks = [(at, block) for at, block in page.blocks if not elements[at].apart]
     if not blocks:
         return ""
@@ -265,6 +306,9 @@ def main_text(markup: str) -> str:
     while not marked and first and elements[blocks[first - 1][0]].tag in HEADINGS:  # headings directly before it belong to it
         first -= 1
         inside[blocks[first][0]] = True
+    if not marked:
+        menus = [links and scores[elements[at].path] < threshold and elements[at].tag not in HEADINGS for links, (at, _) in zip(of_links, blocks)]
+        blocks = [block for is_menu, block in zip(menus, blocks) if not is_menu]
     return "\n".join(block for at, block in blocks if inside[at])
 
 

@@ -49,3 +49,26 @@ def test_article_without_article_element_is_whole():
     page = f"<body><div>{menu}</div><div id=post><h1>Title</h1><div class=lead>{lead}</div><div class=text>{PROSE}</div></div></body>"
     assert main_text(page) == f"Title\n{lead}\n{PLAIN}"
     assert main_text(f"<body><div>{menu}</div><h1>Title</h1><div>{PROSE}</div></body>") == f"Title\n{PLAIN}"
+
+
+def test_page_headers_and_menus_without_any_mark_go():
+    menu = "<ul><li><a href=x>One</a> | <li><a href=y>Two</a></ul>"
+    for header in ("<header><h2>A site, for all.</h2></header>", "<div id=header><p>A site, for all.</p></div>", '<div class="site-header top">Site</div>'):
+        assert main_text(f"<body>{header}{menu}<h1>Title</h1>{PROSE}</body>") == f"Title\n{PLAIN}"
+        assert main_text(f"<body>{header}<div>{menu}<h1><a href=z>Title</a></h1>{PROSE}</div></body>") == f"Title\n{PLAIN}"
+    for tag in ("article", "main"):
+        assert main_text(f"<body>{menu}<{tag}><header><h1>Title</h1></header>{PROSE}</{tag}></body>") == f"Title\n{PLAIN}"
+    assert main_text(f"<body><div><header class=post-header><h1>Title</h1></header>{PROSE}</div></body>") == f"Title\n{PLAIN}"
+
+
+def test_ends_of_tags_in_quoted_values():
+    for attribute in ("title='a>b'", 'title="a>b"', "title = 'say \">\"'", "title=\"it's >\"", "title=don't", "title", "a=b=c"):
+        assert main_text(f"<article><p {attribute}>One, two.</p><p>Three.</p></article>") == "One, two.\nThree."
+    assert main_text("<article><p title='a>One, two.</p></article>") == "One, two."
+
+
+def test_names_of_content_are_no_notices():
+    for name in ("notice-period", "share-price", "searchParty", "social_history", "menu-of-the-day"):
+        assert main_text(f"<article>{PROSE}<div class={name}>Three months</div></article>") == f"{PLAIN}\nThree months"
+    for name in ("notice", "share-buttons", "'x top-notice'", "relatedPosts", "ad-slot", "cookie-consent", "comment-list"):
+        assert main_text(f"<article>{PROSE}<div class={name}>Three months</div></article>") == PLAIN

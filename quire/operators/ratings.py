@@ -423,11 +423,43 @@ def _score_products(
     )
 
 
-def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None, users: DataFrame | None = None) -> DataFrame:
+def _best_unrated(r: DataFrame, c_rows: DataFrame, k: int) -> DataFrame:
+    """Each user's ``k`` best unrated items with a score above 0: ``user_id, item_id, score, rank``."""
+    unseen = _score_products(r, c_rows).where(~F.col("seen") & (F.col("score") > 0))
+    return reliable_checkpoint(rank_by_score(unseen.drop("seen"), k))
+
+
+def best_by_bounds(r: DataFrame, c_rows: DataFrame, k: int, head_items: int) -> DataFrame:
+    """The rows of :func:`_best_unrated`, with most of the product left out.
+
+    The ``head_items`` items with the largest columns of ``C`` are scored first. No other unrated
+    item ``j`` can score above ``Σ_i max(R(u, i), 0) · max_j C(i, j)``, so a user whose ``k``-th
+    score is above that bound is done. Only the others' rows meet all of ``C``. Both inputs are
+    read several times and should be saved.
+    """
+    weights = c_rows.groupBy("item_j").agg(F.sum("n").alias("_w"))
+    head = F.broadcast(reliable_checkpoint(weights.orderBy(F.col("_w").desc(), "item_j").limit(head_items).select("item_j")))
+    first = _best_unrated(r, c_rows.join(head, "item_j", "left_semi"), k)
+
+    # A rated item is never recommended, so the diagonal doesn't count.
+    others = c_rows.where("item_i != item_j").join(head, "item_j", "left_anti").groupBy("item_i").agg(F.max("n").alias("_most"))
+    term = F.greatest("r", F.lit(0.0)) * F.coalesce("_most", F.lit(0))
+    bounds = r.join(others, "item_i", "left").groupBy("user_id").agg(F.sum(term).alias("_bound"))
+    # The margin covers sums of fractions that are rounded in another order.
+    done = first.where(F.col("rank") == k).join(bounds, "user_id").where(F.col("score") > F.col("_bound") * (1 + 1e-9))
+    done = reliable_checkpoint(done.select("user_id"))
+    rest = reliable_checkpoint(r.join(done, "user_id", "left_anti"))
+    return first.join(done, "user_id", "left_semi").unionByName(_best_unrated(rest, c_rows, k))
+
+
+def top_unrated(
+    ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None, users: DataFrame | None = None, head_items: int = 200
+) -> DataFrame:
     """For every user, or for the given ``users``, the ``k`` best items they have not rated: ``user_id, rank, item_id, score``.
 
     Zero scores count. Most users have ``k`` positive unrated scores, which
-    settle them. Only the remaining users are topped up, from their own
+    settle them, and most of these come from the ``head_items`` most co-rated items (see
+    :func:`best_by_bounds`; their number changes the speed, not the result). Only the remaining users are topped up, from their own
     recomputed scores: with negative ones and with zero-score items in item-id
     order, found exactly without pairing any user with the whole catalog —
     a user's first ``k`` zero-score items lie among the first ``k + e``
@@ -453,10 +485,10 @@ def top_unrated(ratings: DataFrame, k: int = 10, cooc: DataFrame | None = None,
     r_enc = rating_sums(encoded).select("user_id", F.col("item_id").alias("item_i"), "r")
 
     if users is not None:
-        r_enc = reliable_checkpoint(r_enc.join(broadcast_if_small(users.select("user_id")), "user_id", "left_semi"))
+        r_enc = r_enc.join(broadcast_if_small(users.select("user_id")), "user_id", "left_semi")
+    r_enc = reliable_checkpoint(r_enc)
 
-    unseen = _score_products(r_enc, c_enc).where(~F.col("seen"))
-    best = reliable_checkpoint(rank_by_score(unseen.where(F.col("score") > 0).drop("seen"), k))
+    best = best_by_bounds(r_enc, c_enc, k, head_items)
     settled = best.where(F.col("rank") == k).select("user_id")
     needy = r_enc.select("user_id").distinct().join(settled, "user_id", "left_anti")
     needy_r = r_enc.join(broadcast_if_small(needy), "user_id", "left_semi")

@@ -1,5 +1,7 @@
 """Recommender: small built examples, properties, and agreement with the expected-result SQL."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -207,3 +209,21 @@ def test_heavy_users_are_split_when_counts_are_paired(spark):
     right = spark.createDataFrame([(1, f"b{i}", 3) for i in range(5)] + [(3, "b0", 1)], "user_id int, item_id string, m bigint")
     got = bag(R.paired_by_user(left, right, block=2).collect())
     assert got == bag([(f"a{i}", f"b{j}", 6) for i in range(9) for j in range(5)])
+
+
+def test_best_items_do_not_depend_on_how_many_are_scored_first(spark):
+    rng = random.Random(5)
+    items = [f"item{i:02d}" for i in range(40)]
+    rows = {(user, items[min(int(rng.expovariate(0.15)), 39)], rng.choice([-2.0, 0.0, 1.0, 2.5, 5.0])) for user in range(60) for _ in range(rng.randrange(1, 14))}
+    rows = sorted(rows) + sorted(rows)[:50]
+    lists = {u: [i for v, i, _ in rows if v == u] for u in range(60)}
+    sums = {u: [(i, r) for v, i, r in set(rows) if v == u] for u in range(60)}
+    matrix = {(i, j): sum(own.count(i) * own.count(j) for own in lists.values()) for i in items for j in items}
+    catalog = {i for _, i, _ in rows}
+    wanted = []
+    for user, own in lists.items():
+        scores = sorted((-sum(r * matrix[i, j] for i, r in sums[user]), j) for j in catalog - set(own))
+        wanted += [(user, rank, item, -score) for rank, (score, item) in enumerate(scores[:3], 1)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, item_id string, rating double")
+    for head_items in (1, 6, 1000):
+        assert sorted(map(tuple, R.top_unrated(ratings, 3, head_items=head_items).collect())) == sorted(wanted)

@@ -157,6 +157,19 @@ def cooccurrence_rows(ratings: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def cooccurrence_between(ratings: DataFrame, rows: DataFrame, columns: DataFrame) -> DataFrame:
+    """The entries ``C(i, j)`` with ``i`` among the items of ``rows`` and ``j`` among those of ``columns``: ``item_i, item_j, n``.
+
+    Both item lists restrict the ratings before they meet on the user.
+    """
+    counts = reliable_checkpoint(rating_counts(ratings))
+    of_rows, of_columns = (
+        reliable_checkpoint(counts.join(broadcast_if_small(items.select("item_id").distinct()), "item_id", "left_semi"))
+        for items in (rows, columns)
+    )
+    return paired_by_user(of_rows, of_columns).groupBy("item_i", "item_j").agg(F.sum("n").alias("n"))
+
+
 def similar_items(cooc: DataFrame, k: int = 10) -> DataFrame:
     """For each item, the ``k`` other items co-rated most: ``item_i, rank, item_j, n``."""
     w = Window.partitionBy("item_i").orderBy(F.col("n").desc(), F.col("item_j").asc())
@@ -293,14 +306,7 @@ def explain_recommendations(ratings: DataFrame, targets: DataFrame, k: int = 10)
     """
     sums = reliable_checkpoint(target_rating_sums(ratings, targets)).select("user_id", F.col("item_id").alias("item_i"), "r")
     best = reliable_checkpoint(recommend(ratings, targets, exclude_seen=True, top_n=k))
-    counts = rating_counts(ratings)
-
-    def raters_of(items: DataFrame, name: str) -> DataFrame:
-        chosen = counts.join(broadcast_if_small(items.distinct()), "item_id", "left_semi")
-        return chosen.select("user_id", F.col("item_id").alias(f"item_{name}"), F.col("m").alias(f"m_{name}"))
-
-    rated = raters_of(sums.select(F.col("item_i").alias("item_id")), "i")
-    entries = rated.join(raters_of(best.select("item_id"), "j"), "user_id").groupBy("item_i", "item_j").agg(F.sum(F.col("m_i") * F.col("m_j")).alias("n"))
+    entries = cooccurrence_between(ratings, sums.select(F.col("item_i").alias("item_id")), best.select("item_id"))
     product = F.col("r") * F.col("n")
     terms = best.select("user_id", F.col("item_id").alias("item_j")).join(sums, "user_id").join(entries, ["item_i", "item_j"])
     reasons = terms.where(product > 0).groupBy("user_id", F.col("item_j").alias("item_id")).agg(F.min(F.struct((-product).alias("p"), "item_i")).alias("first"))
@@ -326,6 +332,31 @@ def hits_among_new(ratings: DataFrame, new: DataFrame, k: int = 10) -> DataFrame
     )
 
 
+def predict_ratings(ratings: DataFrame, new: DataFrame) -> DataFrame:
+    """New ratings beside those that the history ``ratings`` predicts: ``user_id, item_id, actual, predicted``.
+
+    One row per user with history and newly rated item that the user had not rated before. ``predicted``
+    is the mean of the user's earlier ratings, each weighted by how often its item was rated together with
+    the new one; null if never. ``new`` doesn't enter it. A pair's ratings count by their distinct values.
+    """
+    def means(rows: DataFrame) -> DataFrame:
+        return distinct_ratings(rows).groupBy("user_id", "item_id").agg(F.avg("rating").alias("r"))
+
+    known = reliable_checkpoint(means(ratings))
+    fresh = means(new).join(known.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
+    fresh = fresh.join(known.select("user_id").distinct(), "user_id", "left_semi")
+    fresh = reliable_checkpoint(fresh.select("user_id", F.col("item_id").alias("item_j"), F.col("r").alias("actual")))
+    own = known.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+    own = reliable_checkpoint(own.select("user_id", F.col("item_id").alias("item_i"), "r"))
+    entries = cooccurrence_between(ratings, own.select(F.col("item_i").alias("item_id")), fresh.select(F.col("item_j").alias("item_id")))
+    terms = fresh.select("user_id", "item_j").join(own, "user_id").join(entries, ["item_i", "item_j"])
+    mean = F.sum(F.col("r") * F.col("n")) / F.sum("n")
+    # Rounding must not carry a mean of equal ratings past them.
+    mean = F.least(F.greatest(mean, F.min("r")), F.max("r"))
+    predicted = terms.groupBy("user_id", "item_j").agg(mean.alias("predicted"))
+    return fresh.join(predicted, ["user_id", "item_j"], "left").select("user_id", F.col("item_j").alias("item_id"), "actual", "predicted")
+
+
 # Join output rows per task when R is partitioned by user against a broadcast C.
 PRODUCT_ROWS_PER_TASK = 2_000_000
 

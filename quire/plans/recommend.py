@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quire.operators import item_groups as G
 from quire.operators import ratings as R
 from quire.session import path_exists, reliable_checkpoint, scratch_path
 from quire.sources import tables as T
@@ -22,6 +23,7 @@ from quire.streaming.ratings import cooccurrence_delta
 
 TOP_SIMILAR = 10
 TOP_UNRATED = 10
+MIN_USERS = 10
 
 
 def parse_rating_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,6 +82,17 @@ def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.similar_items(R.cooccurrence(T.ratings(spark, tables_dir)), TOP_SIMILAR)
 
 
+def item_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The catalog in groups, linking items that are each among the other's ten most similar: ``item_id, group_id, group_size``."""
+    ratings = T.ratings(spark, tables_dir)
+    return G.item_groups(R.catalog_items(ratings), R.similar_items(R.cooccurrence(ratings), TOP_SIMILAR))
+
+
+def frequent_item_sets(spark: SparkSession, tables_dir: str, min_users: int = MIN_USERS) -> DataFrame:
+    """Every set of two or more items that at least ``min_users`` users have all rated: ``items, n_users``."""
+    return G.frequent_sets(T.ratings(spark, tables_dir), min_users)
+
+
 def partial_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms of the requested users' scores: ``user_id, item_i, item_j, product``."""
     return R.partial_products(T.ratings(spark, tables_dir), T.rec_targets(spark, tables_dir))
@@ -121,10 +134,26 @@ def evaluate_recommender(
     Recommends from the saved ratings. New ratings come from the text ``files`` or folders, else from the table of
     rating lines; invalid lines go to ``<out>/quarantine``, a new folder, with their reason.
     """
-    out = output_dir or scratch_path(spark, "evaluate_recommender")
+    new = _new_ratings(spark, tables_dir, files, output_dir or scratch_path(spark, "evaluate_recommender"))
+    return R.hits_among_new(T.ratings(spark, tables_dir), new, TOP_UNRATED)
+
+
+def predict_new_ratings(
+    spark: SparkSession, tables_dir: str, files: str | Sequence[str] | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Newly uploaded ratings beside the ones that each user's saved ratings predict: ``user_id, item_id, actual, predicted``.
+
+    New ratings and their quarantine are those of :func:`evaluate_recommender`. Shows how far off predictions are before the new ratings are merged.
+    """
+    new = _new_ratings(spark, tables_dir, files, output_dir or scratch_path(spark, "predict_new_ratings"))
+    return R.predict_ratings(T.ratings(spark, tables_dir), new)
+
+
+def _new_ratings(spark: SparkSession, tables_dir: str, files: str | Sequence[str] | None, out: str) -> DataFrame:
+    """The valid rating lines of ``files``, else of the table; invalid ones go to the new folder ``<out>/quarantine``."""
     lines = T.rating_lines(spark, tables_dir) if files is None else scan_lines(spark, files)
     quarantine_rating_lines(lines).write.parquet(f"{out}/quarantine")
-    return R.hits_among_new(T.ratings(spark, tables_dir), parse_rating_lines(lines), TOP_UNRATED)
+    return parse_rating_lines(lines)
 
 
 def user_vectors_roundtrip(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -490,3 +519,51 @@ WHERE f.user_id IN (SELECT user_id FROM ratings) GROUP BY f.user_id"""
 USER_VECTORS_ROUNDTRIP_SQL = USER_VECTORS_SQL.replace(
     "FROM ratings", "FROM (SELECT user_id, item_id, rating FROM ratings UNION ALL SELECT user_id, item_id, rating FROM coded_ratings)"
 )
+
+FREQUENT_ITEM_SETS_SQL = """
+WITH RECURSIVE raters AS (
+  SELECT item_id, list(DISTINCT user_id) AS users FROM ratings GROUP BY item_id HAVING count(DISTINCT user_id) >= 10
+),
+sets AS (
+  SELECT [item_id] AS items, users FROM raters
+  UNION ALL
+  SELECT list_append(s.items, r.item_id), list_intersect(s.users, r.users)
+  FROM sets s JOIN raters r ON r.item_id > s.items[-1] AND len(list_intersect(s.users, r.users)) >= 10
+)
+SELECT items, len(users)::BIGINT AS n_users FROM sets WHERE len(items) > 1"""
+
+ITEM_GROUPS_SQL = (
+    "WITH RECURSIVE"
+    + _MATRIX_CTE
+    + """,
+closest AS (
+  SELECT item_i, item_j FROM c WHERE item_i <> item_j
+  QUALIFY row_number() OVER (PARTITION BY item_i ORDER BY n DESC, item_j) <= 10
+),
+links AS (SELECT a.item_i, a.item_j FROM closest a JOIN closest b ON a.item_i = b.item_j AND a.item_j = b.item_i),
+reached AS (
+  SELECT item_id, item_id AS other FROM catalog
+  UNION
+  SELECT r.item_id, l.item_j FROM reached r JOIN links l ON l.item_i = r.other
+),
+named AS (SELECT item_id, min(other) AS group_id FROM reached GROUP BY item_id)
+SELECT item_id, group_id, count(*) OVER (PARTITION BY group_id)::BIGINT AS group_size FROM named"""
+)
+
+PREDICT_NEW_RATINGS_SQL = (
+    "WITH"
+    + _RATING_LINES_CTE
+    + ","
+    + _MATRIX_CTE
+    + """,
+fresh AS (
+  SELECT user_id, item_id, avg(DISTINCT rating) AS actual
+  FROM (SELECT CAST(f[1] AS BIGINT) AS user_id, f[2] AS item_id, CAST(trim(f[3], ' ') AS DOUBLE) AS rating FROM checked WHERE reason IS NULL)
+  WHERE user_id IN (SELECT user_id FROM ratings) GROUP BY user_id, item_id
+),
+known AS (SELECT user_id, item_id, avg(DISTINCT rating) AS r FROM ratings GROUP BY user_id, item_id)
+SELECT f.user_id, f.item_id, any_value(f.actual) AS actual, sum(k.r * c.n) / sum(c.n) AS predicted
+FROM fresh f JOIN known k USING (user_id) LEFT JOIN c ON c.item_i = k.item_id AND c.item_j = f.item_id
+WHERE NOT EXISTS (SELECT 1 FROM ratings x WHERE x.user_id = f.user_id AND x.item_id = f.item_id)
+GROUP BY f.user_id, f.item_id"""
+)

@@ -8,6 +8,7 @@ or for 120 rounds (see :mod:`quire.operators.kmeans`).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -367,6 +368,65 @@ def compare_export_to_saved_fit(
     return saved.join(F.broadcast(new.drop("cx", "cy")), "cluster_id")
 
 
+def refresh_clusters_with_export(
+    spark: SparkSession,
+    tables_dir: str,
+    state_dir: str | None = None,
+    how: Clustering = DEFAULT,
+    files: str | Sequence[str] | None = None,
+) -> DataFrame:
+    """Add a new posting export to the saved postings and move the clusters on from their last centroids.
+
+    Returns ``cluster_id, old_cx, old_cy, cx, cy, size``, one row per saved centroid. The export is the text ``files`` or folders,
+    else the table of posting lines. Each run writes its postings, centroids and invalid lines to a new folder under ``state_dir``, which counts
+    once it is in the log there. So an export that stops or fails, as on an unlisted domain, changes nothing,
+    and one that is already in the log is not added again. The first run fits ``postings``. One run at a time may use a folder.
+    """
+    state = state_dir or scratch_path(spark, "cluster_state")
+    lines = T.posting_lines(spark, tables_dir) if files is None else scan_lines(spark, files)
+    parsed = postings_of(parse_posting_lines(lines))
+    # Equal exports have equal sums in any order of their lines, repeated lines included.
+    marks = [F.sum(F.xxhash64("line", F.lit(seed)).cast("decimal(38,0)")).cast("string") for seed in (1, 2)]
+    export = lines.agg(F.concat_ws(" ", F.count(F.lit(1)), *marks)).first()[0]
+
+    def read_log() -> list:
+        if not path_exists(spark, f"{state}/log"):
+            return []
+        # One row per export. With a given schema, a log in which no write has finished reads as empty.
+        return spark.read.schema("version int, export string, folder string").parquet(f"{state}/log").orderBy("version").collect()
+
+    def add_to_log(version: int, export: str, folder: str) -> None:
+        row = spark.createDataFrame([(version, export, folder)], "version int, export string, folder string")
+        row.coalesce(1).write.mode("append").parquet(f"{state}/log")
+
+    if not read_log():
+        folder = f"fit-{uuid.uuid4().hex}"
+        fitted = [(c, x, y, x, y, 0) for c, x, y in _fitted(spark, tables_dir, how)[1]]
+        spark.createDataFrame(fitted, _REFRESHED).write.parquet(f"{state}/{folder}/centroids")
+        add_to_log(0, "", folder)
+    log = read_log()
+    known = [row["folder"] for row in log if row["export"] == export]
+    if not known:
+        folder = f"export-{uuid.uuid4().hex}"
+        quarantine_posting_lines(lines).write.parquet(f"{state}/{folder}/quarantine")
+        parsed.write.parquet(f"{state}/{folder}/postings")
+        added = [f"{state}/{f}/postings" for f in (*(row["folder"] for row in log if row["version"]), folder)]
+        every = T.postings(spark, tables_dir).unionByName(spark.read.schema(parsed.schema).parquet(*added))
+        points = KM.prepare_points(PO.question_points(every, T.domains(spark, tables_dir), how.spread))
+        last = spark.read.schema(_REFRESHED).parquet(f"{state}/{log[-1]['folder']}/centroids")
+        old = [(r["cluster_id"], r["cx"], r["cy"]) for r in last.orderBy("cluster_id").collect()]  # one row per cluster
+        new = KM.fit(points, old, how.eta, how.max_iter).centroids
+        sizes = {r["cluster_id"]: r["count"] for r in KM.assign(points, new).groupBy("cluster_id").count().collect()}
+        rows = [(c, *before, *after, sizes.get(c, 0)) for (c, *before), (_, *after) in zip(old, new)]
+        spark.createDataFrame(rows, _REFRESHED).write.parquet(f"{state}/{folder}/centroids")
+        add_to_log(log[-1]["version"] + 1, export, folder)
+        known = [folder]
+    return spark.read.schema(_REFRESHED).parquet(f"{state}/{known[0]}/centroids")
+
+
+_REFRESHED = "cluster_id int, old_cx bigint, old_cy bigint, cx bigint, cy bigint, size bigint"
+
+
 # Expected-result SQL (DuckDB) for the plans above, over views named after the tables.
 _POSTINGS_CTE = """
 questions AS (SELECT * FROM postings WHERE posting_type = 1),
@@ -579,3 +639,20 @@ SELECT p.id, p.x, p.y,
        min({'d': (p.x - f.cx) * (p.x - f.cx) + (p.y - f.cy) * (p.y - f.cy), 'c': f.cluster_id}).c AS cluster_id
 FROM new_points p, final f GROUP BY p.pid, p.id, p.x, p.y"""
 )
+
+REFRESH_CLUSTERS_SQL = (
+    "WITH RECURSIVE"
+    + _POSTING_LINES_CTE
+    + """,
+saved AS ("""
+    + KMEANS_FIT_SQL
+    + """),
+every AS (SELECT id, posting_type, parent_id, score, domain FROM postings
+          UNION ALL SELECT id, posting_type, parent_id, score, domain FROM parsed),"""
+    + _POSTINGS_CTE.replace("FROM postings", "FROM every")
+    + _KMEANS_CTE.replace("FROM init", "FROM saved")
+    + """
+SELECT s.cluster_id, s.cx AS old_cx, s.cy AS old_cy, f.cx, f.cy,
+       (SELECT count(*) FROM members m WHERE m.cluster_id = s.cluster_id)::BIGINT AS size
+FROM saved s JOIN final f USING (cluster_id)"""
+)

@@ -52,6 +52,18 @@ def word_counts(lines: DataFrame) -> DataFrame:
     return tokenize(lines).groupBy("corpus", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def word_index(lines: DataFrame, stop: DataFrame) -> DataFrame:
+    """For every non-stop word, the files that hold it: ``word, rank, corpus, file_name, n``.
+
+    ``rank`` numbers a word's files from most to fewest occurrences ``n``, ties by file name. Words are
+    range-partitioned once, for the ranks and for saving them in order.
+    """
+    counts = tokenize(lines, keep=("corpus", "file_name")).groupBy("word", "corpus", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    by_count = Window.partitionBy("word").orderBy(F.col("n").desc(), "file_name", "corpus")
+    ranked = remove_stopwords(counts, stop).repartitionByRange("word").withColumn("rank", F.row_number().over(by_count).cast("bigint"))
+    return ranked.select("word", "rank", "corpus", "file_name", "n")
+
+
 def content_word_counts(lines: DataFrame, stop: DataFrame) -> DataFrame:
     """Occurrences of every non-stop word per corpus: ``corpus, word, n``.
 

@@ -21,6 +21,7 @@ from quire.sources.text_files import (
     read_key_value,
     read_tuples,
     scan_corpora,
+    scan_files,
     scan_stopword_lines,
     write_key_value,
     write_tuples,
@@ -100,6 +101,25 @@ def common_words(
     return read_tuples(spark, out)
 
 
+def index_text_files(spark: SparkSession, text: TextInputs, output_dir: str | None = None) -> DataFrame:
+    """Index two folders of text files by word, saved to a new folder: ``word, rank, corpus, file_name, n``.
+
+    ``text`` names one folder per corpus. Returns the saved index, in which :func:`files_with_words` looks words up.
+    """
+    out = output_dir or scratch_path(spark, "word_index")
+    lines = scan_files(spark, text.corpus_a).withColumn("corpus", F.lit(W.CORPUS_A)).unionByName(
+        scan_files(spark, text.corpus_b).withColumn("corpus", F.lit(W.CORPUS_B))
+    )
+    index = W.word_index(lines, W.stopword_set(scan_stopword_lines(spark, text.stop_list)))
+    index.sortWithinPartitions("word", "rank").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def files_with_words(spark: SparkSession, index_dir: str, words: list[str]) -> DataFrame:
+    """The saved index's rows for ``words``. As it is sorted by word, only the parts that may hold them are read."""
+    return spark.read.parquet(index_dir).where(F.col("word").isin(words))
+
+
 def common_words_one_pass(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, k: int = TOP_K, text: TextInputs | None = None
 ) -> DataFrame:

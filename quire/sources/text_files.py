@@ -54,6 +54,16 @@ def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def scan_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of all files below ``folder`` with each file's path from there: ``file_name, text``."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toUri().getPath()
+    # Spark gives URIs, in which a plus sign stands for itself.
+    full = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
+    start = F.locate(f"{root.rstrip('/')}/", full) + len(root.rstrip("/")) + 1
+    return scan_text(spark, folder).select(F.substr(full, start).alias("file_name"), "text")
+
+
 def scan_corpora(spark: SparkSession, corpus_a: str | Sequence[str], corpus_b: str | Sequence[str]) -> DataFrame:
     """Lines of two corpora read as text and tagged ``A`` and ``B``: ``corpus, text``."""
     return scan_text(spark, corpus_a).withColumn("corpus", F.lit("A")).unionByName(

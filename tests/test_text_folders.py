@@ -30,6 +30,22 @@ def test_common_words_of_nested_folders(spark, tmp_path):
     assert [tuple(r) for r in words.common_words(spark, "", text=text).collect()] == [("kolo", 2), ("mara x", 1)]
 
 
+def test_words_are_looked_up_in_a_saved_index(spark, tmp_path):
+    write(tmp_path, {
+        "my a/one +%20.txt": "﻿kolo the kolo\nmara",
+        "my a/deep er/é two.txt": "kolo\r\nThe Kolo",
+        "my a/the": "the",
+        "b/x.txt": "kolo kolo kolo\rmara",
+        "stop": "the\n",
+    })
+    text = words.TextInputs(*(f"{tmp_path}/{name}" for name in ("my a", "b", "stop")))
+    every = [tuple(r) for r in words.index_text_files(spark, text, f"{tmp_path}/index").collect()]
+    kolo = [("kolo", 1, "B", "x.txt", 3), ("kolo", 2, "A", "one +%20.txt", 2), ("kolo", 3, "A", "deep er/é two.txt", 1)]
+    others = [("Kolo", 1, "A", "deep er/é two.txt", 1), ("mara", 1, "A", "one +%20.txt", 1), ("mara", 2, "B", "x.txt", 1)]
+    assert sorted(every) == sorted(kolo + others)
+    assert sorted(map(tuple, words.files_with_words(spark, f"{tmp_path}/index", ["kolo", "the"]).collect())) == kolo
+
+
 @pytest.mark.parametrize("name", ["_drafts/one.txt", "deep/_two.txt", "deep/.hidden/three.txt"])
 def test_no_file_is_left_out_silently(spark, tmp_path, name):
     write(tmp_path, {"one.txt": "a", "deep/_SUCCESS": "", name: "b"})

@@ -5,7 +5,6 @@ Item ids compare exactly, in code-point order; rating values play no part.
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,21 +15,24 @@ from quire.session import reliable_checkpoint
 def frequent_sets(ratings: DataFrame, min_users: int = 10) -> DataFrame:
     """Every set of two or more items that at least ``min_users`` users have rated: ``items, n_users``.
 
-    Items with too few users can't be in such a set and leave first. The rest is mined with parallel
-    FP-growth, which sends each user's list to the tasks of its items, never all pairs of items.
+    Sets grow by one item a round. Each is kept with its users, and two sets that differ only in their last item
+    meet on a user and the shared items, so only parts of frequent sets are ever joined.
     """
     if min_users < 1:
         raise ValueError("min_users must be positive")
-    rated = reliable_checkpoint(ratings.select("user_id", "item_id").distinct())
-    often = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_users).select("item_id")
-    baskets = rated.join(broadcast_if_small(often), "item_id", "left_semi").groupBy("user_id").agg(F.collect_list("item_id").alias("items"))
-    baskets = reliable_checkpoint(baskets.where(F.size("items") > 1).select("items"))
-    n_baskets = baskets.count()
-    if n_baskets < min_users:
-        return ratings.sparkSession.createDataFrame([], "items array<string>, n_users bigint")
-    # The share is rounded up to a number of users, so half a user less gives exactly min_users.
-    found = FPGrowth(itemsCol="items", minSupport=(min_users - 0.5) / n_baskets).fit(baskets).freqItemsets
-    return found.where(F.size("items") > 1).select(F.array_sort("items").alias("items"), F.col("freq").alias("n_users"))
+    start = F.array().cast("array<string>").alias("first")
+    members = ratings.select("user_id", start, F.col("item_id").alias("last")).distinct()
+    found = ratings.sparkSession.createDataFrame([], "items array<string>, n_users bigint")
+    while True:
+        members = reliable_checkpoint(members)
+        counts = members.groupBy("first", "last").agg(F.count(F.lit(1)).alias("n_users"))
+        sets = reliable_checkpoint(counts.where(F.col("n_users") >= min_users))
+        if sets.isEmpty():
+            return found
+        found = found.unionByName(sets.where(F.size("first") > 0).select(F.array_append("first", F.col("last")).alias("items"), "n_users"))
+        members = reliable_checkpoint(members.join(broadcast_if_small(sets.select("first", "last")), ["first", "last"], "left_semi"))
+        longer = members.join(members.withColumnRenamed("last", "next"), ["user_id", "first"]).where("last < next")
+        members = longer.select("user_id", F.array_append("first", F.col("last")).alias("first"), F.col("next").alias("last"))
 
 
 def mutual_links(similar: DataFrame) -> DataFrame:

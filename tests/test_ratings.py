@@ -227,3 +227,25 @@ def test_best_items_do_not_depend_on_how_many_are_scored_first(spark):
     ratings = spark.createDataFrame(rows, "user_id bigint, item_id string, rating double")
     for head_items in (1, 6, 1000):
         assert sorted(map(tuple, R.top_unrated(ratings, 3, head_items=head_items).collect())) == sorted(wanted)
+
+
+def test_tasks_follow_the_number_of_pairs(spark, monkeypatch):
+    monkeypatch.setattr(R, "PAIRS_PER_TASK", 500, raising=False)
+    counts = spark.createDataFrame([(u, f"i{i}", 1) for u in range(3) for i in range(90)], "user_id bigint, item_id string, m bigint")
+    pairs = R.paired_by_user(counts, counts, block=10)
+    made = [r["n"] for r in pairs.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(made) == 3 * 90 * 90
+    # The lists take a few kilobytes, which alone would put all pairs into a task or two.
+    assert max(made) < 3 * 90 * 90 / 8
+
+
+def test_most_similar_items_order_ids_by_code_point(spark):
+    rng = random.Random(11)
+    items = ["10", "9", "a", "B", "é", "🙂", "x:1", "x_1", ""]
+    ratings = ratings_df(spark, [(rng.randrange(12), rng.choice(items), 1.0) for _ in range(80)])
+    matrix = {(r.item_i, r.item_j): r.n for r in R.cooccurrence(ratings).collect()}
+    want = []
+    for i in items:
+        others = sorted((-n, j) for (a, j), n in matrix.items() if a == i and j != i)
+        want += [(i, rank, j, -n) for rank, (n, j) in enumerate(others[:4], 1)]
+    assert bag(R.most_similar(ratings, 4).collect()) == bag(want)

@@ -79,7 +79,7 @@ def item_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every item, the ten other items most often co-rated: ``item_i, rank, item_j, n``."""
-    return R.similar_items(R.cooccurrence(T.ratings(spark, tables_dir)), TOP_SIMILAR)
+    return R.most_similar(T.ratings(spark, tables_dir), TOP_SIMILAR)
 
 
 def item_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def similar_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def item_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The catalog in groups, linking items that are each among the other's ten most similar: ``item_id, group_id, group_size``."""
     ratings = T.ratings(spark, tables_dir)
-    return G.item_groups(R.catalog_items(ratings), R.similar_items(R.cooccurrence(ratings), TOP_SIMILAR))
+    return G.item_groups(R.catalog_items(ratings), R.most_similar(ratings, TOP_SIMILAR))
 
 
 def frequent_item_sets(spark: SparkSession, tables_dir: str, min_users: int = MIN_USERS) -> DataFrame:

@@ -249,3 +249,18 @@ def test_most_similar_items_order_ids_by_code_point(spark):
         others = sorted((-n, j) for (a, j), n in matrix.items() if a == i and j != i)
         want += [(i, rank, j, -n) for rank, (n, j) in enumerate(others[:4], 1)]
     assert bag(R.most_similar(ratings, 4).collect()) == bag(want)
+
+
+def test_large_matrix_reaches_users_as_lists(spark):
+    rng = random.Random(2)
+    rows = [(u, f"i{min(int(rng.expovariate(0.1)), 50)}", rng.choice([0.0, 1.5, 4.0])) for u in range(50) for _ in range(9)]
+    ratings = ratings_df(spark, rows)
+    columns = ["user_id", "item_id", "score", "seen"]
+    plain = bag(R.scored_items(ratings).select(*columns).collect())
+    for room in (0, 60):  # four times as many entries of C may be broadcast
+        listed = R.scored_items(ratings, max_broadcast_rows=room, rows_per_key=300)
+        assert bag(listed.select(*columns).collect()) == plain
+    # Products are made after the last shuffle, so none of them goes through it.
+    plan = listed._jdf.queryExecution().executedPlan().toString()
+    above = plan[: plan.index("REPARTITION_BY_NUM")]
+    assert "Generate explode" in above and above.count("Exchange") <= 2

@@ -173,6 +173,9 @@ def test_new_batch_applied_once(spark, tmp_path):
     once = sorted(map(tuple, P.cooccurrence_with_new_batch(spark, d, state_dir=state).collect()))
     twice = sorted(map(tuple, P.cooccurrence_with_new_batch(spark, d, state_dir=state).collect()))
     assert once == twice
+    saved = spark.read.parquet(f"{state}/matrix/v=1")
+    assert saved.where("item_i > item_j").isEmpty()  # the other half is its mirror image
+    assert 2 * saved.where("item_i < item_j").count() + saved.where("item_i = item_j").count() == len(once)
 
 
 def test_ranked_files_are_in_rank_order(spark, tmp_path):

@@ -7,6 +7,7 @@ import time
 import pytest
 
 from quire.plans import clustering, recommend, streams, words
+from quire.streaming.ratings import cooccurrence_delta
 from tests.helpers import assert_same_bag, data_dir, duck_rows
 
 
@@ -154,3 +155,11 @@ def test_snapshots_keep_word_and_answer_results(spark, tmp_path, table):
         SP.update_best_answers(stream, state, snapshot_every=2)
         assert_same_bag(SP.current_best_answers(spark, state), duck_rows(clustering.BEST_ANSWER_SCORES_SQL, src))
     assert spark.read.parquet(f"{state}/{'counts' if table == 'corpus_lines' else 'best'}_snapshots").count() == 2
+
+
+def test_saved_changes_hold_half_of_the_matrix(spark):
+    columns = "user_id bigint, item_id string, m bigint"
+    prior = spark.createDataFrame([(1, "b", 2), (1, "c", 1), (2, "a", 5)], columns)
+    delta = spark.createDataFrame([(1, "a", 1), (1, "b", 3)], columns)
+    got = sorted(map(tuple, cooccurrence_delta(prior, delta).collect()))
+    assert got == [("a", "a", 1), ("a", "b", 5), ("a", "c", 1), ("b", "b", 21), ("b", "c", 3)]

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.operators.ratings import pair_tasks
 from quire.operators.sizing import broadcast_if_small
 from quire.session import reliable_checkpoint
 
@@ -31,6 +32,10 @@ def frequent_sets(ratings: DataFrame, min_users: int = 10) -> DataFrame:
             return found
         found = found.unionByName(sets.where(F.size("first") > 0).select(F.array_append("first", F.col("last")).alias("items"), "n_users"))
         members = reliable_checkpoint(members.join(broadcast_if_small(sets.select("first", "last")), ["first", "last"], "left_semi"))
+        # Lists of members are short, but not the pairs that they make.
+        per_list = members.groupBy("user_id", "first").agg(F.count(F.lit(1)).alias("_n"))
+        n_pairs = per_list.agg(F.sum(F.col("_n") * F.col("_n"))).first()[0] or 0
+        members = members.repartition(pair_tasks(members, n_pairs), "user_id", "first")
         longer = members.join(members.withColumnRenamed("last", "next"), ["user_id", "first"]).where("last < next")
         members = longer.select("user_id", F.array_append("first", F.col("last")).alias("first"), F.col("next").alias("last"))
 

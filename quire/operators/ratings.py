@@ -101,6 +101,11 @@ def catalog_items(ratings: DataFrame) -> DataFrame:
     return ratings.select("item_id").distinct()
 
 
+def pair_tasks(df: DataFrame, n_pairs: int) -> int:
+    """Into how many tasks ``n_pairs`` pairs of rows of ``df`` are to be split."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-n_pairs // PAIRS_PER_TASK))
+
+
 def paired_by_user(left: DataFrame, right: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
     """Each user's rows of ``left`` with that user's rows of ``right``: ``item_i, item_j, n``, ``n`` the product of counts.
 
@@ -119,7 +124,7 @@ def paired_by_user(left: DataFrame, right: DataFrame, block: int = PAIR_BLOCK) -
     )
     heavy = broadcast_if_small(reliable_checkpoint(heavy))
     n_pairs = sizes.agg(F.sum(F.col("_l") * F.col("_r"))).first()[0] or 0
-    tasks = max(left.sparkSession.sparkContext.defaultParallelism, -(-n_pairs // PAIRS_PER_TASK))
+    tasks = pair_tasks(left, n_pairs)
     keys = ["user_id", "_bl", "_br"]
 
     def blocks(m: DataFrame, item: str, count: str, own: str, other: str) -> DataFrame:

@@ -53,3 +53,11 @@ def test_predictions_stay_within_the_users_own_ratings(spark):
     columns = "user_id bigint, item_id string, rating double"
     got = R.predict_ratings(spark.createDataFrame(rows, columns), spark.createDataFrame(new, columns)).collect()
     assert sorted(map(tuple, got), key=str) == [(1, "new", 3.5, 3.3), (1, "unknown", 4.0, None), (4, "new", 1.0, None)]
+
+
+def test_pairs_of_sets_are_dealt_over_many_tasks(spark, monkeypatch):
+    asked = []
+    monkeypatch.setattr(G, "pair_tasks", lambda df, n: asked.append(n) or 3, raising=False)
+    ratings = spark.createDataFrame([(u, i, 1.0) for u in range(4) for i in "abcde"], "user_id bigint, item_id string, rating double")
+    assert G.frequent_sets(ratings, 4).count() == 2**5 - 5 - 1
+    assert asked[0] == 4 * 5 * 5

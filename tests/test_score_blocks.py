@@ -48,3 +48,11 @@ def test_no_products_are_shuffled(tables):
     plan = B.block_scores(r, lists)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan[: plan.index("MapInArrow")]
     assert "Generate explode(items" not in plan
+
+
+def test_sums_are_made_in_as_many_tasks_as_pairs(spark, monkeypatch):
+    monkeypatch.setattr(R, "PAIRS_PER_TASK", 500)
+    counts = spark.createDataFrame([(u, f"i{i}", 1) for u in range(3) for i in range(90)], "user_id bigint, item_id string, m bigint")
+    sums = R.paired_sums(counts, counts)
+    made = [x["n"] for x in sums.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(made) == 90 * 90 and max(made) < 90 * 90 / 8

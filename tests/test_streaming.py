@@ -163,3 +163,12 @@ def test_saved_changes_hold_half_of_the_matrix(spark):
     delta = spark.createDataFrame([(1, "a", 1), (1, "b", 3)], columns)
     got = sorted(map(tuple, cooccurrence_delta(prior, delta).collect()))
     assert got == [("a", "a", 1), ("a", "b", 5), ("a", "c", 1), ("b", "b", 21), ("b", "c", 3)]
+
+
+def test_first_changes_are_summed_once(spark):
+    columns = "user_id bigint, item_id string, m bigint"
+    delta = spark.createDataFrame([(1, "a", 1), (1, "b", 3), (2, "b", 1)], columns)
+    changes = cooccurrence_delta(spark.createDataFrame([], columns), delta)
+    assert sorted(map(tuple, changes.collect())) == [("a", "a", 1), ("a", "b", 3), ("b", "b", 10)]
+    # The diagonal is summed apart, so the pairs alone go through one shuffle.
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 2

@@ -56,3 +56,11 @@ def test_sums_are_made_in_as_many_tasks_as_pairs(spark, monkeypatch):
     sums = R.paired_sums(counts, counts)
     made = [x["n"] for x in sums.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
     assert sum(made) == 90 * 90 and max(made) < 90 * 90 / 8
+
+
+def test_entries_between_items_are_summed_in_as_many_tasks_as_pairs(spark, monkeypatch):
+    monkeypatch.setattr(R, "PAIRS_PER_TASK", 500)
+    ratings = spark.createDataFrame([(u, f"i{i}", 1.0) for u in range(3) for i in range(90)], "user_id bigint, item_id string, rating double")
+    entries = R.cooccurrence_between(ratings, ratings, ratings)
+    made = [x["n"] for x in entries.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    assert sum(made) == 90 * 90 and max(made) < 90 * 90 / 8

@@ -64,3 +64,12 @@ def test_entries_between_items_are_summed_in_as_many_tasks_as_pairs(spark, monke
     entries = R.cooccurrence_between(ratings, ratings, ratings)
     made = [x["n"] for x in entries.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
     assert sum(made) == 90 * 90 and max(made) < 90 * 90 / 8
+
+
+def test_products_with_a_saved_matrix_are_made_in_as_many_tasks_as_rows(spark, monkeypatch):
+    monkeypatch.setattr(R, "PRODUCT_ROWS_PER_TASK", 100)
+    ratings = spark.createDataFrame([(u, f"i{i}", 1.0) for u in range(3) for i in range(90)], "user_id bigint, item_id string, rating double")
+    matrix = R.cooccurrence(ratings).localCheckpoint()
+    products = R.partial_products(ratings, spark.createDataFrame([(1,)], "user_id bigint"), matrix)
+    assert {x["product"] for x in products.collect()} == {3.0} and products.count() == 90 * 90
+    assert "REPARTITION_BY_NUM" in products._jdf.queryExecution().executedPlan().toString()

@@ -73,3 +73,31 @@ def test_products_with_a_saved_matrix_are_made_in_as_many_tasks_as_rows(spark, m
     products = R.partial_products(ratings, spark.createDataFrame([(1,)], "user_id bigint"), matrix)
     assert {x["product"] for x in products.collect()} == {3.0} and products.count() == 90 * 90
     assert "REPARTITION_BY_NUM" in products._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("room", [10_000, 20])
+def test_scores_with_a_matrix_counted_from_lists(monkeypatch, tables, room):
+    rows, r, _, scores = tables
+    monkeypatch.setattr(B, "BLOCK_PAIRS", room)
+    lists = R.rated_lists(r.select("user_id", F.col("item_i").alias("item_id"), F.col("r").alias("rating"))).localCheckpoint()
+    got = {(x.user_id, x.item_id): x.score for x in B.list_scores(lists, lists).collect()}
+    assert got == {pair: score for pair, score in scores.items() if score}
+
+    best = R.rank_by_score(B.list_scores(lists.withColumn("least", F.lit(40.0)), lists, 3, [0, 5]), 3)
+    want = set()
+    for user in {u for u, _ in rows}:
+        order = sorted((-s, j) for (u, j), s in scores.items() if u == user and s >= 40 and (u, j) not in rows and j not in (0, 5))
+        want |= {(user, j, -s, rank) for rank, (s, j) in enumerate(order[:3], 1)}
+    assert want and set(map(tuple, best.select("user_id", "item_id", "score", "rank").collect())) == want
+
+
+def test_best_unrated_items_need_no_whole_matrix(spark, monkeypatch):
+    def refuse(*args, **kwargs):
+        raise AssertionError("the whole matrix takes far more room than the ratings")
+
+    for name in ("cooccurrence", "cooccurrence_half", "paired_sums", "item_lists"):
+        monkeypatch.setattr(R, name, refuse)
+    ratings = spark.createDataFrame([(1, "a", 2.0), (1, "b", 1.0), (2, "b", 3.0), (2, "c", 1.0), (3, "d", 1.0)], "user_id bigint, item_id string, rating double")
+    got = sorted(map(tuple, R.top_unrated(ratings, 2).collect()))
+    assert got == [(1, 1, "c", 1.0), (1, 2, "d", 0.0), (2, 1, "a", 3.0), (2, 2, "d", 0.0), (3, 1, "a", 0.0), (3, 2, "b", 0.0)]
+    assert R.top_unrated(ratings.where("user_id > 3"), 2).collect() == []
